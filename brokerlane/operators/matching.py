@@ -64,19 +64,20 @@ def region_eligibility(leads: DataFrame, brokers: DataFrame, adjacency: DataFram
         F.col("capacity"), F.lit(scoring.DEFAULT_CAPACITY)
     )
     kept = locals_.unionByName(opened).filter(within_capacity).select("lead_region", "broker_id").distinct()
-    kept_counts = kept.groupBy("lead_region").agg(F.count(F.lit(1)).alias("kept_count"))
-    n_active = active.agg(F.count(F.lit(1)).alias("active_count"))
+    kept_regions = kept.groupBy("lead_region").agg(F.lit(True).alias("has_kept"))
+    eligible = kept.select(F.lit(False).alias("elig_fallback"), F.col("lead_region").alias("elig_region"), "broker_id").unionByName(
+        active.select(F.lit(True).alias("elig_fallback"), F.lit(None).cast("string").alias("elig_region"), "broker_id")
+    )
+    sizes = eligible.groupBy("elig_fallback", "elig_region").agg(F.count(F.lit(1)).cast("long").alias("eligible_count"))
     regions = (
-        regions.join(kept_counts, "lead_region", "left")
-        .crossJoin(F.broadcast(n_active))  # one-row table of the active broker count
-        .withColumn("fallback", F.col("kept_count").isNull())
-        .withColumn("eligible_count", F.coalesce(F.col("kept_count"), F.col("active_count")).cast("long"))
+        regions.join(kept_regions, "lead_region", "left")
+        .withColumn("fallback", F.col("has_kept").isNull())
         .withColumn("elig_fallback", F.col("fallback"))
-        .withColumn("elig_region", F.when(F.col("fallback"), F.lit(None)).otherwise(F.col("lead_region")))
-        .drop("kept_count", "active_count")
+        .withColumn("elig_region", F.when(F.col("fallback"), F.lit(None).cast("string")).otherwise(F.col("lead_region")))
+        .drop("has_kept")
     )
-    eligible = kept.select(F.lit(False).alias("elig_fallback"), F.col("lead_region").alias("elig_region"), "broker_id").unionByName(
-        active.select(F.lit(True).alias("elig_fallback"), F.lit(None).cast("string").alias("elig_region"), "broker_id")
+    regions = _null_safe_join(regions, sizes, ["elig_fallback", "elig_region"], "left").withColumn(
+        "eligible_count", F.coalesce(F.col("eligible_count"), F.lit(0)).cast("long")
     )
     return regions, eligible
 

@@ -1,37 +1,466 @@
 """One job per report or dataset the package produces.
 
 Every job takes ``(spark, root)``: ``root`` is a folder holding the raw tables
-as ``<name>.parquet``. Jobs are lazy; nothing runs until the caller acts on the
-returned DataFrame, except where a job needs a small statistic first (noted in
-the operator's docstring).
+as ``<name>.parquet``. Jobs are lazy except where an operator first needs a
+small statistic (a median, a maximum, a threshold); nothing returns rows to the
+driver.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from brokerlane.operators import matching
+from brokerlane.operators import experiments, features, matching, metrics, quality, repair, reports, sampling
 from brokerlane.sources.tables import TableSet
 
+RAW_TABLES = ["leads", "brokers", "assignments", "counterfactual"]
 
-def _tables(spark: SparkSession, root: str) -> TableSet:
+
+def _t(spark: SparkSession, root: str) -> TableSet:
     return TableSet(spark, root)
 
 
-# Matching and valuation -----------------------------------------------------------------
+def _raw(t: TableSet) -> dict[str, DataFrame]:
+    return {n: getattr(t, n) for n in RAW_TABLES}
+
+
+def _training(t: TableSet) -> DataFrame:
+    return repair.training_table(t.assignments, t.leads, t.brokers)
+
+
+def _examples(t: TableSet) -> DataFrame:
+    return metrics.labelled_exposures(t.exposures, t.conversions)
+
+
+ROW_ID = ["lead_id", "broker_id", "interaction_number"]
+
+
+# Matching and valuation -------------------------------------------------------------------
 
 
 def recommend_brokers(spark: SparkSession, root: str) -> DataFrame:
     """The three best eligible brokers per lead, with conversion probability and expected profit."""
-    t = _tables(spark, root)
+    t = _t(spark, root)
     return matching.recommend_brokers(t.leads, t.brokers, t.region_adjacency, k=3)
 
 
 def eligible_brokers(spark: SparkSession, root: str) -> DataFrame:
-    t = _tables(spark, root)
+    t = _t(spark, root)
     return matching.eligible_brokers(t.leads, t.brokers, t.region_adjacency)
 
 
 def top_brokers(spark: SparkSession, root: str) -> DataFrame:
-    t = _tables(spark, root)
+    t = _t(spark, root)
     return matching.top_brokers(t.leads, t.brokers, t.region_adjacency, t.assignments, k=10)
+
+
+def match_scores(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return matching.match_scores(t.assignments, t.leads, t.brokers)
+
+
+def action_probabilities(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return matching.action_probabilities(matching.top_brokers(t.leads, t.brokers, t.region_adjacency, t.assignments))
+
+
+def competition_factor(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return matching.competition_factor(matching.top_brokers(t.leads, t.brokers, t.region_adjacency, t.assignments))
+
+
+def exploration_rates(spark: SparkSession, root: str) -> DataFrame:
+    return matching.exploration_rates(_t(spark, root).leads)
+
+
+def assign_with_propensity(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    top = matching.top_brokers(t.leads, t.brokers, t.region_adjacency, t.assignments)
+    return matching.assign_with_propensity(top, matching.exploration_rates(t.leads), seed=42)
+
+
+def attempt_plan(spark: SparkSession, root: str) -> DataFrame:
+    return matching.attempt_plan(_t(spark, root).leads)
+
+
+def price_sensitivity(spark: SparkSession, root: str) -> DataFrame:
+    return matching.price_sensitivity(_t(spark, root).leads)
+
+
+def conversion_probability(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return matching.conversion_probability(t.assignments, t.leads, t.brokers)
+
+
+def contextual_probability(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    out = matching.contextual_probability(t.assignments, t.leads, t.brokers, t.region_adjacency)
+    return out.select("lead_id", "broker_id", "interaction_number", "probability")
+
+
+def assignment_economics(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return matching.assignment_economics(t.assignments, t.leads, t.brokers, t.region_adjacency)
+
+
+def censor_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    out = matching.censor_outcomes(_t(spark, root).assignments, window_days=30)
+    return out.select("lead_id", "broker_id", "interaction_number", "converted", "censored", "conversion_delay_days",
+                      "conversion_value", "revenue", "cost", "profit")
+
+
+def revalue_counterfactual(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return matching.revalue_counterfactual(t.counterfactual, t.leads, t.brokers)
+
+
+def broker_churn_risk(spark: SparkSession, root: str) -> DataFrame:
+    return matching.broker_churn_risk(_t(spark, root).brokers)
+
+
+def broker_effectiveness(spark: SparkSession, root: str) -> DataFrame:
+    return matching.broker_effectiveness(_t(spark, root).brokers)
+
+
+def negative_sample(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return sampling.negative_sample(t.leads, t.brokers, t.assignments, k=3, seed=42)
+
+
+def value_untried_pairs(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    lead_regions = t.leads.select("lead_id", "region").dropDuplicates(["lead_id"]).filter(F.col("region").isNotNull())
+    pairs = sampling.sample_untried(lead_regions, t.brokers, sampling.untried_by_lineage(t.assignments), 3, 42, "value")
+    out = matching.value_pairs(pairs, t.leads, t.brokers)
+    return out.select("lead_id", "broker_id", "match_quality",
+                      F.col("probability").alias("potential_conversion_probability"), "potential_revenue")
+
+
+# Repair -----------------------------------------------------------------------------------
+
+
+def reentry_lead_ids(spark: SparkSession, root: str) -> DataFrame:
+    return repair.reentry_lead_ids(_t(spark, root).assignments)
+
+
+def recover_reentry_leads(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return repair.recover_reentry_leads(t.leads, t.assignments)
+
+
+def orphan_broker_ids(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return repair.orphan_broker_ids(t.assignments, t.brokers)
+
+
+def recover_orphan_brokers(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return repair.recover_orphan_brokers(t.brokers, t.assignments)
+
+
+def broker_utilization(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return repair.broker_utilization(t.brokers, t.assignments).select("broker_id", "assignment_count", "utilization", "is_overloaded")
+
+
+def clean_assignments(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return repair.clean_assignments(t.assignments, t.leads)
+
+
+def clean_counterfactual(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return repair.clean_counterfactual(t.counterfactual, t.leads, t.brokers, t.assignments)
+
+
+def build_historical(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return repair.build_historical(t.assignments, t.leads, t.brokers)
+
+
+def training_table(spark: SparkSession, root: str) -> DataFrame:
+    return _training(_t(spark, root))
+
+
+def broker_directory(spark: SparkSession, root: str) -> DataFrame:
+    return repair.broker_directory(_t(spark, root).brokers, limit=100)
+
+
+# Data quality -----------------------------------------------------------------------------
+
+
+def validate_raw_tables(spark: SparkSession, root: str) -> DataFrame:
+    from brokerlane.plans.pipeline import read_raw_or_none
+
+    return quality.validate_tables(spark, read_raw_or_none(spark, root))
+
+
+def table_profile(spark: SparkSession, root: str) -> DataFrame:
+    return quality.table_profile(spark, _raw(_t(spark, root)))
+
+
+def key_uniqueness(spark: SparkSession, root: str) -> DataFrame:
+    return quality.key_uniqueness(_raw(_t(spark, root)))
+
+
+def duplicate_rows(spark: SparkSession, root: str) -> DataFrame:
+    return quality.duplicate_rows(_raw(_t(spark, root)))
+
+
+def foreign_key_violations(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return quality.foreign_key_violations(t.assignments, t.counterfactual, t.leads, t.brokers)
+
+
+def date_range_audit(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return quality.date_range_audit(t.leads, t.assignments)
+
+
+def null_profile(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return quality.null_profile(repair.build_historical(t.assignments, t.leads, t.brokers), top=15)
+
+
+def log_health_checks(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return quality.log_health_checks(t.assignments, t.counterfactual, reports.conversion_by_price(t.leads, t.assignments))
+
+
+def validate_requests(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return quality.validate_requests(t.requests, t.brokers).select("request_id", "accepted", "failed")
+
+
+def outlier_report(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return quality.outlier_report(t.leads, t.assignments)
+
+
+# Features ---------------------------------------------------------------------------------
+
+
+def response_time_buckets(spark: SparkSession, root: str) -> DataFrame:
+    return features.response_time_buckets(_t(spark, root).assignments)
+
+
+def assignment_margins(spark: SparkSession, root: str) -> DataFrame:
+    return features.assignment_margins(_training(_t(spark, root)))
+
+
+def pair_match_features(spark: SparkSession, root: str) -> DataFrame:
+    return features.pair_match_features(_training(_t(spark, root)))
+
+
+def calendar_features(spark: SparkSession, root: str) -> DataFrame:
+    return features.calendar_features(_t(spark, root).leads)
+
+
+def broker_quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    return features.broker_quality_scores(_t(spark, root).brokers)
+
+
+def quote_quartile_tiers(spark: SparkSession, root: str) -> DataFrame:
+    return features.quote_quartile_tiers(_t(spark, root).leads)
+
+
+def winsorized_log_features(spark: SparkSession, root: str) -> DataFrame:
+    return features.winsorized_log_features(_training(_t(spark, root)))
+
+
+def category_codes(spark: SparkSession, root: str) -> DataFrame:
+    return features.category_codes(_training(_t(spark, root)))
+
+
+def standardized_lead_features(spark: SparkSession, root: str) -> DataFrame:
+    return features.standardized_lead_features(_t(spark, root).leads)
+
+
+# Splits and sampling ----------------------------------------------------------------------
+
+
+def stratified_split(spark: SparkSession, root: str) -> DataFrame:
+    return sampling.stratified_split(_training(_t(spark, root)), seed=42).select(*ROW_ID, "converted", "split")
+
+
+def temporal_split(spark: SparkSession, root: str) -> DataFrame:
+    return sampling.temporal_split(_training(_t(spark, root))).select(*ROW_ID, "split")
+
+
+def class_weights(spark: SparkSession, root: str) -> DataFrame:
+    return sampling.class_weights(_training(_t(spark, root)))
+
+
+def balanced_resample(spark: SparkSession, root: str) -> DataFrame:
+    out = sampling.balanced_resample(_training(_t(spark, root)), seed=42)
+    return out.select("draw", *ROW_ID, "converted")
+
+
+def balanced_head(spark: SparkSession, root: str) -> DataFrame:
+    return sampling.balanced_head(_training(_t(spark, root)), n=50).select(*ROW_ID, "converted")
+
+
+def split_summary(spark: SparkSession, root: str) -> DataFrame:
+    return reports.split_summary(sampling.temporal_split(_training(_t(spark, root))))
+
+
+# Experiments and service logs -------------------------------------------------------------
+
+
+def ab_assign(spark: SparkSession, root: str) -> DataFrame:
+    return experiments.ab_assign(_t(spark, root).exposures)
+
+
+def route_requests(spark: SparkSession, root: str) -> DataFrame:
+    out = experiments.route_requests(_t(spark, root).requests, champion=experiments.CHAMPION)
+    return out.select("request_id", "served_version", "route", "exposed")
+
+
+def ab_results(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return experiments.ab_results(t.exposures, t.conversions)
+
+
+def ab_lift(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return experiments.ab_lift(experiments.ab_results(t.exposures, t.conversions))
+
+
+def unmatched_conversions(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return experiments.unmatched_conversions(t.exposures, t.conversions)
+
+
+def recent_events(spark: SparkSession, root: str) -> DataFrame:
+    return experiments.recent_events(_t(spark, root).exposures, n=100)
+
+
+def latency_stats(spark: SparkSession, root: str) -> DataFrame:
+    return experiments.latency_stats(_t(spark, root).latency)
+
+
+def latency_by_version(spark: SparkSession, root: str) -> DataFrame:
+    return experiments.latency_by_version(_t(spark, root).latency)
+
+
+def latency_breakdown(spark: SparkSession, root: str) -> DataFrame:
+    return experiments.latency_breakdown(experiments.latency_stats(_t(spark, root).latency))
+
+
+def approx_latency_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return experiments.approx_latency_quantiles(_t(spark, root).latency)
+
+
+def evaluate_exposure_predictions(spark: SparkSession, root: str) -> DataFrame:
+    return metrics.evaluate_predictions(_examples(_t(spark, root)), threshold=0.63)
+
+
+def promote_model_version(spark: SparkSession, root: str) -> DataFrame:
+    return metrics.promote_versions(_examples(_t(spark, root)), champion=experiments.CHAMPION)
+
+
+def roc_auc_by_version(spark: SparkSession, root: str) -> DataFrame:
+    ex = _examples(_t(spark, root))
+    auc = metrics.roc_auc(ex, ["model_version"]).select("model_version", "auc")
+    return auc.join(metrics.average_precision(ex, ["model_version"]), "model_version")
+
+
+def threshold_sweep(spark: SparkSession, root: str) -> DataFrame:
+    return metrics.threshold_sweep(_examples(_t(spark, root)))
+
+
+def classification_report(spark: SparkSession, root: str) -> DataFrame:
+    ex = _examples(_t(spark, root))
+    tuned = metrics.best_threshold(metrics.threshold_sweep(ex))
+    return metrics.classification_report(ex, sorted({tuned, 0.5}))
+
+
+def score_separation(spark: SparkSession, root: str) -> DataFrame:
+    return metrics.score_separation(_examples(_t(spark, root)))
+
+
+def focal_loss(spark: SparkSession, root: str) -> DataFrame:
+    return metrics.focal_loss(_examples(_t(spark, root)))
+
+
+# Reports ----------------------------------------------------------------------------------
+
+
+def conversion_stats(spark: SparkSession, root: str) -> DataFrame:
+    return reports.conversion_stats(_t(spark, root).assignments)
+
+
+def broker_summary(spark: SparkSession, root: str) -> DataFrame:
+    return reports.broker_summary(_t(spark, root).brokers)
+
+
+def lead_summary(spark: SparkSession, root: str) -> DataFrame:
+    return reports.lead_summary(_t(spark, root).leads)
+
+
+def counterfactual_summary(spark: SparkSession, root: str) -> DataFrame:
+    return reports.counterfactual_summary(_t(spark, root).counterfactual)
+
+
+def conversion_by_price(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return reports.conversion_by_price(t.leads, t.assignments)
+
+
+def license_lift(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return reports.license_lift(t.brokers, t.assignments)
+
+
+def regime_counts(spark: SparkSession, root: str) -> DataFrame:
+    return reports.value_counts(_t(spark, root).assignments, "market_regime")
+
+
+def describe_brokers(spark: SparkSession, root: str) -> DataFrame:
+    return reports.describe_numeric(_t(spark, root).brokers)
+
+
+def conversion_rate_histogram(spark: SparkSession, root: str) -> DataFrame:
+    return reports.histogram(_t(spark, root).brokers, "conversion_rate", bins=20)
+
+
+def csat_box_stats(spark: SparkSession, root: str) -> DataFrame:
+    return reports.box_stats(_t(spark, root).brokers, "csat_score", "region")
+
+
+def broker_correlations(spark: SparkSession, root: str) -> DataFrame:
+    brokers = _t(spark, root).brokers
+    cols = [f.name for f in brokers.schema.fields if f.dataType.simpleString() == "double"]
+    return reports.correlation_matrix(brokers, cols)
+
+
+def target_correlations(spark: SparkSession, root: str) -> DataFrame:
+    assigned = _training(_t(spark, root)).filter(F.col("is_assigned") == 1)
+    return reports.target_correlations(assigned, "converted", k=10)
+
+
+def region_efficiency_ranking(spark: SparkSession, root: str) -> DataFrame:
+    return reports.group_mean_ranking(_t(spark, root).brokers, "efficiency", "region")
+
+
+def broker_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return reports.broker_scorecard(t.brokers, t.assignments)
+
+
+def monthly_region_conversion(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return reports.monthly_region_conversion(t.assignments, t.leads)
+
+
+def returning_lead_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    return reports.returning_lead_outcomes(_t(spark, root).assignments)
+
+
+def policy_value_estimate(spark: SparkSession, root: str) -> DataFrame:
+    return reports.policy_value_estimate(_t(spark, root).assignments)
+
+
+def approx_distinct_leads_per_broker(spark: SparkSession, root: str) -> DataFrame:
+    return reports.approx_distinct_leads_per_broker(_t(spark, root).assignments)
