@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 
 import numpy as np
@@ -15,10 +16,14 @@ def _norm_value(v):
         return None
     if isinstance(v, (np.ndarray, list, tuple)):
         return tuple(_norm_value(x) for x in v)
+    if isinstance(v, datetime.date) and not isinstance(v, datetime.datetime):
+        return np.datetime64(v, "us")
+    if isinstance(v, np.datetime64):
+        return v.astype("datetime64[us]")
     if isinstance(v, pd.Timestamp):
         if v.tzinfo is not None:
             v = v.tz_convert("UTC").tz_localize(None)
-        return v.to_datetime64()
+        return v.to_datetime64().astype("datetime64[us]")
     if isinstance(v, np.generic):
         return v.item()
     if isinstance(v, (bool, np.bool_)):
