@@ -231,21 +231,21 @@ def _base_columns(df: DataFrame) -> DataFrame:
     out = missing_flags(df)
     out = impute_constants(out)
     bucket, ordinal = response_time_bucket()
-    out = out.withColumns(calendar_columns())
+    if "lead_date" in out.columns:
+        out = out.withColumns(calendar_columns())
     out = out.withColumns({f"log_{c}": log1p_floor(c) for c in LOG_COLS if c in out.columns})
-    return out.withColumns(
-        {
-            "net_margin": net_margin(),
-            "expected_roi": expected_roi(),
-            "response_time_bucket": bucket,
-            "response_time_bucket_ord": ordinal,
-            "workload_ratio": workload_feature(),
-            "expertise_match": expertise_match(),
-            "language_match": language_match(unknown="UNKNOWN"),
-            "region_mismatch": region_mismatch(),
-            "claims_risk": claims_risk(),
-        }
-    )
+    derived = {
+        "net_margin": (net_margin, ["revenue", "cost"]),
+        "expected_roi": (expected_roi, ["quote_value", "commission_rate", "cost"]),
+        "response_time_bucket": (lambda: bucket, ["response_time_hours"]),
+        "response_time_bucket_ord": (lambda: ordinal, ["response_time_hours"]),
+        "workload_ratio": (workload_feature, ["utilization"]),
+        "expertise_match": (expertise_match, ["insurance_type"]),
+        "language_match": (lambda: language_match(unknown="UNKNOWN"), ["language", "languages"]),
+        "region_mismatch": (region_mismatch, ["lead_region", "broker_region"]),
+        "claims_risk": (claims_risk, ["claims_severity"]),
+    }
+    return out.withColumns({k: f() for k, (f, needs) in derived.items() if all(c in out.columns for c in needs)})
 
 
 def fit_features(train: DataFrame) -> FeatureState:
@@ -287,14 +287,15 @@ def apply_features(df: DataFrame, state: FeatureState) -> DataFrame:
             "tenure_x_quality": F.col("tenure_years") * F.col("broker_quality_score"),
         }
     )
-    out = out.withColumns(cap_columns(state.caps))
+    out = out.withColumns(cap_columns({c: v for c, v in state.caps.items() if c in out.columns}))
     lang_cols = {f"lang_{v}": F.col("languages").eqNullSafe(F.lit(v)).cast("int") for v in state.languages}
     for needed in ("Bilingual", "English", "French"):
         lang_cols.setdefault(f"lang_{needed}", F.lit(0))
     out = out.withColumns(lang_cols)
     codes = {f"{c}_enc": label_codes(state.vocabularies.get(c, []), c) for c in LABEL_COLS}
-    out = out.withColumn("market_regime", F.coalesce(F.col("market_regime"), F.lit("nan")))
-    return out.withColumns(codes)
+    if "market_regime" in out.columns:
+        out = out.withColumn("market_regime", F.coalesce(F.col("market_regime"), F.lit("nan")))
+    return out.withColumns({k: v for k, v in codes.items() if k[:-4] in out.columns})
 
 
 def numeric_feature(c: str) -> Column:

@@ -464,3 +464,84 @@ def policy_value_estimate(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_distinct_leads_per_broker(spark: SparkSession, root: str) -> DataFrame:
     return reports.approx_distinct_leads_per_broker(_t(spark, root).assignments)
+
+
+# Pipeline stages ------------------------------------------------------------------------------
+
+
+def ingest_repair_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Repair and clean the raw tables into a fresh work folder; return the cleaned assignments."""
+    from brokerlane.plans import pipeline
+    from brokerlane.session import work_path
+
+    out = work_path(spark, "ingest")
+    written = pipeline.ingest_repair(spark, root, out)
+    return spark.read.parquet(written["assignments"])
+
+
+def prepare_model_features(spark: SparkSession, root: str) -> DataFrame:
+    """Ordered lead, broker and interaction vectors of every training row, per split."""
+    from brokerlane.plans import pipeline
+    from brokerlane.session import work_path
+
+    feats, _ = pipeline.prepare_features(spark, root, work_path(spark, "features"))
+    return feats
+
+
+def train_conversion_model(spark: SparkSession, root: str) -> DataFrame:
+    """Train the two-tower model and return the scored held-out test rows."""
+    from brokerlane.plans import pipeline
+    from brokerlane.session import work_path
+
+    scored, _ = pipeline.train_and_score(spark, root, work_path(spark, "model"))
+    return scored.select("lead_id", "broker_id", "interaction_number", "converted", "conversion_probability", "prediction")
+
+
+def tower_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Unit-length lead and broker embeddings from a freshly trained two-tower model."""
+    from brokerlane.operators import model as tt
+    from brokerlane.plans import pipeline
+    from brokerlane.session import work_path
+
+    out = work_path(spark, "embeddings")
+    _, fitted = pipeline.train_and_score(spark, root, out)
+    feats = spark.read.parquet(out + "/feature_matrix")
+    leads = feats.select("lead_id", "lead_vec").dropDuplicates(["lead_id"])
+    brokers = feats.select("broker_id", "broker_vec").dropDuplicates(["broker_id"])
+    return tt.tower_embeddings(leads, fitted, "lead", "lead_id").unionByName(
+        tt.tower_embeddings(brokers, fitted, "broker", "broker_id")
+    )
+
+
+def _request_state(spark: SparkSession, root: str):
+    from brokerlane.plans import pipeline
+    from brokerlane.session import work_path
+
+    out = work_path(spark, "requests")
+    _, state = pipeline.prepare_features(spark, root, out, assigned_only=True)
+    return out, state
+
+
+def request_features(spark: SparkSession, root: str) -> DataFrame:
+    """Model-ready vectors of every accepted scoring request, from broker lookups and fitted state."""
+    from brokerlane.plans import pipeline
+
+    t = _t(spark, root)
+    _, state = _request_state(spark, root)
+    accepted = quality.validate_requests(t.requests, t.brokers).filter("accepted").drop("failed", "accepted")
+    out = pipeline.request_features(accepted, t.brokers, t.assignments, state)
+    return out.select("request_id", "lead_id", "broker_id", "lead_vec", "broker_vec", "inter_vec")
+
+
+def score_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Validated, routed and scored requests; exposure rows are written beside them."""
+    from brokerlane.operators import experiments
+    from brokerlane.plans import pipeline
+    from brokerlane.session import work_path
+
+    out = work_path(spark, "scoring")
+    _, fitted = pipeline.train_and_score(spark, root, out)
+    _, state = pipeline.prepare_features(spark, root, out, assigned_only=True)
+    t = _t(spark, root)
+    models = {v: fitted for v in experiments.KNOWN_VERSIONS}
+    return pipeline.score_requests(spark, t.requests, t.brokers, t.assignments, state, models, out)

@@ -10,6 +10,7 @@ import posixpath
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from brokerlane.operators import quality, repair
 from brokerlane.sources.tables import read_table, write_tables
@@ -28,3 +29,166 @@ def read_raw_or_none(spark: SparkSession, root: str) -> dict[str, DataFrame | No
         except AnalysisException:
             out[name] = None
     return out
+
+
+# Ingest and repair --------------------------------------------------------------------------
+
+
+def ingest_repair(spark: SparkSession, root: str, out_dir: str) -> dict[str, str]:
+    """Validate, repair and clean the raw tables and overwrite the four outputs under ``out_dir``.
+
+    Writes ``leads`` (returning leads appended), ``brokers`` (orphans appended,
+    with assignment_count, utilization and is_overloaded), ``assignments`` and
+    ``counterfactual`` (rows with known keys only). Stops with a
+    ``ValidationError`` when an error-level check fails.
+    """
+    tables = read_raw_or_none(spark, root)
+    quality.assert_valid(quality.validate_tables(spark, tables))
+    leads, brokers, assignments = tables["leads"], tables["brokers"], tables["assignments"]
+    r_leads, r_brokers = repair.repaired_dimensions(leads, brokers, assignments)
+    outputs = {
+        "leads": r_leads,
+        "brokers": r_brokers,
+        "assignments": repair.clean_assignments(assignments, leads),
+    }
+    if tables["counterfactual"] is not None:
+        outputs["counterfactual"] = repair.clean_counterfactual(tables["counterfactual"], leads, brokers, assignments)
+    return write_tables(outputs, out_dir)
+
+
+def validate_and_report(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
+    """Write the validation report under ``out_dir`` and stop when an error check failed."""
+    report = quality.validate_tables(spark, read_raw_or_none(spark, root))
+    path = posixpath.join(out_dir, "validation_report.parquet")
+    report.write.mode("overwrite").parquet(path)
+    written = spark.read.parquet(path)
+    quality.assert_valid(written)
+    return written
+
+
+# Features and training ----------------------------------------------------------------------
+
+
+def prepare_features(spark: SparkSession, root: str, out_dir: str, assigned_only: bool = False, seed: int = 42):
+    """Star-join, split 70/15/15 within each label, fit feature state on train, write vectors per split.
+
+    Returns ``(features, state)``: the written feature table read back (ids,
+    label, split and the three ordered vectors) and the fitted state, which is
+    also saved beside it. ``assigned_only=False`` keeps the sampled negatives as
+    training rows, which leaks ``interaction_number = -1``; pass True to train
+    on real attempts only.
+    """
+    from brokerlane.operators import features, sampling
+    from brokerlane.sources.tables import TableSet
+
+    t = TableSet(spark, root)
+    rows = repair.training_table(t.assignments, t.leads, t.brokers)
+    if assigned_only:
+        rows = rows.filter(F.col("is_assigned") == 1)
+    rows = rows.filter(F.col("converted").isNotNull())
+    split = sampling.stratified_split(rows, label="converted", seed=seed)
+    split_path = posixpath.join(out_dir, "split_rows.parquet")
+    split.write.mode("overwrite").parquet(split_path)  # cuts the ranking lineage before three fits
+    split = spark.read.parquet(split_path)
+    state = features.fit_features(split.filter(F.col("split") == "train"))
+    state.save(spark, posixpath.join(out_dir, "feature_state"))
+    state = features.FeatureState.load(spark, posixpath.join(out_dir, "feature_state"))
+    vectors = features.assemble_vectors(features.apply_features(split, state))
+    keep = ["lead_id", "broker_id", "interaction_number", "converted", "split", "lead_vec", "broker_vec", "inter_vec"]
+    path = posixpath.join(out_dir, "feature_matrix")
+    vectors.select(*keep).write.mode("overwrite").partitionBy("split").parquet(path)
+    return spark.read.parquet(path), state
+
+
+def train_and_score(spark: SparkSession, root: str, out_dir: str, params=None):
+    """Train the two-tower model on assigned rows and score the held-out test split.
+
+    Saves the model (with its tuned threshold) and the per-epoch history under
+    ``out_dir``, reloads the saved model, and returns ``(scored_test, model)``.
+    """
+    from brokerlane.operators import model as tt
+
+    feats, _ = prepare_features(spark, root, out_dir, assigned_only=True)
+    train = feats.filter(F.col("split") == "train")
+    validation = feats.filter(F.col("split") == "validation")
+    fitted = tt.train_two_tower(train, validation, "converted", params)
+    model_path = posixpath.join(out_dir, "model")
+    fitted.save(spark, model_path)
+    history = spark.createDataFrame(fitted.history, "epoch int, train_loss double, val_auc double")
+    history.coalesce(1).write.mode("overwrite").parquet(posixpath.join(out_dir, "history"))
+    loaded = tt.TwoTowerModel.load(spark, model_path)
+    test = feats.filter(F.col("split") == "test")
+    scored = tt.score(test, loaded, ["lead_id", "broker_id", "interaction_number", "converted"])
+    scored = scored.withColumn("prediction", (F.col("conversion_probability") >= F.lit(loaded.threshold)).cast("int"))
+    return scored, loaded
+
+
+# Requests -------------------------------------------------------------------------------------
+
+
+REQUEST_ZERO_FEATURES = ["position_bias", "interaction_number", "responded", "response_time_bucket_ord",
+                         "log_response_time_hours", "insurance_type_missing", "language_missing",
+                         "tenure_years_missing", "digital_engagement_score_missing"]
+
+
+def request_features(requests: DataFrame, brokers: DataFrame, assignments: DataFrame, state) -> DataFrame:
+    """Model vectors for scoring requests: broker lookup, stored medians, caps and codes.
+
+    Request categories are case-normalised (``Auto`` -> ``auto``); features a
+    fresh pair cannot have (position, attempt, response, missing flags) are 0.
+    Unknown brokers get NULL broker attributes, which the vectors read as 0.
+    """
+    from brokerlane.operators import features
+
+    r_brokers = repair.broker_utilization(repair.recover_orphan_brokers(brokers, assignments), assignments)
+    req = requests.select(
+        "request_id", "received_at", "lead_id", "broker_id", "model_version",
+        F.lower(F.trim("insurance_type")).alias("insurance_type"),
+        F.col("language"),
+        F.lower(F.trim("claims_risk")).alias("claims_severity"),
+        "quote_value", "lead_difficulty", "sophistication", "patience_hours", "digital_engagement_score",
+        "tenure_years", "month", "hour_of_day", "lead_dayofweek", "lead_quarter", "is_weekend", "multi_product_intent",
+    )
+    joined = req.join(r_brokers.drop("region"), "broker_id", "left").withColumns(
+        {"lead_region": F.lit(None).cast("string"), "broker_region": F.lit(None).cast("string")}
+    )
+    featured = features.apply_features(joined, state)
+    featured = featured.withColumns({c: F.lit(0.0) for c in REQUEST_ZERO_FEATURES})
+    return features.assemble_vectors(featured)
+
+
+def score_requests(spark: SparkSession, requests: DataFrame, brokers: DataFrame, assignments: DataFrame, state,
+                   models: dict, out_dir: str | None = None) -> DataFrame:
+    """Validate, featurise, route and score requests; exposure rows go beside the responses.
+
+    ``models`` maps a model version to a ``TwoTowerModel``; each version's rows
+    are scored with its own weights and threshold. Exposure rows are written only
+    for requests routed by the A/B hash (no explicit version).
+    """
+    from brokerlane.operators import experiments
+    from brokerlane.operators import model as tt
+
+    checked = quality.validate_requests(requests, brokers)
+    accepted = checked.filter("accepted").drop("failed", "accepted")
+    routed = experiments.route_requests(accepted, champion=experiments.CHAMPION)
+    vectors = request_features(routed, brokers, assignments, state).join(
+        routed.select("request_id", "served_version", "route", "exposed"), "request_id"
+    )
+    keep = ["request_id", "received_at", "lead_id", "broker_id", "served_version", "route", "exposed"]
+    parts = []
+    for version, m in models.items():
+        rows = vectors.filter(F.col("served_version") == version)
+        scored = tt.score(rows, m, keep).withColumn("prediction", (F.col("conversion_probability") >= F.lit(m.threshold)).cast("int"))
+        parts.append(scored)
+    responses = parts[0]
+    for p in parts[1:]:
+        responses = responses.unionByName(p)
+    if out_dir is not None:
+        responses.write.mode("overwrite").parquet(posixpath.join(out_dir, "responses"))
+        responses = spark.read.parquet(posixpath.join(out_dir, "responses"))
+        exposures = responses.filter("exposed").select(
+            F.col("request_id").alias("event_id"), "lead_id", "broker_id", F.col("served_version").alias("model_version"),
+            F.col("conversion_probability").alias("predicted_probability"), F.col("received_at").alias("assigned_at"),
+        )
+        exposures.write.mode("overwrite").parquet(posixpath.join(out_dir, "exposures"))
+    return responses

@@ -60,3 +60,25 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     if base.startswith("file:"):
         base = base[len("file:"):]
     return os.path.join(base, "brokerlane", *parts, uuid.uuid4().hex)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (once per application).
+
+    Deployments that already pass the package with ``--py-files`` or install it
+    on every node can skip this; it is a no-op when the workers can import it.
+    """
+    import shutil
+
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    target = work_path(spark, "pyfiles")
+    os.makedirs(target, exist_ok=True)
+    archive = shutil.make_archive(os.path.join(target, "brokerlane"), "zip", os.path.dirname(pkg_dir), "brokerlane")
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(app)
