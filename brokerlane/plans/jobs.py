@@ -545,3 +545,58 @@ def score_requests(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     models = {v: fitted for v in experiments.KNOWN_VERSIONS}
     return pipeline.score_requests(spark, t.requests, t.brokers, t.assignments, state, models, out)
+
+
+# Streams ------------------------------------------------------------------------------------
+
+
+def stream_exposure_log_append(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the exposure log into a durable table exactly once and read the table back."""
+    from brokerlane.session import work_path
+    from brokerlane.streaming import logs
+
+    table = logs.append_exposures(spark, root, work_path(spark, "stream-exposures"))
+    return spark.read.parquet(table)
+
+
+def stream_conversion_dedup(spark: SparkSession, root: str) -> DataFrame:
+    """Stream conversion reports into the per-pair current-outcome table."""
+    from brokerlane.session import work_path
+    from brokerlane.streaming import logs
+
+    updates = logs.dedup_conversions(spark, root, work_path(spark, "stream-conversions"))
+    return logs.current_conversions(spark, updates)
+
+
+def stream_ab_results(spark: SparkSession, root: str) -> DataFrame:
+    """Per-version A/B totals kept current over the exposure and conversion streams."""
+    from brokerlane.session import work_path
+    from brokerlane.streaming import logs
+
+    totals = logs.stream_ab_totals(spark, root, work_path(spark, "stream-ab"))
+    return logs.ab_totals_result(spark, totals)
+
+
+def stream_latency_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Per-stage latency statistics kept current over the latency stream."""
+    from brokerlane.session import work_path
+    from brokerlane.streaming import logs
+
+    state = logs.stream_latency_state(spark, root, work_path(spark, "stream-latency"))
+    return logs.latency_state_result(spark, state)
+
+
+def stream_score_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Score the request stream with a model trained on the tables; responses are read back."""
+    from brokerlane.operators import experiments
+    from brokerlane.plans import pipeline
+    from brokerlane.session import work_path
+    from brokerlane.streaming import logs
+
+    out = work_path(spark, "stream-scoring")
+    _, fitted = pipeline.train_and_score(spark, root, out)
+    state = pipeline.features.FeatureState.load(spark, out + "/feature_state")
+    t = _t(spark, root)
+    models = {v: fitted for v in experiments.KNOWN_VERSIONS}
+    responses = logs.stream_score(spark, root, out, t.brokers, t.assignments, state, models)
+    return spark.read.parquet(responses).drop(logs.BATCH_COL)

@@ -12,7 +12,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brokerlane.operators import quality, repair
+from brokerlane.operators import features, quality, repair
 from brokerlane.sources.tables import read_table, write_tables
 
 RAW_TABLES = ["leads", "brokers", "assignments", "counterfactual"]
