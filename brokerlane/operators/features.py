@@ -249,23 +249,27 @@ def _base_columns(df: DataFrame) -> DataFrame:
 
 
 def fit_features(train: DataFrame) -> FeatureState:
-    """Learn medians, min/max, caps, vocabularies and the maximum quote from training rows."""
+    """Learn medians, min/max, caps, vocabularies and the maximum quote from training rows.
+
+    Two passes over the training rows: one ranked pass gives every quantile of
+    every column, one aggregate gives min/max, vocabularies and the maximum quote.
+    """
     base = _base_columns(train)
-    meds = quantile_values(train, MEDIAN_COLS, [0.5])
-    caps = quantile_values(base, CAP_COLS, [0.01, 0.99])
-    bounds = minmax_bounds(train, MINMAX_COLS)
-    vocab_row = base.agg(
+    qcols = MEDIAN_COLS + [c for c in CAP_COLS if c not in MEDIAN_COLS]
+    qs = quantile_values(base, qcols, [0.01, 0.5, 0.99])
+    row = base.agg(
+        *[x for c in MINMAX_COLS for x in (F.min(c).alias(f"lo_{c}"), F.max(c).alias(f"hi_{c}"))],
         *[F.collect_set(F.coalesce(F.col(c), F.lit("nan"))).alias(c) for c in LABEL_COLS],
         F.collect_set("languages").alias("_languages"),
         F.max("quote_value").alias("_max_quote"),
     ).first()
     return FeatureState(
-        medians={c: v[0] for c, v in meds.items()},
-        minmax={c: list(v) for c, v in bounds.items()},
-        caps=caps,
-        vocabularies={c: code_point_sorted(vocab_row[c]) for c in LABEL_COLS},
-        languages=code_point_sorted(vocab_row["_languages"]),
-        max_quote=vocab_row["_max_quote"],
+        medians={c: qs[c][1] for c in MEDIAN_COLS},
+        minmax={c: [row[f"lo_{c}"], row[f"hi_{c}"]] for c in MINMAX_COLS},
+        caps={c: [qs[c][0], qs[c][2]] for c in CAP_COLS},
+        vocabularies={c: code_point_sorted(row[c]) for c in LABEL_COLS},
+        languages=code_point_sorted(row["_languages"]),
+        max_quote=row["_max_quote"],
     )
 
 

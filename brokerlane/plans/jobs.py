@@ -489,22 +489,20 @@ def prepare_model_features(spark: SparkSession, root: str) -> DataFrame:
 
 
 def train_conversion_model(spark: SparkSession, root: str) -> DataFrame:
-    """Train the two-tower model and return the scored held-out test rows."""
+    """Train the two-tower model (once per application) and return the scored held-out test rows."""
     from brokerlane.plans import pipeline
-    from brokerlane.session import work_path
 
-    scored, _ = pipeline.train_and_score(spark, root, work_path(spark, "model"))
+    out, _, fitted = pipeline.trained_model(spark, root)
+    scored = pipeline.scored_test_rows(spark, out, fitted)
     return scored.select("lead_id", "broker_id", "interaction_number", "converted", "conversion_probability", "prediction")
 
 
 def tower_embeddings(spark: SparkSession, root: str) -> DataFrame:
-    """Unit-length lead and broker embeddings from a freshly trained two-tower model."""
+    """Unit-length lead and broker embeddings from the trained two-tower model."""
     from brokerlane.operators import model as tt
     from brokerlane.plans import pipeline
-    from brokerlane.session import work_path
 
-    out = work_path(spark, "embeddings")
-    _, fitted = pipeline.train_and_score(spark, root, out)
+    out, _, fitted = pipeline.trained_model(spark, root)
     feats = spark.read.parquet(out + "/feature_matrix")
     leads = feats.select("lead_id", "lead_vec").dropDuplicates(["lead_id"])
     brokers = feats.select("broker_id", "broker_vec").dropDuplicates(["broker_id"])
@@ -513,21 +511,12 @@ def tower_embeddings(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _request_state(spark: SparkSession, root: str):
-    from brokerlane.plans import pipeline
-    from brokerlane.session import work_path
-
-    out = work_path(spark, "requests")
-    _, state = pipeline.prepare_features(spark, root, out, assigned_only=True)
-    return out, state
-
-
 def request_features(spark: SparkSession, root: str) -> DataFrame:
     """Model-ready vectors of every accepted scoring request, from broker lookups and fitted state."""
     from brokerlane.plans import pipeline
 
     t = _t(spark, root)
-    _, state = _request_state(spark, root)
+    _, state, _ = pipeline.trained_model(spark, root)
     accepted = quality.validate_requests(t.requests, t.brokers).filter("accepted").drop("failed", "accepted")
     out = pipeline.request_features(accepted, t.brokers, t.assignments, state)
     return out.select("request_id", "lead_id", "broker_id", "lead_vec", "broker_vec", "inter_vec")
@@ -539,12 +528,10 @@ def score_requests(spark: SparkSession, root: str) -> DataFrame:
     from brokerlane.plans import pipeline
     from brokerlane.session import work_path
 
-    out = work_path(spark, "scoring")
-    _, fitted = pipeline.train_and_score(spark, root, out)
-    _, state = pipeline.prepare_features(spark, root, out, assigned_only=True)
+    _, state, fitted = pipeline.trained_model(spark, root)
     t = _t(spark, root)
     models = {v: fitted for v in experiments.KNOWN_VERSIONS}
-    return pipeline.score_requests(spark, t.requests, t.brokers, t.assignments, state, models, out)
+    return pipeline.score_requests(spark, t.requests, t.brokers, t.assignments, state, models, work_path(spark, "scoring"))
 
 
 # Streams ------------------------------------------------------------------------------------
@@ -587,16 +574,14 @@ def stream_latency_stats(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_score_requests(spark: SparkSession, root: str) -> DataFrame:
-    """Score the request stream with a model trained on the tables; responses are read back."""
+    """Score the request stream with the trained model; responses are read back from the sink."""
     from brokerlane.operators import experiments
     from brokerlane.plans import pipeline
     from brokerlane.session import work_path
     from brokerlane.streaming import logs
 
-    out = work_path(spark, "stream-scoring")
-    _, fitted = pipeline.train_and_score(spark, root, out)
-    state = pipeline.features.FeatureState.load(spark, out + "/feature_state")
+    _, state, fitted = pipeline.trained_model(spark, root)
     t = _t(spark, root)
     models = {v: fitted for v in experiments.KNOWN_VERSIONS}
-    responses = logs.stream_score(spark, root, out, t.brokers, t.assignments, state, models)
+    responses = logs.stream_score(spark, root, work_path(spark, "stream-scoring"), t.brokers, t.assignments, state, models)
     return spark.read.parquet(responses).drop(logs.BATCH_COL)

@@ -192,3 +192,32 @@ def score_requests(spark: SparkSession, requests: DataFrame, brokers: DataFrame,
         )
         exposures.write.mode("overwrite").parquet(posixpath.join(out_dir, "exposures"))
     return responses
+
+
+_TRAINED: dict[tuple[str, str], tuple[str, object, object]] = {}
+
+
+def trained_model(spark: SparkSession, root: str, params=None):
+    """``(out_dir, feature_state, model)`` for ``root``, trained once per Spark application.
+
+    The first call trains and saves under a fresh work folder; later calls in the
+    same application reuse the saved outputs instead of training again.
+    """
+    from brokerlane.session import work_path
+
+    key = (spark.sparkContext.applicationId, root)
+    if key not in _TRAINED:
+        out = work_path(spark, "model")
+        _, model = train_and_score(spark, root, out, params)
+        state = features.FeatureState.load(spark, posixpath.join(out, "feature_state"))
+        _TRAINED[key] = (out, state, model)
+    return _TRAINED[key]
+
+
+def scored_test_rows(spark: SparkSession, out_dir: str, model) -> DataFrame:
+    """Test-split rows of a trained model's feature table, scored and thresholded."""
+    from brokerlane.operators import model as tt
+
+    test = spark.read.parquet(posixpath.join(out_dir, "feature_matrix")).filter(F.col("split") == "test")
+    scored = tt.score(test, model, ["lead_id", "broker_id", "interaction_number", "converted"])
+    return scored.withColumn("prediction", (F.col("conversion_probability") >= F.lit(model.threshold)).cast("int"))

@@ -122,37 +122,53 @@ def _attribute(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataF
     When a later exposure changes the pair's version, its earlier conversions
     move: -C on the old version, +C on the new one.
     """
+    import numpy as np
+
     if state.exists:
         has_latest, ts, eid, version, conv = state.get
         conv = int(conv)
     else:
         has_latest, ts, eid, version, conv = False, None, None, None, 0
-    pdf = pd.concat(list(batches), ignore_index=True)
-    out = []
-    exp = pdf[pdf["is_exposure"]]
-    for v, n in exp.groupby("model_version", dropna=False).size().items():
-        out.append((v, int(n), 0))
+    frames = list(batches)
+    pdf = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+    is_exp = pdf["is_exposure"].to_numpy(dtype=bool)
+    versions_out, exp_out, conv_out = [], [], []
     new_latest = (ts, eid, version) if has_latest else None
-    if len(exp):
-        top = exp.sort_values(["ts", "event_id"]).iloc[-1]
-        cand = (int(pd.Timestamp(top["ts"]).value // 1000), int(top["event_id"]), top["model_version"])
+    if is_exp.any():
+        versions = pdf["model_version"].to_numpy()[is_exp].astype(str)
+        uniq, counts = np.unique(versions, return_counts=True)
+        versions_out += list(uniq)
+        exp_out += [int(c) for c in counts]
+        conv_out += [0] * len(uniq)
+        ts_us = pdf["ts"].to_numpy()[is_exp].astype("datetime64[us]").astype(np.int64)
+        eids = pdf["event_id"].to_numpy()[is_exp].astype(np.int64)
+        top = np.lexsort((eids, ts_us))[-1]
+        cand = (int(ts_us[top]), int(eids[top]), str(versions[top]))
         if new_latest is None or (cand[0], cand[1]) > (new_latest[0], new_latest[1]):
             new_latest = cand
+
+    def credit(v, n):
+        versions_out.append(v)
+        exp_out.append(0)
+        conv_out.append(n)
+
     if new_latest is not None and conv:
         if not has_latest:
-            out.append((new_latest[2], 0, conv))
+            credit(new_latest[2], conv)
         elif new_latest[2] != version:
-            out += [(version, 0, -conv), (new_latest[2], 0, conv)]
-    k = int((~pdf["is_exposure"] & pdf["converted"].fillna(False).astype(bool)).sum())
+            credit(version, -conv)
+            credit(new_latest[2], conv)
+    converted = pd.array(pdf["converted"], dtype="boolean").fillna(False).to_numpy(dtype=bool)
+    k = int((converted & ~is_exp).sum())
     if k and new_latest is not None:
-        out.append((new_latest[2], 0, k))
+        credit(new_latest[2], k)
     conv += k
     if new_latest is None:
         state.update((False, None, None, None, conv))
     else:
         state.update((True, new_latest[0], new_latest[1], new_latest[2], conv))
-    if out:
-        yield pd.DataFrame(out, columns=["model_version", "d_exposures", "d_conversions"])
+    if versions_out:
+        yield pd.DataFrame({"model_version": versions_out, "d_exposures": exp_out, "d_conversions": conv_out})
 
 
 def ab_events(exposures: DataFrame, conversions: DataFrame) -> DataFrame:
