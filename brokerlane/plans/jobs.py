@@ -191,9 +191,11 @@ def broker_directory(spark: SparkSession, root: str) -> DataFrame:
 
 
 def validate_raw_tables(spark: SparkSession, root: str) -> DataFrame:
-    from brokerlane.plans.pipeline import read_raw_or_none
+    """Existence, required-column and row checks of the raw tables, written to a work folder."""
+    from brokerlane.plans import pipeline
+    from brokerlane.session import work_path
 
-    return quality.validate_tables(spark, read_raw_or_none(spark, root))
+    return pipeline.validate_and_report(spark, root, work_path(spark, "validation"))
 
 
 def table_profile(spark: SparkSession, root: str) -> DataFrame:
@@ -229,8 +231,13 @@ def log_health_checks(spark: SparkSession, root: str) -> DataFrame:
 
 
 def validate_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Accept or reject each request; accepted and rejected requests are written apart."""
+    from brokerlane.plans import pipeline
+    from brokerlane.session import work_path
+
     t = _t(spark, root)
-    return quality.validate_requests(t.requests, t.brokers).select("request_id", "accepted", "failed")
+    return pipeline.split_requests(t.requests, t.brokers, work_path(spark, "request-checks")).select(
+        "request_id", "accepted", "failed")
 
 
 def outlier_report(spark: SparkSession, root: str) -> DataFrame:

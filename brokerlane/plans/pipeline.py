@@ -43,7 +43,7 @@ def ingest_repair(spark: SparkSession, root: str, out_dir: str) -> dict[str, str
     ``ValidationError`` when an error-level check fails.
     """
     tables = read_raw_or_none(spark, root)
-    quality.assert_valid(quality.validate_tables(spark, tables))
+    quality.assert_valid(validate_and_report(spark, root, out_dir))
     leads, brokers, assignments = tables["leads"], tables["brokers"], tables["assignments"]
     r_leads, r_brokers = repair.repaired_dimensions(leads, brokers, assignments)
     outputs = {
@@ -57,12 +57,26 @@ def ingest_repair(spark: SparkSession, root: str, out_dir: str) -> dict[str, str
 
 
 def validate_and_report(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
-    """Write the validation report under ``out_dir`` and stop when an error check failed."""
+    """Write the validation report under ``out_dir`` and return it in full.
+
+    Downstream stages call ``quality.assert_valid`` on it, which stops them when
+    an error-level check failed.
+    """
     report = quality.validate_tables(spark, read_raw_or_none(spark, root))
     path = posixpath.join(out_dir, "validation_report.parquet")
     report.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def split_requests(requests: DataFrame, brokers: DataFrame, out_dir: str) -> DataFrame:
+    """Write accepted requests and rejected requests with their broken rules; return the full check."""
+    spark = requests.sparkSession
+    checked = quality.validate_requests(requests, brokers)
+    path = posixpath.join(out_dir, "request_checks")
+    checked.write.mode("overwrite").parquet(path)
     written = spark.read.parquet(path)
-    quality.assert_valid(written)
+    written.filter("accepted").drop("failed", "accepted").write.mode("overwrite").parquet(posixpath.join(out_dir, "accepted"))
+    written.filter(~F.col("accepted")).write.mode("overwrite").parquet(posixpath.join(out_dir, "rejected"))
     return written
 
 

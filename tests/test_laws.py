@@ -150,3 +150,43 @@ def test_edge_cases_worked_by_hand(spark):
 
     s = experiments.latency_stats(lat).first()
     assert (s.n, s.min_ms, s.mean_ms, s.p50_ms) == (101, 1.0, 51.0, 51.5)
+
+
+def test_model_quality_law_and_reload(spark, sf_mid, tmp_path):
+    from brokerlane.operators import metrics
+    from brokerlane.operators import model as tt
+    from brokerlane.plans import pipeline
+
+    out = str(tmp_path / "model")
+    scored, fitted = pipeline.train_and_score(spark, sf_mid, out, tt.TrainParams(epochs=6))
+    pdf = scored.toPandas()
+    assert pdf.conversion_probability.between(0, 1).all() and pdf.conversion_probability.notna().all()
+    ex = scored.select(F.col("conversion_probability").alias("score"), F.col("converted").alias("label"))
+    assert metrics.roc_auc(ex).first()["auc"] >= 0.60
+    assert ((pdf.conversion_probability >= fitted.threshold).astype(int) == pdf.prediction).all()
+    again = tt.TwoTowerModel.load(spark, out + "/model")
+    assert again.threshold == fitted.threshold
+    history = spark.read.parquet(out + "/history").toPandas()
+    assert len(history) == 6 and history.val_auc.notna().all()
+
+
+def test_gradients_match_finite_differences():
+    import numpy as np
+
+    from brokerlane.operators import model as tt
+
+    rng = np.random.default_rng(0)
+    w = tt.init_weights(5, 4, 3, seed=1)
+    xl, xb, xi = rng.normal(size=(7, 5)), rng.normal(size=(7, 4)), rng.normal(size=(7, 3))
+    y = (rng.random(7) > 0.5).astype(float)
+    sw = np.ones(7)
+    _, grads = tt.loss_and_grads(w, xl, xb, xi, y, sw)
+    for name in ("lead1_W", "broker3_W", "head1_W", "head3_b"):
+        idx = tuple(0 for _ in w[name].shape)
+        eps = 1e-6
+        w[name][idx] += eps
+        up, _ = tt.loss_and_grads(w, xl, xb, xi, y, sw)
+        w[name][idx] -= 2 * eps
+        down, _ = tt.loss_and_grads(w, xl, xb, xi, y, sw)
+        w[name][idx] += eps
+        assert abs((up - down) / (2 * eps) - grads[name][idx]) < 1e-5
