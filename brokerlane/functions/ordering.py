@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-SMALL_INPUT_ROWS = 200_000
+SAMPLE_PER_BUCKET = 64
 
 
 def range_bucket(c: Column, bounds: list) -> Column:
@@ -24,14 +24,17 @@ def range_bucket(c: Column, bounds: list) -> Column:
         mid = (lo + hi) // 2
         return F.when(c >= F.lit(bounds[mid]), tree(mid + 1, hi)).otherwise(tree(lo, mid - 1))
 
-    return tree(0, len(bounds) - 1) if bounds else F.lit(0)
+    # Without bounds every row is in range 0; the expression stays a column so joins on it remain equi-joins.
+    if bounds:
+        return tree(0, len(bounds) - 1)
+    return F.coalesce(F.length(c.cast("string")) * F.lit(0), F.lit(0))
 
 
 def sample_bounds(df: DataFrame, key: Column, n_rows: int, n_buckets: int, seed: int = 17) -> list:
     """Approximate equal-frequency cut points of ``key`` from a bounded sample."""
-    if n_rows <= SMALL_INPUT_ROWS or n_buckets <= 1:
+    if n_rows <= 0 or n_buckets <= 1:
         return []
-    fraction = min(1.0, 64.0 * n_buckets / n_rows)
+    fraction = min(1.0, float(SAMPLE_PER_BUCKET) * n_buckets / n_rows)
     sample = sorted(r[0] for r in df.select(key.alias("k")).sample(fraction=fraction, seed=seed).collect() if r[0] is not None)
     if not sample:
         return []

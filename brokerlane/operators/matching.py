@@ -208,21 +208,25 @@ def assign_with_propensity(top: DataFrame, epsilons: DataFrame, seed: int = 42)
 
     Each candidate is chosen with probability epsilon/n + (1 - epsilon) * softmax;
     the draw is a hash of (seed, lead_id), so results repeat under a seed and do
-    not depend on partitioning.
+    not depend on partitioning. Every step is a window over one lead's at most
+    ``k`` candidates, so the rows are shuffled once, by lead.
     """
-    probs = action_probabilities(top).join(top.select("lead_id", "broker_id", "rank"), ["lead_id", "broker_id"])
     w = Window.partitionBy("lead_id")
-    rows = probs.join(epsilons.select("lead_id", "epsilon"), "lead_id", "left").withColumn(
-        "n_candidates", F.count(F.lit(1)).over(w).cast("int")
-    )
+    running = Window.partitionBy("lead_id").orderBy("rank").rowsBetween(Window.unboundedPreceding, 0)
+    rows = top.join(epsilons.select("lead_id", "epsilon"), "lead_id", "left")
     eps = F.coalesce(F.col("epsilon"), F.lit(0.0))
+    rows = rows.withColumns(
+        {
+            "_e": F.exp(F.col("match_score") - F.max("match_score").over(w)),
+            "n_candidates": F.count(F.lit(1)).over(w).cast("int"),
+        }
+    ).withColumn("probability", F.col("_e") / F.sum("_e").over(w))
     rows = rows.withColumn("select_p", eps / F.col("n_candidates") + (F.lit(1.0) - eps) * F.col("probability"))
-    running = Window.partitionBy("lead_id").orderBy("rank").rowsBetween(Window.unboundedPreceding, 0)
-    rows = rows.withColumn("_cum", F.sum("select_p").over(running)).withColumn("_u", unit_hash(seed, "assign", F.col("lead_id")))
+    rows = rows.withColumn("_cum", F.sum("select_p").over(running))
     # The first candidate whose cumulative probability passes u; the last one guards against rounding.
-    rows = rows.withColumn("_hit", (F.col("_cum") >= F.col("_u")) | (F.col("rank") == F.max("rank").over(w)))
-    first_hit = rows.filter("_hit").groupBy("lead_id").agg(F.min("rank").alias("rank"))
-    chosen = rows.join(first_hit, ["lead_id", "rank"])
+    hit = (F.col("_cum") >= unit_hash(seed, "assign", F.col("lead_id"))) | (F.col("rank") == F.col("n_candidates"))
+    rows = rows.withColumn("_first", F.min(F.when(hit, F.col("rank"))).over(w))
+    chosen = rows.filter(F.col("rank") == F.col("_first"))
     return chosen.select("lead_id", "broker_id", "n_candidates", round_even("select_p", 6).alias("propensity"))
 
 
