@@ -190,3 +190,35 @@ def test_gradients_match_finite_differences():
         down, _ = tt.loss_and_grads(w, xl, xb, xi, y, sw)
         w[name][idx] += eps
         assert abs((up - down) / (2 * eps) - grads[name][idx]) < 1e-5
+
+
+def test_score_requests_batch_and_stream_agree(spark, sf_mid, tmp_path):
+    from brokerlane.operators import experiments, quality
+    from brokerlane.plans import pipeline
+    from brokerlane.streaming import logs
+
+    t = jobs._t(spark, sf_mid)
+    _, state, fitted = pipeline.trained_model(spark, sf_mid)
+    models = {v: fitted for v in experiments.KNOWN_VERSIONS}
+    out = str(tmp_path / "batch")
+    batch = pipeline.score_requests(spark, t.requests, t.brokers, t.assignments, state, models, out).toPandas()
+    accepted = quality.validate_requests(t.requests, t.brokers).filter("accepted").count()
+    assert len(batch) == accepted and batch.request_id.is_unique
+    assert batch.conversion_probability.between(0, 1).all()
+    exposures = spark.read.parquet(out + "/exposures").toPandas()
+    assert set(exposures.event_id) == set(batch[batch.route == "ab"].request_id)
+
+    src = tmp_path / "src" / "requests"
+    src.mkdir(parents=True)
+    import pyarrow.parquet as pq
+
+    table = pq.read_table(os.path.join(sf_mid, "requests.parquet"))
+    for i, chunk in enumerate(range(0, table.num_rows, 200)):
+        pq.write_table(table.slice(chunk, 200), str(src / f"part-{i}.parquet"))
+    responses = logs.stream_score(spark, str(src), str(tmp_path / "stream"), t.brokers, t.assignments, state, models,
+                                  max_files_per_trigger=1)
+    streamed = spark.read.parquet(responses).drop(logs.BATCH_COL).toPandas()
+    merged = batch.merge(streamed, on="request_id", suffixes=("", "_s"))
+    assert len(merged) == len(batch) == len(streamed)
+    assert (merged.served_version == merged.served_version_s).all()
+    assert ((merged.conversion_probability - merged.conversion_probability_s).abs() < 1e-9).all()
