@@ -19,7 +19,7 @@ import posixpath
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
@@ -114,69 +114,83 @@ def current_conversions(spark: SparkSession, updates: str) -> DataFrame:
 
 _AB_DELTA = "model_version string, d_exposures long, d_conversions long"
 _AB_STATE = "has_latest boolean, ts_us long, event_id long, model_version string, conversions long"
+_NO_TIME = -(1 << 63)
 
 
 def _attribute(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
     """Per pair: +1 exposure per exposure row; true conversions credited to the latest exposure's version.
 
-    When a later exposure changes the pair's version, its earlier conversions
-    move: -C on the old version, +C on the new one.
+    Each event arrives as one text payload (see ``ab_events``): ``E,<micros>,<event_id>,<=version or !>``
+    for an exposure, ``C`` for a true conversion. When a later exposure changes
+    the pair's version, its earlier conversions move: -C on the old version, +C
+    on the new one.
     """
-    import numpy as np
-
     if state.exists:
         has_latest, ts, eid, version, conv = state.get
+        latest = (int(ts), int(eid), version) if has_latest else None
         conv = int(conv)
     else:
-        has_latest, ts, eid, version, conv = False, None, None, None, 0
-    frames = list(batches)
-    pdf = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-    is_exp = pdf["is_exposure"].to_numpy(dtype=bool)
-    versions_out, exp_out, conv_out = [], [], []
-    new_latest = (ts, eid, version) if has_latest else None
-    if is_exp.any():
-        versions = pdf["model_version"].to_numpy()[is_exp].astype(str)
-        uniq, counts = np.unique(versions, return_counts=True)
-        versions_out += list(uniq)
-        exp_out += [int(c) for c in counts]
-        conv_out += [0] * len(uniq)
-        ts_us = pdf["ts"].to_numpy()[is_exp].astype("datetime64[us]").astype(np.int64)
-        eids = pdf["event_id"].to_numpy()[is_exp].astype(np.int64)
-        top = np.lexsort((eids, ts_us))[-1]
-        cand = (int(ts_us[top]), int(eids[top]), str(versions[top]))
-        if new_latest is None or (cand[0], cand[1]) > (new_latest[0], new_latest[1]):
-            new_latest = cand
+        latest, conv = None, 0
+    old = latest
+    exposures: dict = {}
+    k = 0
+    for pdf in batches:
+        for payload in pdf["payload"]:
+            if payload == "C":
+                k += 1
+                continue
+            _, ts_text, eid_text, tagged = payload.split(",", 3)
+            v = tagged[1:] if tagged[0] == "=" else None
+            exposures[v] = exposures.get(v, 0) + 1
+            cand = (int(ts_text), int(eid_text), v)
+            if latest is None or cand[:2] > latest[:2]:
+                latest = cand
+    versions_out, exp_out, conv_out = list(exposures), list(exposures.values()), [0] * len(exposures)
 
     def credit(v, n):
         versions_out.append(v)
         exp_out.append(0)
         conv_out.append(n)
 
-    if new_latest is not None and conv:
-        if not has_latest:
-            credit(new_latest[2], conv)
-        elif new_latest[2] != version:
-            credit(version, -conv)
-            credit(new_latest[2], conv)
-    converted = pd.array(pdf["converted"], dtype="boolean").fillna(False).to_numpy(dtype=bool)
-    k = int((converted & ~is_exp).sum())
-    if k and new_latest is not None:
-        credit(new_latest[2], k)
+    if conv and latest is not None and (old is None or old[2] != latest[2]):
+        if old is not None:
+            credit(old[2], -conv)
+        credit(latest[2], conv)
+    if k and latest is not None:
+        credit(latest[2], k)
     conv += k
-    if new_latest is None:
+    if latest is None:
         state.update((False, None, None, None, conv))
     else:
-        state.update((True, new_latest[0], new_latest[1], new_latest[2], conv))
+        state.update((True, latest[0], latest[1], latest[2], conv))
     if versions_out:
         yield pd.DataFrame({"model_version": versions_out, "d_exposures": exp_out, "d_conversions": conv_out})
 
 
 def ab_events(exposures: DataFrame, conversions: DataFrame) -> DataFrame:
-    """Both logs as one event stream keyed by (lead_id, broker_id)."""
-    e = exposures.select("lead_id", "broker_id", F.lit(True).alias("is_exposure"), F.col("assigned_at").alias("ts"),
-                         "event_id", "model_version", F.lit(None).cast("boolean").alias("converted"))
-    c = conversions.select("lead_id", "broker_id", F.lit(False).alias("is_exposure"), F.col("converted_at").alias("ts"),
-                           "event_id", F.lit(None).cast("string").alias("model_version"), "converted")
+    """Both logs as one event stream of (pair key, text payload).
+
+    Two narrow columns keep the per-pair hand-over to Python cheap. The pair key
+    is length-prefixed so that distinct (lead_id, broker_id) pairs never share a
+    key; a row with a missing id gets a key of its own, since missing ids match
+    nothing. Conversions that are not true are dropped: they are never credited.
+    """
+    def pair_key(prefix: str) -> Column:
+        lead, broker = F.col("lead_id"), F.col("broker_id")
+        known = F.concat(F.length(lead).cast("string"), F.lit(":"), lead, broker)
+        return F.when(lead.isNotNull() & broker.isNotNull(), known).otherwise(
+            F.concat(F.lit(prefix), F.col("event_id").cast("string"))
+        )
+
+    tagged_version = F.when(F.col("model_version").isNull(), F.lit("!")).otherwise(F.concat(F.lit("="), F.col("model_version")))
+    micros = F.coalesce(F.unix_micros("assigned_at"), F.lit(_NO_TIME))
+    e = exposures.select(
+        pair_key("!e").alias("pair"),
+        F.concat_ws(",", F.lit("E"), micros.cast("string"), F.col("event_id").cast("string"), tagged_version).alias("payload"),
+    )
+    c = conversions.filter(F.col("converted") & F.col("lead_id").isNotNull() & F.col("broker_id").isNotNull()).select(
+        pair_key("!c").alias("pair"), F.lit("C").alias("payload")
+    )
     return e.unionByName(c)
 
 
@@ -192,7 +206,7 @@ def stream_ab_totals_from(spark: SparkSession, events: DataFrame, out_dir: str)
     from brokerlane.session import ship_package
 
     ship_package(spark)
-    deltas = events.groupBy("lead_id", "broker_id").applyInPandasWithState(
+    deltas = events.groupBy("pair").applyInPandasWithState(
         _attribute, _AB_DELTA, _AB_STATE, "append", GroupStateTimeout.NoTimeout
     )
     totals_dir = posixpath.join(out_dir, "totals")
