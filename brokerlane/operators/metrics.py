@@ -197,3 +197,30 @@ def promote_versions(scored: DataFrame, champion: str) -> DataFrame:
         F.coalesce(F.col("auc") > champ_auc, F.lit(False))
     )
     return per.select("model_version", "n", "auc", is_champ.alias("is_champion"), promote.alias("promote"))
+
+
+def calibration_table(scored: DataFrame, by: list[str] | None = None, bins: int = 10, score: str = "score",
+                      label: str = "label") -> DataFrame:
+    """Predicted against observed conversion per equal-width score bin, with the expected calibration error.
+
+    Scores fall into ``bins`` bins of width 1/bins (a score of 1 or above joins
+    the top bin, below 0 the bottom one). Per group and bin: rows, positives, mean
+    score, observed rate and their gap; ``ece`` is the row-weighted mean absolute
+    gap of the group's bins. One grouped pass; the per-group step sees at most
+    ``bins`` rows.
+    """
+    by = list(by or [])
+    b = F.floor(F.col(score) * F.lit(bins)).cast("int")
+    b = F.when(b < 0, F.lit(0)).when(b > bins - 1, F.lit(bins - 1)).otherwise(b)
+    per_bin = scored.groupBy(*by, b.alias("bin")).agg(
+        F.count(F.lit(1)).cast("long").alias("n"), F.sum(label).cast("long").alias("positives"),
+        F.avg(score).alias("_pred"),
+    ).withColumn("_obs", F.col("positives") / F.col("n"))
+    w = Window.partitionBy(*by)  # at most ``bins`` rows per group
+    weighted = F.sum(F.col("n") * F.abs(F.col("_obs") - F.col("_pred"))).over(w) / F.sum("n").over(w)
+    return per_bin.select(
+        *by, "bin",
+        (F.col("bin") / F.lit(float(bins))).alias("bin_low"), ((F.col("bin") + 1) / F.lit(float(bins))).alias("bin_high"),
+        "n", "positives", r4("_pred").alias("mean_predicted"), r4("_obs").alias("observed_rate"),
+        r4(F.col("_obs") - F.col("_pred")).alias("gap"), r4(weighted).alias("ece"),
+    )

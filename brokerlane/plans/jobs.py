@@ -373,6 +373,11 @@ def roc_auc_by_version(spark: SparkSession, root: str) -> DataFrame:
     return auc.join(metrics.average_precision(ex, ["model_version"]), "model_version")
 
 
+def exposure_calibration(spark: SparkSession, root: str) -> DataFrame:
+    """Calibration of logged predictions per model version: ten score bins, observed rates and the calibration error."""
+    return metrics.calibration_table(_examples(_t(spark, root)), ["model_version"], bins=10)
+
+
 def threshold_sweep(spark: SparkSession, root: str) -> DataFrame:
     return metrics.threshold_sweep(_examples(_t(spark, root)))
 
