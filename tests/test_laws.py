@@ -222,3 +222,27 @@ def test_score_requests_batch_and_stream_agree(spark, sf_mid, tmp_path):
     assert len(merged) == len(batch) == len(streamed)
     assert (merged.served_version == merged.served_version_s).all()
     assert ((merged.conversion_probability - merged.conversion_probability_s).abs() < 1e-9).all()
+
+
+def test_exact_quantiles_match_numpy_under_heavy_ties(spark):
+    import numpy as np
+
+    from brokerlane.functions.stats import exact_quantiles
+
+    # Made-up values: group "hot" holds one value in over a third of its rows, plus NULLs and a NULL group.
+    rng = np.random.default_rng(7)
+    hot = [7.5] * 400 + [float(x) for x in rng.normal(0, 10, 700).round(2)]
+    rows = [("hot", v) for v in hot] + [("one", 3.0), ("pair", -1.0), ("pair", 2.0)]
+    rows += [("hot", None)] * 5 + [(None, 1.0)] * 3
+    df = spark.createDataFrame(rows, "g string, v double").repartition(5)
+    qs = [0.0, 0.01, 0.25, 0.5, 0.75, 0.99, 1.0]
+    got = {r["g"]: r for r in exact_quantiles(df, "v", qs, by=["g"]).collect()}
+    assert set(got) == {"hot", "one", "pair"}
+    for g in got:
+        vals = np.array([v for k, v in rows if k == g and v is not None])
+        assert got[g]["n"] == len(vals)
+        for i, q in enumerate(qs):
+            assert math.isclose(got[g][f"q{i}"], float(np.quantile(vals, q)), rel_tol=1e-12, abs_tol=1e-12)
+    whole = exact_quantiles(df, "v", [0.5]).first()
+    assert whole["n"] == sum(1 for _, v in rows if v is not None)
+    assert math.isclose(whole["q0"], float(np.quantile([v for _, v in rows if v is not None], 0.5)))
