@@ -528,7 +528,7 @@ def request_features(spark: SparkSession, root: str) -> DataFrame:
     from brokerlane.plans import pipeline
 
     t = _t(spark, root)
-    _, state, _ = pipeline.trained_model(spark, root)
+    _, state = pipeline.prepared_features(spark, root)
     accepted = quality.validate_requests(t.requests, t.brokers).filter("accepted").drop("failed", "accepted")
     out = pipeline.request_features(accepted, t.brokers, t.assignments, state)
     return out.select("request_id", "lead_id", "broker_id", "lead_vec", "broker_vec", "inter_vec")

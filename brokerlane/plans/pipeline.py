@@ -100,7 +100,10 @@ def prepare_features(spark: SparkSession, root: str, out_dir: str, assigned_only
     if assigned_only:
         rows = rows.filter(F.col("is_assigned") == 1)
     rows = rows.filter(F.col("converted").isNotNull())
-    split = sampling.stratified_split(rows, label="converted", seed=seed)
+    # The split counts, samples and numbers its input: give it the star join written once, not three times.
+    rows_path = posixpath.join(out_dir, "training_rows.parquet")
+    rows.write.mode("overwrite").parquet(rows_path)
+    split = sampling.stratified_split(spark.read.parquet(rows_path), label="converted", seed=seed)
     split_path = posixpath.join(out_dir, "split_rows.parquet")
     split.write.mode("overwrite").parquet(split_path)  # cuts the ranking lineage before three fits
     split = spark.read.parquet(split_path)
@@ -120,9 +123,15 @@ def train_and_score(spark: SparkSession, root: str, out_dir: str, params=None):
     Saves the model (with its tuned threshold) and the per-epoch history under
     ``out_dir``, reloads the saved model, and returns ``(scored_test, model)``.
     """
+    prepare_features(spark, root, out_dir, assigned_only=True)
+    return train_on_features(spark, out_dir, params)
+
+
+def train_on_features(spark: SparkSession, out_dir: str, params=None):
+    """Train on the feature table already written under ``out_dir``; returns ``(scored_test, model)``."""
     from brokerlane.operators import model as tt
 
-    feats, _ = prepare_features(spark, root, out_dir, assigned_only=True)
+    feats = spark.read.parquet(posixpath.join(out_dir, "feature_matrix"))
     train = feats.filter(F.col("split") == "train")
     validation = feats.filter(F.col("split") == "validation")
     fitted = tt.train_two_tower(train, validation, "converted", params)
@@ -208,24 +217,38 @@ def score_requests(spark: SparkSession, requests: DataFrame, brokers: DataFrame,
     return responses
 
 
-_TRAINED: dict[tuple[str, str], tuple[str, object, object]] = {}
+_PREPARED: dict[tuple[str, str], tuple[str, object]] = {}
+_TRAINED: dict[tuple[str, str], object] = {}
 
 
-def trained_model(spark: SparkSession, root: str, params=None):
-    """``(out_dir, feature_state, model)`` for ``root``, trained once per Spark application.
+def prepared_features(spark: SparkSession, root: str):
+    """``(out_dir, feature_state)`` of the model's training features for ``root``, built once per Spark application.
 
-    The first call trains and saves under a fresh work folder; later calls in the
-    same application reuse the saved outputs instead of training again.
+    The features are fitted on the assigned rows' training split and written
+    under a fresh work folder; scoring requests and model training share them.
     """
     from brokerlane.session import work_path
 
     key = (spark.sparkContext.applicationId, root)
-    if key not in _TRAINED:
+    if key not in _PREPARED:
         out = work_path(spark, "model")
-        _, model = train_and_score(spark, root, out, params)
-        state = features.FeatureState.load(spark, posixpath.join(out, "feature_state"))
-        _TRAINED[key] = (out, state, model)
-    return _TRAINED[key]
+        prepare_features(spark, root, out, assigned_only=True)
+        _PREPARED[key] = (out, features.FeatureState.load(spark, posixpath.join(out, "feature_state")))
+    return _PREPARED[key]
+
+
+def trained_model(spark: SparkSession, root: str, params=None):
+    """``(out_dir, feature_state, model)`` for ``root``, trained once per Spark application.
+
+    The first call trains on the shared prepared features and saves the model
+    beside them; later calls in the same application reuse it.
+    """
+    out, state = prepared_features(spark, root)
+    key = (spark.sparkContext.applicationId, root)
+    if key not in _TRAINED:
+        _, model = train_on_features(spark, out, params)
+        _TRAINED[key] = model
+    return out, state, _TRAINED[key]
 
 
 def scored_test_rows(spark: SparkSession, out_dir: str, model) -> DataFrame:
