@@ -372,3 +372,34 @@ def broker_effectiveness(brokers: DataFrame, recent_success: float = 0.5) -> Dat
         (learned * (F.lit(1.0) - b / 2)).alias("effective_skill"),
         (F.col("reliability") * (F.lit(1.0) - b2 / 2) * F.col("efficiency")).alias("response_chance"),
     )
+
+
+def broker_load_forecast(recs: DataFrame, leads: DataFrame, brokers: DataFrame) -> DataFrame:
+    """Expected new assignments per broker and lead month if every lead went to one of its recommendations.
+
+    Each lead's share of a recommended broker is the softmax of the match
+    scores over its recommendations (the assignment policy's exploit step).
+    Per broker and month of lead_date: leads recommended to it, expected
+    assignments (the sum of shares), and the expected utilization of its
+    capacity (NULL capacity counts as 40); ``at_risk`` marks months where the
+    current caseload plus the expected assignments exceeds capacity. Leads
+    without a date form a NULL month. The group-by pre-aggregates per task, so
+    a broker holding a large share of leads adds no hot task.
+    """
+    w = Window.partitionBy("lead_id")  # at most k rows per lead
+    shares = recs.withColumn("_e", F.exp(F.col("match_score") - F.max("match_score").over(w))).withColumn(
+        "share", F.col("_e") / F.sum("_e").over(w)
+    )
+    months = distinct_leads(leads).select("lead_id", F.trunc(F.col("lead_date"), "month").alias("month"))
+    load = shares.join(months, "lead_id").groupBy("broker_id", "month").agg(
+        F.count(F.lit(1)).cast("long").alias("leads_recommended"), F.sum("share").alias("_expected")
+    )
+    capacity = F.coalesce(F.col("capacity"), F.lit(scoring.DEFAULT_CAPACITY))
+    caseload = F.coalesce(F.col("current_caseload"), F.lit(scoring.DEFAULT_CASELOAD))
+    out = load.join(brokers.select("broker_id", "capacity", "current_caseload"), "broker_id", "left")
+    return out.select(
+        "broker_id", "month", "leads_recommended", r4("_expected").alias("expected_assignments"),
+        capacity.cast("int").alias("capacity"),
+        r4(F.col("_expected") / capacity).alias("expected_utilization"),
+        ((caseload + F.col("_expected")) > capacity).alias("at_risk"),
+    )

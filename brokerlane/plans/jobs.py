@@ -45,6 +45,13 @@ def recommend_brokers(spark: SparkSession, root: str) -> DataFrame:
     return matching.recommend_brokers(t.leads, t.brokers, t.region_adjacency, k=3)
 
 
+def broker_load_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Expected monthly assignments per broker from the recommendations, against its capacity."""
+    t = _t(spark, root)
+    recs = matching.recommend_brokers(t.leads, t.brokers, t.region_adjacency, k=3)
+    return matching.broker_load_forecast(recs, t.leads, t.brokers)
+
+
 def eligible_brokers(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     return matching.eligible_brokers(t.leads, t.brokers, t.region_adjacency)

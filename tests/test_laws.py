@@ -246,3 +246,37 @@ def test_exact_quantiles_match_numpy_under_heavy_ties(spark):
     whole = exact_quantiles(df, "v", [0.5]).first()
     assert whole["n"] == sum(1 for _, v in rows if v is not None)
     assert math.isclose(whole["q0"], float(np.quantile([v for _, v in rows if v is not None], 0.5)))
+
+
+@pytest.mark.parametrize("root_name", ["sf0.01", "odd"])
+def test_broker_load_forecast_matches_pandas(spark, root_name):
+    import numpy as np
+
+    from brokerlane.functions.scoring import DEFAULT_CAPACITY, DEFAULT_CASELOAD
+    from brokerlane.sources.tables import TableSet
+
+    root = os.path.join(os.environ["TEST_DATA_DIR"], root_name)
+    t = TableSet(spark, root)
+    recs = matching.recommend_brokers(t.leads, t.brokers, t.region_adjacency, k=3)
+    got = matching.broker_load_forecast(recs, t.leads, t.brokers).toPandas()
+    r = recs.toPandas()
+    r["_e"] = np.exp(r["match_score"] - r.groupby("lead_id")["match_score"].transform("max"))
+    r["share"] = r["_e"] / r.groupby("lead_id")["_e"].transform("sum")
+    leads = t.leads.select("lead_id", "lead_date").toPandas().drop_duplicates("lead_id")
+    leads["month"] = pd.to_datetime(leads["lead_date"]).dt.to_period("M").dt.to_timestamp()
+    m = r.merge(leads[["lead_id", "month"]], on="lead_id")
+    exp = m.groupby(["broker_id", "month"], dropna=False).agg(n=("share", "size"), e=("share", "sum")).reset_index()
+    b = t.brokers.select("broker_id", "capacity", "current_caseload").toPandas()
+    exp = exp.merge(b, on="broker_id", how="left")
+    cap = exp["capacity"].fillna(DEFAULT_CAPACITY)
+    exp["util"] = exp["e"] / cap
+    exp["risk"] = (exp["current_caseload"].fillna(DEFAULT_CASELOAD) + exp["e"]) > cap
+    assert len(got) == len(exp)
+    got["month"] = pd.to_datetime(got["month"])
+    j = got.merge(exp, on=["broker_id", "month"], how="outer", indicator=True)
+    assert (j["_merge"] == "both").all()
+    assert (j["leads_recommended"] == j["n"]).all()
+    assert np.allclose(j["expected_assignments"], j["e"].round(4), atol=1e-4)
+    assert np.allclose(j["expected_utilization"], j["util"], atol=1e-4)
+    assert (j["at_risk"] == j["risk"]).all()
+    assert math.isclose(got["expected_assignments"].sum(), len(r.lead_id.unique()), rel_tol=1e-3)
