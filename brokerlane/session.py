@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 import uuid
 
@@ -68,17 +69,15 @@ _SHIPPED: set[str] = set()
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers (once per application).
 
-    Deployments that already pass the package with ``--py-files`` or install it
-    on every node can skip this; it is a no-op when the workers can import it.
+    The archive is built in a temporary folder of the driver, from which Spark
+    serves it to the executors. Deployments that already pass the package with
+    ``--py-files`` or install it on every node are unaffected.
     """
-    import shutil
-
     app = spark.sparkContext.applicationId
     if app in _SHIPPED:
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    target = work_path(spark, "pyfiles")
-    os.makedirs(target, exist_ok=True)
-    archive = shutil.make_archive(os.path.join(target, "brokerlane"), "zip", os.path.dirname(pkg_dir), "brokerlane")
+    folder = os.path.realpath(tempfile.mkdtemp(prefix="brokerlane-py-"))
+    archive = shutil.make_archive(os.path.join(folder, "brokerlane"), "zip", os.path.dirname(pkg_dir), "brokerlane")
     spark.sparkContext.addPyFile(archive)
     _SHIPPED.add(app)
