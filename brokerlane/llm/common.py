@@ -32,9 +32,20 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
 
 def map_batches(df: DataFrame, function, schema: str | T.StructType) -> DataFrame:
-    """``mapInArrow`` with this package available to the Python workers."""
+    """``mapInArrow`` in slices of about ``CHUNK_BYTES``, with this package available to the Python workers."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return function(_slices(batches))
+
     ship_package(df.sparkSession)
-    return df.mapInArrow(function, schema)
+    return df.mapInArrow(run, schema)
+
+
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        rows = max(1, len(batch) * CHUNK_BYTES // max(batch.nbytes, CHUNK_BYTES))
+        for start in range(0, len(batch), rows):
+            yield batch.slice(start, rows)
 
 
 def byte_texts(column: pa.Array) -> list[bytes]:
@@ -64,7 +75,7 @@ def words(text: bytes) -> list[bytes]:
 class WordHashes(dict):
     """64-bit hashes of words, remembered for the words seen lately."""
 
-    def __init__(self, limit: int = 500_000):
+    def __init__(self, limit: int = 250_000):
         self.limit = limit
 
     def __missing__(self, word: bytes) -> int:
@@ -77,6 +88,10 @@ class WordHashes(dict):
         return np.fromiter(map(self.__getitem__, tokens), np.uint64, len(tokens))
 
 
+#: Shared by the operators of a Python worker.
+WORD_HASHES = WordHashes()
+
+
 def mix(h: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit hashes over the whole word."""
     h = (h ^ (h >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)

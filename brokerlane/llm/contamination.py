@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brokerlane.llm.common import WordHashes, map_batches, mix, text_chunks, words
+from brokerlane.llm.common import WORD_HASHES, map_batches, mix, text_chunks, words
 
 #: 1: the word counts, 0: it is ignored.
 MASKS = ("11010111", "1100101011", "10110010011")
@@ -27,8 +27,6 @@ MIN_SHARE = 0.8
 BLOCK_WORDS = 2_000_000
 TABLE_BITS = 22
 
-_HASHES = WordHashes()
-
 
 def seeds(h: np.ndarray, mask: str) -> np.ndarray:
     """One hash per window of ``mask``'s length."""
@@ -54,7 +52,7 @@ class Benchmark:
 
     @staticmethod
     def of(items: list[int], texts: list[bytes]) -> Benchmark:
-        rows = [_HASHES.of(words(t)) for t in texts]
+        rows = [WORD_HASHES.of(words(t)) for t in texts]
         starts = np.cumsum([0, *map(len, rows)])
         found = [(seeds(r, m), s) for r, s in zip(rows, starts, strict=False) for m in MASKS]
         every = np.concatenate([np.zeros(0, np.uint64), *(f for f, _ in found)])
@@ -106,7 +104,7 @@ def blocks(benchmark: DataFrame) -> Iterator[Benchmark]:
 
 def find(benchmark: Benchmark, texts: list[bytes]) -> Iterator[tuple[int, int, int, int, int]]:
     """(text, item, start, length, equal words) of the best overlap of each text and item."""
-    rows = [_HASHES.of(words(t)) for t in texts]
+    rows = [WORD_HASHES.of(words(t)) for t in texts]
     ends = np.cumsum([len(r) for r in rows])
     h = np.concatenate(rows)
     best: dict[tuple[int, int], tuple[int, int, int]] = {}

@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from brokerlane.llm.common import WordHashes, map_batches, stored, text_chunks, words
+from brokerlane.llm.common import WORD_HASHES, map_batches, stored, text_chunks, words
 
 #: Bytes of the longest context.
 DEPTH = 6
@@ -29,8 +29,6 @@ GAIN = 2.0
 HELD = 3_000_000
 
 WORD, WINDOW, TEXT = 0, 1, 2
-_HASHES = WordHashes()
-
 
 def windows(texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
     """For every byte of the texts, its window of DEPTH + 1 bytes, and where each text begins.
@@ -72,7 +70,7 @@ def corpus_counts(texts: DataFrame) -> DataFrame:
         for _, chunk in text_chunks(batches, "text", 2 << 20):
             tokens = [words(t) for t in chunk]
             ends += len(chunk)
-            for kind, keys in ((WORD, np.concatenate([_HASHES.of(t) for t in tokens])), (WINDOW, windows(tokens)[0])):
+            for kind, keys in ((WORD, np.concatenate([WORD_HASHES.of(t) for t in tokens])), (WINDOW, windows(tokens)[0])):
                 held[kind].append(np.unique(keys, return_counts=True))
                 if sum(len(k) for k, _ in held[kind]) > HELD:
                     held[kind] = [_merged(held[kind])]
@@ -203,7 +201,7 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
             tokens = [words(t) for t in chunk]
             key, starts = windows(tokens)
             sizes = np.array([len(t) for t in tokens])
-            hashes = np.concatenate([_HASHES.of(t) for t in tokens])
+            hashes = np.concatenate([WORD_HASHES.of(t) for t in tokens])
             at, there = _find(known, hashes)
             text = np.repeat(np.arange(len(chunk)), sizes)
             base = np.bincount(text[there], chance[at[there]], len(chunk)) + end_score

@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brokerlane.llm.common import WordHashes, join_groups, map_batches, mix, stored, text_chunks, words
+from brokerlane.llm.common import WORD_HASHES, join_groups, map_batches, mix, stored, text_chunks, words
 from brokerlane.llm.graph import connected_components
 
 SHINGLE = 5
@@ -28,13 +28,12 @@ BITMAP_WORDS = 32
 #: Shingles per block of a tile, 16 MB of hashes.
 BLOCK_SHINGLES = 2_000_000
 
-_HASHES = WordHashes()
 _ODD = np.random.default_rng(5).integers(0, 1 << 31, (2, BANDS * ROWS), np.uint32) * np.uint32(2) + np.uint32(1)
 
 
 def shingle_set(text: bytes) -> np.ndarray:
     """Distinct shingle hashes in order: of ``SHINGLE`` words each, or of the whole text if it has fewer."""
-    h = _HASHES.of(words(text))
+    h = WORD_HASHES.of(words(text))
     n = len(h)
     size = min(n, SHINGLE)
     if not n:

@@ -31,7 +31,7 @@ class WordIds(dict):
     is encoded once and remembered for a while.
     """
 
-    def __init__(self, path: str, limit: int = 400_000):
+    def __init__(self, path: str, limit: int = 200_000):
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_file(path)

@@ -35,7 +35,7 @@ class PieceCounter(dict):
     A word with a part that no piece covers counts as one unknown piece, given as -1.
     """
 
-    def __init__(self, starts: Iterable[bytes], continuations: Iterable[bytes], limit: int = 500_000):
+    def __init__(self, starts: Iterable[bytes], continuations: Iterable[bytes], limit: int = 300_000):
         self.limit = limit
         self.next: list[dict[int, int]] = [{}, {}]  # state 0 begins a word, state 1 continues it
         final = {1}
