@@ -31,11 +31,20 @@ class WordIds(dict):
     is encoded once and remembered for a while.
     """
 
-    def __init__(self, path: str, limit: int = 200_000):
+    def __init__(self, path: str, limit: int = 500_000):
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_file(path)
         self.model, self.normalizer, self.pre_tokenizer, self.limit = tokenizer.model, tokenizer.normalizer, tokenizer.pre_tokenizer, limit
+        self.short: dict[str, bytes] = {}  # parts of one or two characters, mostly marks after words
+
+    def part(self, part: str) -> bytes:
+        ids = self.short.get(part)
+        if ids is None:
+            ids = np.array([t.id for t in self.model.tokenize(part)], "<u4").tobytes()
+            if len(part) < 3:
+                self.short[part] = ids
+        return ids
 
     def __missing__(self, word: bytes) -> bytes:
         text = word.decode()
@@ -43,10 +52,9 @@ class WordIds(dict):
             parts = SPLIT.findall(text.lower())
         else:
             parts = [p for p, _ in self.pre_tokenizer.pre_tokenize_str(self.normalizer.normalize_str(text))]
-        ids = [t.id for p in parts for t in self.model.tokenize(p)]
         if len(self) >= self.limit:
             self.clear()
-        value = self[word] = np.array(ids, "<u4").tobytes()
+        value = self[word] = b"".join(map(self.part, parts))
         return value
 
 
