@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from brokerlane.llm.common import byte_texts, map_batches, stored
 
 #: Pieces that are balanced against each other at once.
-BLOCK = 4096
+BLOCK = 2048
 
 PIECE_SCHEMA = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 
@@ -31,7 +31,7 @@ class WordIds(dict):
     is encoded once and remembered for a while.
     """
 
-    def __init__(self, path: str, limit: int = 500_000):
+    def __init__(self, path: str, limit: int = 700_000):
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_file(path)
