@@ -69,14 +69,6 @@ def md5_bucket(c: ColumnOrName, modulus: int = 100) -> Column:
     return F.pmod(total, F.lit(modulus)).cast("int")
 
 
-def null_safe_key(*cols: str) -> list[Column]:
-    return [F.col(c) for c in cols]
-
-
-def count_if(cond: Column) -> Column:
-    return F.count_if(cond)
-
-
 def flag(c: ColumnOrName) -> Column:
     """A boolean or 0/1 column as integer 0/1; NULL stays NULL."""
     return col(c).cast("int")

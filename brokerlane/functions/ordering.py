@@ -13,6 +13,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SAMPLE_PER_BUCKET = 64
+ROWS_PER_RANGE = 10_000_000
+
+
+def range_count(n_rows: int) -> int:
+    """Ranges that a table is cut into: one per ``ROWS_PER_RANGE`` rows, and enough to keep the cores busy on a small table."""
+    return max(32, -(-n_rows // ROWS_PER_RANGE))
 
 
 def range_bucket(c: Column, bounds: list) -> Column:
@@ -48,7 +54,7 @@ def global_positions(
     order: list[Column],
     key: Column,
     partition_cols: list[str] | None = None,
-    n_buckets: int = 64,
+    n_buckets: int | None = None,
     position_col: str = "position",
     total_col: str | None = None,
 ) -> DataFrame:
@@ -60,7 +66,8 @@ def global_positions(
     """
     parts = list(partition_cols or [])
     keyed = df.withColumn("_range_key", key)
-    n_rows = df.count() if n_buckets > 1 else 0
+    n_rows = df.count()
+    n_buckets = n_buckets or range_count(n_rows)
     bounds = sample_bounds(keyed, F.col("_range_key"), n_rows, n_buckets)
     bucketed = keyed.withColumn("_range", range_bucket(F.col("_range_key"), bounds)).drop("_range_key")
     counts = bucketed.groupBy(*parts, "_range").agg(F.count(F.lit(1)).alias("_range_rows"))
@@ -80,7 +87,7 @@ def exclusive_running_sums(
     order_col: str,
     value_cols: list[str],
     partition_cols: list[str] | None = None,
-    n_buckets: int = 64,
+    n_buckets: int | None = None,
     descending: bool = False,
 ) -> DataFrame:
     """For rows with unique ``order_col`` per group, add ``<v>_before``: the sum of v over earlier rows.
@@ -90,7 +97,8 @@ def exclusive_running_sums(
     parts = list(partition_cols or [])
     key = F.col(order_col)
     sort_key = -key if descending else key
-    n_rows = df.count() if n_buckets > 1 else 0
+    n_rows = df.count()
+    n_buckets = n_buckets or range_count(n_rows)
     bounds = sample_bounds(df, sort_key, n_rows, n_buckets)
     bucketed = df.withColumn("_range", range_bucket(sort_key, bounds))
     totals = bucketed.groupBy(*parts, "_range").agg(*[F.sum(v).alias(f"_t_{v}") for v in value_cols])

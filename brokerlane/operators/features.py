@@ -326,10 +326,6 @@ def assemble_vectors(df: DataFrame, absent_as_zero: bool = True) -> DataFrame:
     return df.withColumns({name: vec(names).alias(name, metadata={"features": names}) for name, names in groups.items()})
 
 
-def feature_names() -> dict[str, list[str]]:
-    return {"lead_vec": CLIENT_FEATURES, "broker_vec": BROKER_FEATURES, "inter_vec": INTERACTION_FEATURES}
-
-
 # Query-shaped feature reports -----------------------------------------------------------
 
 
@@ -414,33 +410,3 @@ def standardized_lead_features(leads: DataFrame) -> DataFrame:
         return (F.col(c) - F.lit(m)) / F.lit(s)
 
     return filled.select("lead_id", *[z(c).alias(f"{c}_z") for c in cols])
-
-
-def coerce_or_encode(df: DataFrame, cols: list[str], max_bad_share: float = 0.10, max_levels: int = 5) -> DataFrame:
-    """Make text columns numeric for the model.
-
-    A column whose values fail to parse as numbers in more than ``max_bad_share``
-    of rows becomes its sorted-value index when it has at most ``max_levels``
-    distinct values, else all 0; any other column is parsed, with unparsable or
-    missing values 0. One aggregate measures every column at once.
-    """
-    stats = df.agg(
-        F.count(F.lit(1)).alias("_n"),
-        *[F.count_if(F.col(c).isNotNull() & F.col(c).cast("string").try_cast("double").isNull()).alias(f"bad_{c}")
-          for c in cols],
-        *[F.count_distinct(c).alias(f"lv_{c}") for c in cols],
-    ).first()
-    n = stats["_n"] or 0
-    out = {}
-    for c in cols:
-        if n and stats[f"bad_{c}"] / n > max_bad_share:
-            if stats[f"lv_{c}"] <= max_levels:
-                levels = sorted(r[0] for r in df.select(F.col(c).cast("string")).distinct().collect() if r[0] is not None)
-                out[c] = label_codes(levels, c).cast("float")
-                out[c] = F.when(F.col(c).isNull(), F.lit(0.0)).otherwise(out[c]).cast("float")
-            else:
-                out[c] = F.lit(0.0).cast("float")
-        else:
-            parsed = F.col(c).cast("string").try_cast("double")
-            out[c] = F.coalesce(F.nanvl(parsed, F.lit(0.0)), F.lit(0.0)).cast("float")
-    return df.withColumns(out)

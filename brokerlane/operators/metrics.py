@@ -47,10 +47,10 @@ def roc_auc(scored: DataFrame, by: list[str] | None = None, score: str = "score"
     counts = score_counts(scored, by, score, label)
     sums = exclusive_running_sums(counts, score, ["neg"], partition_cols=by)
     per = sums.groupBy(*by).agg(
-        F.sum(F.col("pos") * (F.col("neg_before") + F.col("neg") * 0.5)).alias("_num"),
+        F.sum(F.col("pos").cast("double") * (F.col("neg_before") + F.col("neg") * 0.5)).alias("_num"),
         F.sum("pos").alias("positives"), F.sum("neg").alias("_negs"), F.sum("cnt").alias("n"),
     )
-    auc = F.when((F.col("positives") > 0) & (F.col("_negs") > 0), F.col("_num") / (F.col("positives") * F.col("_negs")))
+    auc = F.when((F.col("positives") > 0) & (F.col("_negs") > 0), F.col("_num") / (F.col("positives").cast("double") * F.col("_negs")))
     return per.select(*by, auc.alias("auc"), "n", "positives")
 
 

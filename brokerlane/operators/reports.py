@@ -302,12 +302,12 @@ def policy_value_estimate(assignments: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_leads_per_broker(assignments: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Exact attempts and HyperLogLog++ distinct leads per broker (about 1% relative error)."""
+def approx_distinct_leads_per_broker(assignments: DataFrame, log_entries: int = 14) -> DataFrame:
+    """Exact attempts, and distinct leads per broker by a theta sketch: exact up to 16,384 leads, about 1% off beyond."""
     rows = assignments.filter(_assigned() & F.col("broker_id").isNotNull())
     return rows.groupBy("broker_id").agg(
         F.count(F.lit(1)).alias("attempts"),
-        F.approx_count_distinct("original_lead_id", rsd).cast("long").alias("distinct_leads"),
+        F.coalesce(F.theta_sketch_estimate(F.theta_sketch_agg("original_lead_id", log_entries)), F.lit(0)).cast("long").alias("distinct_leads"),
     )
 
 

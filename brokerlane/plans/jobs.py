@@ -206,7 +206,7 @@ def validate_raw_tables(spark: SparkSession, root: str) -> DataFrame:
 
 
 def table_profile(spark: SparkSession, root: str) -> DataFrame:
-    return quality.table_profile(spark, _raw(_t(spark, root)))
+    return quality.table_profile(spark, {n: t for n, t in pipeline.read_raw_or_none(spark, root).items() if t is not None})
 
 
 def key_uniqueness(spark: SparkSession, root: str) -> DataFrame:

@@ -13,19 +13,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brokerlane.operators import features, quality, repair
-from brokerlane.sources.tables import read_table, write_tables
+from brokerlane.sources.tables import read_table, table_path, write_tables
 
 RAW_TABLES = ["leads", "brokers", "assignments", "counterfactual"]
 
 
 def read_raw_or_none(spark: SparkSession, root: str) -> dict[str, DataFrame | None]:
-    """Each raw table, or ``None`` when it cannot be read."""
+    """Each raw table with the columns it is stored with, or ``None`` when it cannot be read."""
     out: dict[str, DataFrame | None] = {}
     for name in RAW_TABLES:
         try:
-            df = read_table(spark, root, name)
-            spark.read.parquet(posixpath.join(root, f"{name}.parquet")).schema
-            out[name] = df
+            out[name] = spark.read.parquet(table_path(root, name))
         except AnalysisException:
             out[name] = None
     return out
@@ -42,17 +40,16 @@ def ingest_repair(spark: SparkSession, root: str, out_dir: str) -> dict[str, str
     ``counterfactual`` (rows with known keys only). Stops with a
     ``ValidationError`` when an error-level check fails.
     """
-    tables = read_raw_or_none(spark, root)
     quality.assert_valid(validate_and_report(spark, root, out_dir))
-    leads, brokers, assignments = tables["leads"], tables["brokers"], tables["assignments"]
+    leads, brokers, assignments = (read_table(spark, root, name) for name in ("leads", "brokers", "assignments"))
     r_leads, r_brokers = repair.repaired_dimensions(leads, brokers, assignments)
     outputs = {
         "leads": r_leads,
         "brokers": r_brokers,
         "assignments": repair.clean_assignments(assignments, leads),
     }
-    if tables["counterfactual"] is not None:
-        outputs["counterfactual"] = repair.clean_counterfactual(tables["counterfactual"], leads, brokers, assignments)
+    if read_raw_or_none(spark, root)["counterfactual"] is not None:
+        outputs["counterfactual"] = repair.clean_counterfactual(read_table(spark, root, "counterfactual"), leads, brokers, assignments)
     return write_tables(outputs, out_dir)
 
 

@@ -19,24 +19,23 @@ import posixpath
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from brokerlane.functions.expr import round_even
-from brokerlane.sources.tables import SCHEMAS
+from brokerlane.sources.tables import SCHEMAS, table_path
 
 BATCH_COL = "batch_id"
 
 
 def read_stream(spark: SparkSession, source: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A streaming DataFrame over ``source``: a folder of ``name`` Parquet files, or a table folder holding ``name.parquet``."""
+    """A streaming DataFrame over ``source``: a folder of ``name`` Parquet files, or one that holds the table ``name.parquet``, a file or a folder of part files."""
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if posixpath.basename(source.rstrip("/")) != name:
-        reader = reader.option("pathGlobFilter", f"{name}.parquet")
-    return reader.parquet(source)
+    return reader.parquet(source if posixpath.basename(source.rstrip("/")) == name else table_path(source, name))
 
 
 def run_available(query_builder, checkpoint: str, trigger_once: bool = True):
@@ -52,8 +51,10 @@ def _latest_batch(spark: SparkSession, folder: str, before: int | None = None) -
     """Largest batch id written under ``folder`` (optionally below ``before``), or None."""
     try:
         df = spark.read.parquet(folder)
-    except Exception:  # nothing written yet
-        return None
+    except AnalysisException as e:
+        if e.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return None  # nothing written yet
     if before is not None:
         df = df.filter(F.col(BATCH_COL) < before)
     row = df.agg(F.max(BATCH_COL)).first()

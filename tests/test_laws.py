@@ -10,8 +10,9 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from brokerlane.operators import matching, repair, sampling
-from brokerlane.plans import jobs
+from brokerlane.functions.ordering import global_positions
+from brokerlane.operators import matching, quality, repair, sampling
+from brokerlane.plans import jobs, pipeline
 
 from .conftest import duck_views
 
@@ -280,3 +281,29 @@ def test_broker_load_forecast_matches_pandas(spark, root_name):
     assert np.allclose(j["expected_utilization"], j["util"], atol=1e-4)
     assert (j["at_risk"] == j["risk"]).all()
     assert math.isclose(got["expected_assignments"].sum(), len(r.lead_id.unique()), rel_tol=1e-3)
+
+
+@pytest.mark.parametrize("change", ["missing", "renamed", "cased"])
+def test_validation_sees_the_stored_columns(spark, sf_small, tmp_path, change):
+    for name in ("leads", "brokers", "assignments", "counterfactual"):
+        table = spark.read.parquet(os.path.join(sf_small, f"{name}.parquet"))
+        if name == "leads":
+            table = table.drop("lead_date") if change == "missing" else table.withColumnRenamed("lead_date", "date" if change == "renamed" else "Lead_Date")
+        table.write.parquet(str(tmp_path / "raw" / f"{name}.parquet"))
+    failed = jobs.validate_raw_tables(spark, str(tmp_path / "raw")).where("not passed").collect()
+    assert [(r.table_name, r.check_name) for r in failed] == [("leads", "column:lead_date")]
+    with pytest.raises(quality.ValidationError):
+        pipeline.ingest_repair(spark, str(tmp_path / "raw"), str(tmp_path / "out"))
+
+
+def test_positions_do_not_depend_on_the_number_of_ranges(spark):
+    rows = spark.range(5000).select(((F.col("id") * 7919) % 5000).alias("v"))
+    for n in (1, 7, 300, None):
+        got = global_positions(rows, [F.col("v")], F.col("v"), n_buckets=n)
+        assert got.where("position != v + 1").count() == 0 and got.count() == 5000
+
+
+def test_streams_read_tables_of_part_files(spark, sf_small, tmp_path):
+    exposures = spark.read.parquet(os.path.join(sf_small, "exposures.parquet"))
+    exposures.repartition(3).write.parquet(str(tmp_path / "exposures.parquet"))
+    assert jobs.stream_exposure_log_append(spark, str(tmp_path)).count() == exposures.count()
