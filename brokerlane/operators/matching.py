@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from brokerlane.functions import scoring
 from brokerlane.functions.expr import clip, r4, round_even, unit_hash
+from brokerlane.functions.joins import small_side
 from brokerlane.functions.ordering import global_positions, sortable_text, timestamp_text
 
 MIN_LOCAL_BROKERS = 5
@@ -92,7 +93,7 @@ def eligible_brokers(leads: DataFrame, brokers: DataFrame, adjacency: DataFrame)
     """Per distinct lead: local_count, eligible_count and whether it fell back to all active brokers."""
     regions, _ = region_eligibility(leads, brokers, adjacency)
     lead_regions = leads.select("lead_id", F.col("region").alias("lead_region")).dropDuplicates(["lead_id"])
-    out = _null_safe_join(lead_regions, regions, ["lead_region"])
+    out = _null_safe_join(lead_regions, small_side(regions), ["lead_region"])
     return out.select("lead_id", "local_count", "eligible_count", "fallback")
 
 
@@ -107,7 +108,8 @@ def ranked_profiles(leads: DataFrame, brokers: DataFrame, adjacency: DataFrame,
     """
     regions, eligible = region_eligibility(leads, brokers, adjacency)
     lead_rows = distinct_leads(leads).withColumnRenamed("region", "lead_region")
-    lead_profiles = _null_safe_join(lead_rows, regions.select("lead_region", "elig_fallback", "elig_region"), ["lead_region"])
+    keys = small_side(regions.select("lead_region", "elig_fallback", "elig_region"))
+    lead_profiles = _null_safe_join(lead_rows, keys, ["lead_region"])
     profiles = lead_profiles.select(*PROFILE).distinct()
     pairs = _null_safe_join(profiles, eligible, ["elig_fallback", "elig_region"]).join(
         brokers.select(*BROKER_SCORE_COLS), "broker_id"
@@ -115,7 +117,7 @@ def ranked_profiles(leads: DataFrame, brokers: DataFrame, adjacency: DataFrame,
     scored = scoring.with_match_score(pairs)
     w = Window.partitionBy(*PROFILE).orderBy(r4("match_score").desc(), F.col("broker_id").asc())
     ranked = scored.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= depth)
-    return lead_profiles, ranked.select(*PROFILE, "rank", "broker_id", "match_score")
+    return lead_profiles, small_side(ranked.select(*PROFILE, "rank", "broker_id", "match_score"))
 
 
 def recommend_brokers(leads: DataFrame, brokers: DataFrame, adjacency: DataFrame, k: int = 3) -> DataFrame:
@@ -123,7 +125,7 @@ def recommend_brokers(leads: DataFrame, brokers: DataFrame, adjacency: DataFrame
     lead_profiles, ranked = ranked_profiles(leads, brokers, adjacency, k)
     pairs = _null_safe_join(lead_profiles, ranked, PROFILE)
     broker_cols = [c for c in brokers.columns if c not in ("region", "broker_id")]
-    pairs = pairs.join(brokers.select("broker_id", *broker_cols), "broker_id")
+    pairs = pairs.join(small_side(brokers.select("broker_id", *broker_cols), derived=False), "broker_id")
     p = scoring.conversion_probability(scoring.adjusted_score())
     pairs = pairs.withColumn("conversion_probability", p)
     expected = F.col("quote_value") * F.col("commission_rate") * F.col("conversion_probability") - F.col("cost_per_lead")

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brokerlane.functions.expr import clip, r4, safe_div
+from brokerlane.functions.joins import small_side
 from brokerlane.sources.tables import BROKERS, LEADS
 
 REENTRY_MARK = "_R"
@@ -54,8 +55,20 @@ def recover_orphan_brokers(brokers: DataFrame, assignments: DataFrame) -> DataFr
     return brokers.unionByName(orphans, allowMissingColumns=True).select(*[f.name for f in BROKERS.fields])
 
 
+def with_utilization(brokers: DataFrame) -> DataFrame:
+    """Add utilization, clipped to [0, 3], and the overload flag from ``assignment_count`` and ``capacity``."""
+    n, cap = F.col("assignment_count"), F.col("capacity")
+    utilization = (
+        F.when(cap.isNull(), F.lit(None))
+        .when(cap == 0, F.when(n > 0, F.lit(3.0)))
+        .otherwise(r4(clip(safe_div(n, cap), 0.0, 3.0)))
+    )
+    overloaded = F.coalesce((n > cap).cast("int"), F.lit(0))
+    return brokers.withColumn("utilization", utilization.cast("double")).withColumn("is_overloaded", overloaded)
+
+
 def broker_utilization(brokers: DataFrame, assignments: DataFrame) -> DataFrame:
-    """Broker rows with assigned-row count, utilization clipped to [0, 3] and overload flag.
+    """Broker rows with assigned-row count, utilization and overload flag.
 
     Counts raw assigned rows (repeats included) before any cleaning.
     """
@@ -65,14 +78,18 @@ def broker_utilization(brokers: DataFrame, assignments: DataFrame) -> DataFrame:
     out = brokers.join(counts, "broker_id", "left").withColumn(
         "assignment_count", F.coalesce(F.col("assignment_count"), F.lit(0)).cast("long")
     )
-    n, cap = F.col("assignment_count"), F.col("capacity")
-    utilization = (
-        F.when(cap.isNull(), F.lit(None))
-        .when(cap == 0, F.when(n > 0, F.lit(3.0)))
-        .otherwise(r4(clip(safe_div(n, cap), 0.0, 3.0)))
+    return with_utilization(out)
+
+
+def brokers_of_log(brokers: DataFrame, assignments: DataFrame) -> DataFrame:
+    """Repaired broker rows, with utilization, of the brokers that the log uses; one pass over the log."""
+    used = assignments.filter(F.col("broker_id").isNotNull()).groupBy("broker_id").agg(
+        F.count_if(F.col("is_assigned") == 1).alias("assignment_count")
     )
-    overloaded = F.coalesce((n > cap).cast("int"), F.lit(0))
-    return out.withColumn("utilization", utilization.cast("double")).withColumn("is_overloaded", overloaded)
+    rows = used.join(brokers.withColumn("_known", F.lit(True)), "broker_id", "left")
+    placeholder = {c: F.when(F.col("_known"), F.col(c)).otherwise(True) for c in ("is_new_broker", "active")}
+    columns = [f.name for f in BROKERS.fields]
+    return with_utilization(rows.withColumns(placeholder).select(*columns, "assignment_count"))
 
 
 def repaired_lead_ids(leads: DataFrame, assignments: DataFrame) -> DataFrame:
@@ -125,12 +142,18 @@ def repaired_dimensions(leads: DataFrame, brokers: DataFrame, assignments: DataF
 
 
 def training_table(assignments: DataFrame, leads: DataFrame, brokers: DataFrame) -> DataFrame:
-    """Inner star join of cleaned assignments with repaired leads and utilization-enriched brokers."""
-    r_leads, r_brokers = repaired_dimensions(leads, brokers, assignments)
-    facts = clean_assignments(assignments, leads)
-    lead_side = _lead_attrs(r_leads)
-    broker_side = r_brokers.drop("is_overloaded").withColumnRenamed("region", "broker_region")
-    return facts.join(lead_side, "lead_id").join(broker_side, "broker_id")
+    """Inner star join of cleaned assignments with repaired leads and utilization-enriched brokers.
+
+    One left join to ``leads`` both filters and enriches: a row stays when its lead
+    is known or returning, and a returning lead unknown to ``leads`` has no
+    attributes. The broker side is counted, then broadcast, so a broker that holds
+    much of the log does not end up in one task.
+    """
+    facts = assignments.filter(F.col("broker_id").isNotNull() & F.col("lead_id").isNotNull())
+    lead_side = _lead_attrs(leads).withColumn("_known", F.lit(True))
+    rows = facts.join(lead_side, "lead_id", "left").filter(F.col("_known") | is_reentry()).drop("_known")
+    broker_side = brokers_of_log(brokers, assignments).drop("is_overloaded").withColumnRenamed("region", "broker_region")
+    return rows.join(small_side(broker_side), "broker_id")
 
 
 def split_assigned(df: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -8,10 +8,11 @@ leave two tasks doing all the work.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from brokerlane.functions.expr import unit_hash
+from brokerlane.functions.joins import small_side
 from brokerlane.functions.ordering import fixed_width_int, global_positions, sortable_text, timestamp_text
 
 ROW_KEY = ["lead_id", "broker_id", "interaction_number", "assignment_date"]
@@ -107,66 +108,57 @@ def balanced_head(df: DataFrame, label: str = "converted", n: int = 50, seed: in
 
 # Sampling untried brokers ----------------------------------------------------------------
 
-DRAWS_EASY = 12
-DRAWS_HARD = 32
-
 
 def region_broker_index(brokers: DataFrame) -> DataFrame:
     """Active brokers numbered 0..N-1 inside their region, with the region size N."""
-    active = brokers.filter(F.col("active") & F.col("region").isNotNull()).select("region", "broker_id")
+    active = brokers.filter(F.col("active") & F.col("region").isNotNull()).select("region", "broker_id").distinct()
     ranked = global_positions(active, [F.col("broker_id")], F.col("broker_id"), partition_cols=["region"],
                               position_col="_pos", total_col="region_size")
     return ranked.select("region", (F.col("_pos") - 1).alias("idx"), "broker_id", "region_size")
 
 
+def distinct_ranks(n: Column, k: Column, draw) -> Column:
+    """``k`` distinct ranks below ``n``, uniform over all such sets (Floyd's sampling); ``draw(j)`` is uniform in [0, 1)."""
+
+    def add(chosen: Column, j: Column) -> Column:
+        top = n - k + j
+        rank = F.floor(draw(j) * (top + 1)).cast("long")
+        return F.concat(chosen, F.array(F.when(F.array_contains(chosen, rank), top).otherwise(rank)))
+
+    none = F.array().cast("array<bigint>")
+    return F.when(k > 0, F.aggregate(F.sequence(F.lit(0).cast("long"), k - 1), none, add)).otherwise(none)
+
+
+def skip_positions(rank: Column, taken: Column) -> Column:
+    """Position of the ``rank``-th free place when the ascending positions ``taken`` are occupied."""
+    return F.aggregate(taken, rank, lambda at, p: F.when(p <= at, at + 1).otherwise(at))
+
+
 def sample_untried(lead_regions: DataFrame, brokers: DataFrame, tried: DataFrame, k: int = 3, seed: int = 42,
                    purpose: str = "untried") -> DataFrame:
     """For each (lead_id, region), min(k, untried) active brokers of the region, uniformly without replacement.
 
-    Typical leads tried few of their region's brokers: they draw a short run of
-    hashed positions in the region's broker index and keep the first ``k``
-    distinct untried hits (rejection sampling is exactly uniform). A lead that
-    tried over half of the region, or whose run came up short, ranks all of the
-    region's untried brokers by hash instead - that costs at most about twice its
-    own tried count. Nothing expands every lead against every broker.
+    Brokers are numbered inside their region. A lead draws distinct ranks among
+    the brokers it has not tried and shifts each past the positions it has, so no
+    lead is ever expanded against its region's brokers.
     """
-    index = region_broker_index(brokers)
-    sizes = index.select("region", "region_size").distinct()
-    tried_here = (
-        tried.join(index.select("broker_id", "region"), "broker_id")
-        .join(lead_regions, ["lead_id", "region"], "left_semi")
-        .select("lead_id", "broker_id").distinct()
+    index = region_broker_index(brokers).checkpoint()
+    sizes = small_side(index.groupBy("region").agg(F.count(F.lit(1)).alias("_size")))
+    taken = (
+        tried.join(small_side(index.select("broker_id", "region", "idx"), derived=False), "broker_id")
+        .groupBy("lead_id", "region").agg(F.array_sort(F.collect_set("idx")).alias("_taken"))
     )
-    t_counts = tried_here.groupBy("lead_id").agg(F.count(F.lit(1)).alias("_t"))
     leads = (
         lead_regions.join(sizes, "region")
-        .join(t_counts, "lead_id", "left")
-        .withColumn("_t", F.coalesce(F.col("_t"), F.lit(0)))
-        .withColumn("_need", F.least(F.lit(k), F.col("region_size") - F.col("_t")))
-        .filter(F.col("_need") > 0)
-    )
-    easy = leads.filter(2 * (F.col("region_size") - F.col("_t")) >= F.col("region_size"))
-    draws = F.when(10 * F.col("_t") <= F.col("region_size"), F.lit(DRAWS_EASY)).otherwise(F.lit(DRAWS_HARD))
-    hits = (
-        easy.withColumn("_j", F.explode(F.sequence(F.lit(0), draws - 1)))
-        .withColumn("idx", F.floor(unit_hash(seed, purpose, F.col("lead_id"), F.col("_j")) * F.col("region_size")).cast("long"))
-        .join(index.select("region", "idx", "broker_id"), ["region", "idx"])
-        .join(tried_here, ["lead_id", "broker_id"], "left_anti")
-        .groupBy("lead_id", "broker_id").agg(F.min("_j").alias("_j"), F.first("_need").alias("_need"))
-    )
-    w_hit = Window.partitionBy("lead_id").orderBy("_j")
-    hits = hits.withColumn("_rank", F.row_number().over(w_hit)).withColumn("_found", F.count(F.lit(1)).over(Window.partitionBy("lead_id")))
-    chosen_easy = hits.filter((F.col("_found") >= F.col("_need")) & (F.col("_rank") <= F.col("_need"))).select("lead_id", "broker_id")
-    done = chosen_easy.select("lead_id").distinct()
-    hard = leads.join(done, "lead_id", "left_anti")
-    pairs = (
-        hard.join(index.select("region", "broker_id"), "region")
-        .join(tried_here, ["lead_id", "broker_id"], "left_anti")
-        .withColumn("_u", unit_hash(seed, purpose + "-all", F.col("lead_id"), F.col("broker_id")))
+        .join(taken, ["lead_id", "region"], "left")
+        .withColumn("_taken", F.coalesce(F.col("_taken"), F.array().cast("array<bigint>")))
+        .withColumn("_free", F.col("_size") - F.size("_taken"))
     )
-    w_all = Window.partitionBy("lead_id").orderBy("_u", "broker_id")
-    chosen_hard = pairs.withColumn("_rank", F.row_number().over(w_all)).filter(F.col("_rank") <= F.col("_need")).select("lead_id", "broker_id")
-    return chosen_easy.unionByName(chosen_hard)
+    ranks = distinct_ranks(F.col("_free"), F.least(F.lit(k).cast("long"), F.col("_free")),
+                           lambda j: unit_hash(seed, purpose, F.col("lead_id"), j))
+    drawn = leads.select("lead_id", "region", "_taken", F.explode(ranks).alias("_rank"))
+    places = drawn.select("lead_id", "region", skip_positions(F.col("_rank"), F.col("_taken")).alias("idx"))
+    return places.join(index.select("region", "idx", "broker_id"), ["region", "idx"]).select("lead_id", "broker_id")
 
 
 def negative_sample(leads: DataFrame, brokers: DataFrame, assignments: DataFrame, k: int = 3, seed: int = 42) -> DataFrame:
