@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from brokerlane.functions.expr import clip, r4
 from brokerlane.functions.stats import exact_quantiles
+from brokerlane.sources.tables import BROKERS, LEADS
 
 MISSING_FLAG_COLS = ["insurance_type", "language", "tenure_years", "digital_engagement_score"]
 MEDIAN_COLS = ["tenure_years", "digital_engagement_score", "lead_difficulty", "sophistication", "patience_hours"]
@@ -326,6 +327,36 @@ def assemble_vectors(df: DataFrame, absent_as_zero: bool = True) -> DataFrame:
     return df.withColumns({name: vec(names).alias(name, metadata={"features": names}) for name, names in groups.items()})
 
 
+def one_sided_vectors(rows: DataFrame, state: FeatureState) -> DataFrame:
+    """Vectors of leads or of brokers on their own: attributes of the other side are NULL."""
+    others = {f.name: F.lit(None).cast(f.dataType) for f in [*LEADS.fields, *BROKERS.fields] if f.name not in rows.columns}
+    return assemble_vectors(apply_features(rows.withColumns(others), state))
+
+
+def feature_gaps(featured: DataFrame, absent: set[str]) -> DataFrame:
+    """Per model feature: whether its column is ``absent`` from the input, and how many rows enter the model with 0 for want of a value."""
+    names = [(v, f) for v, fs in (("lead", CLIENT_FEATURES), ("broker", BROKER_FEATURES), ("interaction", INTERACTION_FEATURES)) for f in fs]
+    lacking = {f for _, f in names if f in absent or f not in featured.columns}
+    counts = featured.agg(
+        F.count(F.lit(1)).alias("_all"),
+        *[F.count_if(F.nanvl(F.col(f).cast("double"), F.lit(None)).isNull()).alias(f) for _, f in names if f not in lacking],
+    )
+    rows = [
+        F.struct(F.lit(v).alias("vector"), F.lit(f).alias("feature"), F.lit(f in lacking).alias("absent"),
+                 F.col("_all" if f in lacking else f).alias("zero_filled"))
+        for v, f in names
+    ]
+    return counts.select(F.inline(F.array(*rows)))
+
+
+def region_indicators(training: DataFrame) -> DataFrame:
+    """Each row's region as a 0/1 vector over all regions in code-point order; a missing region is all zeros."""
+    regions = code_point_sorted(training.agg(F.collect_set("lead_region")).first()[0])
+    places = [F.coalesce((F.col("lead_region") == r).cast("int"), F.lit(0)) for r in regions]
+    vector = F.array(*places).cast("array<int>")
+    return training.select("lead_id", "broker_id", "interaction_number", "lead_region", vector.alias("region_vector"))
+
+
 # Query-shaped feature reports -----------------------------------------------------------
 
 

@@ -174,8 +174,9 @@ def score_separation(scored: DataFrame, probability: str = "probability", label:
     )
 
 
-def focal_loss(scored: DataFrame, alpha: float = 0.85, gamma: float = 3.0, probability: str = "probability", label: str = "label") -> DataFrame:
-    """Mean focal loss over rows with a probability; the logit is taken from the clipped probability."""
+def focal_loss(scored: DataFrame, alpha: float = 0.85, gamma: float = 3.0, probability: str = "probability", label: str = "label",
+               by: list[str] | None = None) -> DataFrame:
+    """Mean focal loss, per group if ``by`` is given, over rows with a probability; the logit is taken from the clipped probability."""
     rows = scored.filter(F.col(probability).isNotNull())
     eps = 1e-7
     p = F.least(F.greatest(F.col(probability), F.lit(eps)), F.lit(1 - eps))
@@ -184,7 +185,7 @@ def focal_loss(scored: DataFrame, alpha: float = 0.85, gamma: float = 3.0, proba
     bce = F.greatest(z, F.lit(0.0)) - z * y + F.log1p(F.exp(-F.abs(z)))
     a_t = F.when(y == 1, F.lit(alpha)).otherwise(F.lit(1 - alpha))
     loss = a_t * F.pow(1 - F.exp(-bce), gamma) * bce
-    return rows.agg(F.count(F.lit(1)).alias("n"), F.avg(loss).alias("focal_loss"))
+    return rows.groupBy(*(by or [])).agg(F.count(F.lit(1)).alias("n"), F.avg(loss).alias("focal_loss"))
 
 
 def promote_versions(scored: DataFrame, champion: str) -> DataFrame:

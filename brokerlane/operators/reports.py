@@ -316,3 +316,31 @@ def split_summary(splits: DataFrame) -> DataFrame:
     share = F.col("rows") / F.sum("rows").over(Window.partitionBy())  # one row per split
     return grouped.select("split", "rows", share.alias("share"), "conversion_rate")
 
+
+def lead_journeys(assignments: DataFrame) -> DataFrame:
+    """Each customer's whole journey, returns included: contacts, replies, outcome, cost, profit and time to conversion.
+
+    Exact repeats of an attempt count once. A conversion happens its delay after
+    its attempt; ``days_to_conversion`` runs from the first attempt to the earliest
+    conversion of known delay. The outcome is the first that applies of converted,
+    censored, responded and silent.
+    """
+    attempts = assignments.filter(F.col("is_assigned") == 1).distinct()
+    at = F.col("assignment_date")
+    day = F.unix_date(at.cast("date")) + (F.hour(at) * 3600 + F.minute(at) * 60 + F.extract(F.lit("SECOND"), at).cast("double")) / 86400
+    converted_on = F.when(F.col("converted") == 1, day + F.col("conversion_delay_days"))
+    any_of = {c: F.coalesce(F.max(F.col(c) == 1), F.lit(False)) for c in ("converted", "censored", "responded")}
+    outcome = F.lit("silent")
+    for name in reversed(any_of):
+        outcome = F.when(any_of[name], name).otherwise(outcome)
+    return attempts.groupBy("original_lead_id").agg(
+        F.count(F.lit(1)).alias("attempts"),
+        F.count_distinct("broker_id").alias("brokers"),
+        F.coalesce(F.max(F.col("lead_id") != F.col("original_lead_id")), F.lit(False)).alias("returned"),
+        F.sum(F.coalesce("responded", F.lit(0))).cast("long").alias("responses"),
+        F.sum(F.coalesce("converted", F.lit(0))).cast("long").alias("conversions"),
+        *[F.sum(c).alias(c) for c in ("revenue", "cost", "profit")],
+        F.min(at).alias("first_attempt"),
+        (F.min(converted_on) - F.min(day)).alias("days_to_conversion"),
+        outcome.alias("outcome"),
+    )

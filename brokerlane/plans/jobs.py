@@ -481,6 +481,19 @@ def policy_value_estimate(spark: SparkSession, root: str) -> DataFrame:
     return reports.policy_value_estimate(_t(spark, root).assignments)
 
 
+def lead_journeys(spark: SparkSession, root: str) -> DataFrame:
+    return reports.lead_journeys(_t(spark, root).assignments)
+
+
+def ab_significance(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return experiments.ab_significance(t.exposures, t.conversions)
+
+
+def region_indicators(spark: SparkSession, root: str) -> DataFrame:
+    return features.region_indicators(_training(_t(spark, root)))
+
+
 def approx_distinct_leads_per_broker(spark: SparkSession, root: str) -> DataFrame:
     return reports.approx_distinct_leads_per_broker(_t(spark, root).assignments)
 
@@ -516,18 +529,26 @@ def train_conversion_model(spark: SparkSession, root: str) -> DataFrame:
     return scored.select("lead_id", "broker_id", "interaction_number", "converted", "conversion_probability", "prediction")
 
 
+def training_history(spark: SparkSession, root: str) -> DataFrame:
+    """Loss, ROC area and average precision of each training epoch on both splits, and the epoch that was kept."""
+    from brokerlane.plans import pipeline
+
+    _, _, fitted = pipeline.trained_model(spark, root)
+    return spark.createDataFrame(fitted.history, pipeline.HISTORY)
+
+
 def tower_embeddings(spark: SparkSession, root: str) -> DataFrame:
-    """Unit-length lead and broker embeddings from the trained two-tower model."""
-    from brokerlane.operators import model as tt
+    """Unit-length embeddings of every lead and broker from the trained two-tower model."""
     from brokerlane.plans import pipeline
 
-    out, _, fitted = pipeline.trained_model(spark, root)
-    feats = spark.read.parquet(out + "/feature_matrix")
-    leads = feats.select("lead_id", "lead_vec").dropDuplicates(["lead_id"])
-    brokers = feats.select("broker_id", "broker_vec").dropDuplicates(["broker_id"])
-    return tt.tower_embeddings(leads, fitted, "lead", "lead_id").unionByName(
-        tt.tower_embeddings(brokers, fitted, "broker", "broker_id")
-    )
+    return pipeline.tower_embeddings(spark, root)
+
+
+def model_feature_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Model features that the input lacks, and rows that enter the model with 0 for want of a value."""
+    from brokerlane.plans import pipeline
+
+    return pipeline.feature_gaps(spark, root)
 
 
 def request_features(spark: SparkSession, root: str) -> DataFrame:
@@ -535,22 +556,27 @@ def request_features(spark: SparkSession, root: str) -> DataFrame:
     from brokerlane.plans import pipeline
 
     t = _t(spark, root)
-    _, state = pipeline.prepared_features(spark, root)
+    out, state = pipeline.prepared_features(spark, root)
     accepted = quality.validate_requests(t.requests, t.brokers).filter("accepted").drop("failed", "accepted")
-    out = pipeline.request_features(accepted, t.brokers, t.assignments, state)
-    return out.select("request_id", "lead_id", "broker_id", "lead_vec", "broker_vec", "inter_vec")
+    vectors = pipeline.request_features(accepted, spark.read.parquet(out + "/broker_features"), state)
+    return vectors.select("request_id", "lead_id", "broker_id", "lead_vec", "broker_vec", "inter_vec")
 
 
 def score_requests(spark: SparkSession, root: str) -> DataFrame:
     """Validated, routed and scored requests; exposure rows are written beside them."""
-    from brokerlane.operators import experiments
     from brokerlane.plans import pipeline
     from brokerlane.session import work_path
 
-    _, state, fitted = pipeline.trained_model(spark, root)
     t = _t(spark, root)
-    models = {v: fitted for v in experiments.KNOWN_VERSIONS}
-    return pipeline.score_requests(spark, t.requests, t.brokers, t.assignments, state, models, work_path(spark, "scoring"))
+    return pipeline.score_requests(spark, t.requests, t.brokers, *pipeline.release_models(spark, root), work_path(spark, "scoring"))
+
+
+def shadow_score_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Each accepted request scored by every model version, to compare versions on the same traffic."""
+    from brokerlane.plans import pipeline
+
+    t = _t(spark, root)
+    return pipeline.shadow_scores(t.requests, t.brokers, *pipeline.release_models(spark, root))
 
 
 # Streams ------------------------------------------------------------------------------------
@@ -570,8 +596,7 @@ def stream_conversion_dedup(spark: SparkSession, root: str) -> DataFrame:
     from brokerlane.session import work_path
     from brokerlane.streaming import logs
 
-    updates = logs.dedup_conversions(spark, root, work_path(spark, "stream-conversions"))
-    return logs.current_conversions(spark, updates)
+    return spark.read.parquet(logs.dedup_conversions(spark, root, work_path(spark, "stream-conversions")))
 
 
 def stream_ab_results(spark: SparkSession, root: str) -> DataFrame:
@@ -593,14 +618,11 @@ def stream_latency_stats(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_score_requests(spark: SparkSession, root: str) -> DataFrame:
-    """Score the request stream with the trained model; responses are read back from the sink."""
-    from brokerlane.operators import experiments
+    """Score the request stream with each version's model; responses are read back from the sink."""
     from brokerlane.plans import pipeline
     from brokerlane.session import work_path
     from brokerlane.streaming import logs
 
-    _, state, fitted = pipeline.trained_model(spark, root)
     t = _t(spark, root)
-    models = {v: fitted for v in experiments.KNOWN_VERSIONS}
-    responses = logs.stream_score(spark, root, work_path(spark, "stream-scoring"), t.brokers, t.assignments, state, models)
+    responses = logs.stream_score(spark, root, work_path(spark, "stream-scoring"), t.brokers, *pipeline.release_models(spark, root))
     return spark.read.parquet(responses).drop(logs.BATCH_COL)

@@ -12,11 +12,23 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brokerlane.operators import features, quality, repair
-from brokerlane.sources.tables import read_table, table_path, write_tables
+from brokerlane.functions.joins import small_side
+from brokerlane.operators import experiments, features, quality, repair
+from brokerlane.operators import model as tt
+from brokerlane.session import work_path
+from brokerlane.sources.tables import SCHEMAS, TableSet, read_table, table_path, write_tables
 
 RAW_TABLES = ["leads", "brokers", "assignments", "counterfactual"]
 
+# How each served model version is trained.
+RELEASES = {
+    "v1.0.9": tt.TrainParams(epochs=8, seed=9),
+    "v1.0.10": tt.TrainParams(epochs=15, seed=10),
+    "v1.1.0": tt.TrainParams(),
+}
+HISTORY = ("epoch int, train_loss double, train_auc double, train_pr double, val_loss double, val_auc double, "
+           "val_pr double, is_best boolean")
+
 
 def read_raw_or_none(spark: SparkSession, root: str) -> dict[str, DataFrame | None]:
     """Each raw table with the columns it is stored with, or ``None`` when it cannot be read."""
@@ -85,14 +97,16 @@ def prepare_features(spark: SparkSession, root: str, out_dir: str, assigned_only
 
     Returns ``(features, state)``: the written feature table read back (ids,
     label, split and the three ordered vectors) and the fitted state, which is
-    also saved beside it. ``assigned_only=False`` keeps the sampled negatives as
+    also saved beside it, as are the attributes and utilization of every broker,
+    which scoring looks up. ``assigned_only=False`` keeps the sampled negatives as
     training rows, which leaks ``interaction_number = -1``; pass True to train
     on real attempts only.
     """
-    from brokerlane.operators import features, sampling
-    from brokerlane.sources.tables import TableSet
+    from brokerlane.operators import sampling
 
     t = TableSet(spark, root)
+    known = repair.recover_orphan_brokers(t.brokers, t.assignments)
+    repair.broker_utilization(known, t.assignments).write.mode("overwrite").parquet(posixpath.join(out_dir, "broker_features"))
     rows = repair.training_table(t.assignments, t.leads, t.brokers)
     if assigned_only:
         rows = rows.filter(F.col("is_assigned") == 1)
@@ -124,23 +138,20 @@ def train_and_score(spark: SparkSession, root: str, out_dir: str, params=None):
     return train_on_features(spark, out_dir, params)
 
 
-def train_on_features(spark: SparkSession, out_dir: str, params=None):
-    """Train on the feature table already written under ``out_dir``; returns ``(scored_test, model)``."""
-    from brokerlane.operators import model as tt
+def train_on_features(spark: SparkSession, out_dir: str, params=None, name: str = "model"):
+    """Train on the feature table under ``out_dir``; returns ``(scored_test, model)``.
 
+    The model is saved as ``name`` and its history as ``name-history``.
+    """
     feats = spark.read.parquet(posixpath.join(out_dir, "feature_matrix"))
     train = feats.filter(F.col("split") == "train")
     validation = feats.filter(F.col("split") == "validation")
     fitted = tt.train_two_tower(train, validation, "converted", params)
-    model_path = posixpath.join(out_dir, "model")
+    model_path = posixpath.join(out_dir, name)
     fitted.save(spark, model_path)
-    history = spark.createDataFrame(fitted.history, "epoch int, train_loss double, val_auc double")
-    history.coalesce(1).write.mode("overwrite").parquet(posixpath.join(out_dir, "history"))
+    spark.createDataFrame(fitted.history, HISTORY).coalesce(1).write.mode("overwrite").parquet(f"{model_path}-history")
     loaded = tt.TwoTowerModel.load(spark, model_path)
-    test = feats.filter(F.col("split") == "test")
-    scored = tt.score(test, loaded, ["lead_id", "broker_id", "interaction_number", "converted"])
-    scored = scored.withColumn("prediction", (F.col("conversion_probability") >= F.lit(loaded.threshold)).cast("int"))
-    return scored, loaded
+    return scored_test_rows(spark, out_dir, loaded), loaded
 
 
 # Requests -------------------------------------------------------------------------------------
@@ -151,82 +162,78 @@ REQUEST_ZERO_FEATURES = ["position_bias", "interaction_number", "responded", "re
                          "tenure_years_missing", "digital_engagement_score_missing"]
 
 
-def request_features(requests: DataFrame, brokers: DataFrame, assignments: DataFrame, state) -> DataFrame:
+def request_features(requests: DataFrame, broker_features: DataFrame, state) -> DataFrame:
     """Model vectors for scoring requests: broker lookup, stored medians, caps and codes.
 
-    Request categories are case-normalised (``Auto`` -> ``auto``); features a
-    fresh pair cannot have (position, attempt, response, missing flags) are 0.
-    Unknown brokers get NULL broker attributes, which the vectors read as 0.
+    ``broker_features`` is the table saved with the fitted state, so scoring never
+    reads the assignment log. Request categories are case-normalised (``Auto`` ->
+    ``auto``); features a fresh pair cannot have (position, attempt, response,
+    missing flags) are 0. Unknown brokers get NULL attributes, which the vectors
+    read as 0.
     """
-    from brokerlane.operators import features
-
-    r_brokers = repair.broker_utilization(repair.recover_orphan_brokers(brokers, assignments), assignments)
-    req = requests.select(
-        "request_id", "received_at", "lead_id", "broker_id", "model_version",
-        F.lower(F.trim("insurance_type")).alias("insurance_type"),
-        F.col("language"),
-        F.lower(F.trim("claims_risk")).alias("claims_severity"),
-        "quote_value", "lead_difficulty", "sophistication", "patience_hours", "digital_engagement_score",
-        "tenure_years", "month", "hour_of_day", "lead_dayofweek", "lead_quarter", "is_weekend", "multi_product_intent",
-    )
-    joined = req.join(r_brokers.drop("region"), "broker_id", "left").withColumns(
-        {"lead_region": F.lit(None).cast("string"), "broker_region": F.lit(None).cast("string")}
+    req = requests.withColumnRenamed("claims_risk", "claims_severity")
+    req = req.withColumns({c: F.lower(F.trim(c)) for c in ("insurance_type", "claims_severity")})
+    brokers = small_side(broker_features.drop("region").dropDuplicates(["broker_id"]))
+    featured = features.apply_features(req.join(brokers, "broker_id", "left"), state)
+    return features.assemble_vectors(featured.withColumns({c: F.lit(0.0) for c in REQUEST_ZERO_FEATURES}))
+
+
+def routed_vectors(requests: DataFrame, brokers: DataFrame, broker_features: DataFrame, state, models: dict) -> DataFrame:
+    """Vectors of the accepted requests with the version that serves each; ``models`` must hold both A/B arms."""
+    missing = {experiments.CHAMPION, experiments.CANDIDATE} - set(models)
+    if missing:
+        raise ValueError(f"no model for {sorted(missing)}")
+    accepted = quality.validate_requests(requests, brokers).filter("accepted").drop("failed", "accepted")
+    routed = experiments.route_requests(accepted, versions=list(models), champion=experiments.CHAMPION)
+    return request_features(routed, broker_features, state)
+
+
+def exposure_rows(responses: DataFrame) -> DataFrame:
+    """Exposure log rows of the requests that the A/B hash has routed."""
+    return responses.filter("exposed").select(
+        F.col("request_id").alias("event_id"), "lead_id", "broker_id", F.col("served_version").alias("model_version"),
+        F.col("conversion_probability").alias("predicted_probability"), F.col("received_at").alias("assigned_at"),
     )
-    featured = features.apply_features(joined, state)
-    featured = featured.withColumns({c: F.lit(0.0) for c in REQUEST_ZERO_FEATURES})
-    return features.assemble_vectors(featured)
 
 
-def score_requests(spark: SparkSession, requests: DataFrame, brokers: DataFrame, assignments: DataFrame, state,
+def score_requests(spark: SparkSession, requests: DataFrame, brokers: DataFrame, broker_features: DataFrame, state,
                    models: dict, out_dir: str | None = None) -> DataFrame:
     """Validate, featurise, route and score requests; exposure rows go beside the responses.
 
-    ``models`` maps a model version to a ``TwoTowerModel``; each version's rows
-    are scored with its own weights and threshold. Exposure rows are written only
-    for requests routed by the A/B hash (no explicit version).
+    ``models`` maps a model version to a ``TwoTowerModel``; each request is scored
+    with the weights and threshold of the version that serves it. A requested
+    version without a model is served by the champion.
     """
-    from brokerlane.operators import experiments
-    from brokerlane.operators import model as tt
-
-    checked = quality.validate_requests(requests, brokers)
-    accepted = checked.filter("accepted").drop("failed", "accepted")
-    routed = experiments.route_requests(accepted, champion=experiments.CHAMPION)
-    vectors = request_features(routed, brokers, assignments, state).join(
-        routed.select("request_id", "served_version", "route", "exposed"), "request_id"
-    )
+    vectors = routed_vectors(requests, brokers, broker_features, state, models)
     keep = ["request_id", "received_at", "lead_id", "broker_id", "served_version", "route", "exposed"]
-    parts = []
-    for version, m in models.items():
-        rows = vectors.filter(F.col("served_version") == version)
-        scored = tt.score(rows, m, keep).withColumn("prediction", (F.col("conversion_probability") >= F.lit(m.threshold)).cast("int"))
-        parts.append(scored)
-    responses = parts[0]
-    for p in parts[1:]:
-        responses = responses.unionByName(p)
+    responses = tt.score_versions(vectors, models, "served_version", keep).drop("threshold")
     if out_dir is not None:
         responses.write.mode("overwrite").parquet(posixpath.join(out_dir, "responses"))
         responses = spark.read.parquet(posixpath.join(out_dir, "responses"))
-        exposures = responses.filter("exposed").select(
-            F.col("request_id").alias("event_id"), "lead_id", "broker_id", F.col("served_version").alias("model_version"),
-            F.col("conversion_probability").alias("predicted_probability"), F.col("received_at").alias("assigned_at"),
-        )
-        exposures.write.mode("overwrite").parquet(posixpath.join(out_dir, "exposures"))
+        exposure_rows(responses).write.mode("overwrite").parquet(posixpath.join(out_dir, "exposures"))
     return responses
 
 
-_PREPARED: dict[tuple[str, str], tuple[str, object]] = {}
-_TRAINED: dict[tuple[str, str], object] = {}
+def shadow_scores(requests: DataFrame, brokers: DataFrame, broker_features: DataFrame, state, models: dict) -> DataFrame:
+    """Every accepted request scored by every version's own model; ``served`` marks the version that answers it."""
+    vectors = routed_vectors(requests, brokers, broker_features, state, models)
+    each = vectors.withColumn("model_version", F.explode(F.array(*[F.lit(v) for v in models])))
+    each = each.withColumn("served", F.col("model_version") == F.col("served_version"))
+    return tt.score_versions(each, models, "model_version", ["request_id", "model_version", "served"])
+
+
+_PREPARED: dict[tuple, tuple[str, object]] = {}
+_TRAINED: dict[tuple, object] = {}
 
 
 def prepared_features(spark: SparkSession, root: str):
-    """``(out_dir, feature_state)`` of the model's training features for ``root``, built once per Spark application.
+    """``(out_dir, feature_state)`` of the model's training features, built once per application and set of input files.
 
     The features are fitted on the assigned rows' training split and written
     under a fresh work folder; scoring requests and model training share them.
     """
-    from brokerlane.session import work_path
-
-    key = (spark.sparkContext.applicationId, root)
+    files = tuple(sorted(f for name in RAW_TABLES[:3] for f in read_table(spark, root, name).inputFiles()))
+    key = (spark.sparkContext.applicationId, root, hash(files))
     if key not in _PREPARED:
         out = work_path(spark, "model")
         prepare_features(spark, root, out, assigned_only=True)
@@ -234,24 +241,47 @@ def prepared_features(spark: SparkSession, root: str):
     return _PREPARED[key]
 
 
-def trained_model(spark: SparkSession, root: str, params=None):
-    """``(out_dir, feature_state, model)`` for ``root``, trained once per Spark application.
-
-    The first call trains on the shared prepared features and saves the model
-    beside them; later calls in the same application reuse it.
-    """
+def trained_model(spark: SparkSession, root: str, params=None, name: str = "model"):
+    """``(out_dir, feature_state, model)`` for ``root``, trained once per prepared features and parameters."""
     out, state = prepared_features(spark, root)
-    key = (spark.sparkContext.applicationId, root)
+    key = (out, params or tt.TrainParams())
     if key not in _TRAINED:
-        _, model = train_on_features(spark, out, params)
-        _TRAINED[key] = model
+        _TRAINED[key] = train_on_features(spark, out, params, name)[1]
     return out, state, _TRAINED[key]
 
 
+def release_models(spark: SparkSession, root: str):
+    """``(broker_features, feature_state, models)``: one separately trained model per served version."""
+    out, state = prepared_features(spark, root)
+    models = {v: trained_model(spark, root, p, f"model-{v}")[2] for v, p in RELEASES.items()}
+    return spark.read.parquet(posixpath.join(out, "broker_features")), state, models
+
+
+def tower_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Unit-length embeddings of every repaired lead and broker, assigned or not, from their own attributes."""
+    out, state, fitted = trained_model(spark, root)
+    t = TableSet(spark, root)
+    leads = repair.recover_reentry_leads(t.leads, t.assignments).dropDuplicates(["lead_id"])
+    brokers = spark.read.parquet(posixpath.join(out, "broker_features")).dropDuplicates(["broker_id"])
+    sides = [("lead", "lead_id", leads), ("broker", "broker_id", brokers)]
+    lead_side, broker_side = (
+        tt.tower_embeddings(features.one_sided_vectors(rows.filter(F.col(key).isNotNull()), state), fitted, side, key)
+        for side, key, rows in sides
+    )
+    return lead_side.unionByName(broker_side)
+
+
+def feature_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Model features that the stored tables lack, and rows that enter the model with 0 for want of a value."""
+    t = TableSet(spark, root)
+    _, state = prepared_features(spark, root)
+    stored = read_raw_or_none(spark, root)
+    absent = {f.name for n in RAW_TABLES[:3] for f in SCHEMAS[n].fields if f.name not in stored[n].columns}
+    rows = repair.training_table(t.assignments, t.leads, t.brokers).filter(F.col("is_assigned") == 1)
+    return features.feature_gaps(features.apply_features(rows, state), absent)
+
+
 def scored_test_rows(spark: SparkSession, out_dir: str, model) -> DataFrame:
     """Test-split rows of a trained model's feature table, scored and thresholded."""
-    from brokerlane.operators import model as tt
-
     test = spark.read.parquet(posixpath.join(out_dir, "feature_matrix")).filter(F.col("split") == "test")
-    scored = tt.score(test, model, ["lead_id", "broker_id", "interaction_number", "converted"])
-    return scored.withColumn("prediction", (F.col("conversion_probability") >= F.lit(model.threshold)).cast("int"))
+    return tt.score(test, model, ["lead_id", "broker_id", "interaction_number", "converted"]).drop("threshold")

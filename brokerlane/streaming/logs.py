@@ -81,34 +81,35 @@ def append_exposures(spark: SparkSession, source: str, out_dir: str, max_files_p
 
 
 def dedup_conversions(spark: SparkSession, source: str, out_dir: str, max_files_per_trigger: int | None = None) -> str:
-    """Stream conversion reports into a per-pair upsert log; ``current_conversions`` reads the merged table.
+    """Stream conversion reports into a table with one current row per pair; returns the table's path.
 
-    Each micro-batch reduces its rows to one per pair (latest report and report
-    count) before writing, so the log grows with distinct pairs per batch, not
-    with raw reports.
+    Each micro-batch writes its rows reduced to one per pair. When the available
+    input is read, the batches since the last merge are merged into the pair table
+    once, which costs one rewrite a run instead of one a batch. The merged table is
+    a new folder named by its last batch; a merge repeated after a failure
+    overwrites its own output.
     """
     stream = read_stream(spark, source, "conversions", max_files_per_trigger)
-    updates = posixpath.join(out_dir, "updates")
+    updates, pairs = posixpath.join(out_dir, "updates"), posixpath.join(out_dir, "pairs")
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        latest = F.struct("converted_at", "event_id", "converted")
-        reduced = batch.groupBy("lead_id", "broker_id").agg(
-            F.max_by(latest, F.struct("converted_at", "event_id")).alias("latest"), F.count(F.lit(1)).alias("reports")
-        )
-        _write_batch(reduced, updates, batch_id)
+    def reduce_batch(batch: DataFrame, batch_id: int) -> None:
+        _write_batch(merge_reports(batch.withColumn("reports", F.lit(1))), updates, batch_id)
 
-    run_available(stream.writeStream.foreachBatch(upsert), posixpath.join(out_dir, "checkpoint"))
-    return updates
+    run_available(stream.writeStream.foreachBatch(reduce_batch), posixpath.join(out_dir, "checkpoint"))
+    last, merged = _latest_batch(spark, updates), _latest_batch(spark, pairs)
+    if last is not None and last != merged:
+        rows = spark.read.parquet(updates).filter(F.col(BATCH_COL) > (-1 if merged is None else merged)).drop(BATCH_COL)
+        if merged is not None:
+            rows = rows.unionByName(spark.read.parquet(posixpath.join(pairs, f"{BATCH_COL}={merged}")))
+        _write_batch(merge_reports(rows), pairs, last)
+    return posixpath.join(pairs, f"{BATCH_COL}={last}")
 
 
-def current_conversions(spark: SparkSession, updates: str) -> DataFrame:
+def merge_reports(rows: DataFrame) -> DataFrame:
     """One row per pair: values of its latest report and the number of reports."""
-    log = spark.read.parquet(updates)
-    merged = log.groupBy("lead_id", "broker_id").agg(
-        F.max_by("latest", F.struct(F.col("latest.converted_at"), F.col("latest.event_id"))).alias("latest"),
-        F.sum("reports").cast("long").alias("reports"),
-    )
-    return merged.select("lead_id", "broker_id", "latest.converted", "latest.converted_at", "latest.event_id", "reports")
+    latest = F.max_by(F.struct("converted", "converted_at", "event_id"), F.struct("converted_at", "event_id"))
+    merged = rows.groupBy("lead_id", "broker_id").agg(latest.alias("latest"), F.sum("reports").cast("long").alias("reports"))
+    return merged.select("lead_id", "broker_id", "latest.*", "reports")
 
 
 # A/B results ------------------------------------------------------------------------------------
@@ -295,7 +296,7 @@ def latency_state_result(spark: SparkSession, state_dir: str) -> DataFrame:
 # Request scoring ----------------------------------------------------------------------------
 
 
-def stream_score(spark: SparkSession, source: str, out_dir: str, brokers: DataFrame, assignments: DataFrame,
+def stream_score(spark: SparkSession, source: str, out_dir: str, brokers: DataFrame, broker_features: DataFrame,
                  state, models: dict, max_files_per_trigger: int | None = None) -> str:
     """Score requests as they arrive; each batch's responses and exposures land under its batch id."""
     from brokerlane.plans import pipeline
@@ -305,14 +306,10 @@ def stream_score(spark: SparkSession, source: str, out_dir: str, brokers: DataFr
     exposures_dir = posixpath.join(out_dir, "exposures")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        scored = pipeline.score_requests(spark, batch, brokers, assignments, state, models)
+        scored = pipeline.score_requests(spark, batch, brokers, broker_features, state, models)
         _write_batch(scored, responses_dir, batch_id)
         written = spark.read.parquet(posixpath.join(responses_dir, f"{BATCH_COL}={batch_id}"))
-        exposures = written.filter("exposed").select(
-            F.col("request_id").alias("event_id"), "lead_id", "broker_id", F.col("served_version").alias("model_version"),
-            F.col("conversion_probability").alias("predicted_probability"), F.col("received_at").alias("assigned_at"),
-        )
-        _write_batch(exposures, exposures_dir, batch_id)
+        _write_batch(pipeline.exposure_rows(written), exposures_dir, batch_id)
 
     run_available(stream.writeStream.foreachBatch(handle), posixpath.join(out_dir, "checkpoint"))
     return responses_dir

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from brokerlane.functions.ordering import global_positions
-from brokerlane.operators import matching, quality, repair, sampling
+from brokerlane.operators import experiments, matching, quality, repair, sampling
 from brokerlane.plans import jobs, pipeline
 
 from .conftest import duck_views
@@ -147,7 +147,6 @@ def test_edge_cases_worked_by_hand(spark):
     start = datetime.datetime(2024, 7, 1)
     lat = spark.createDataFrame([(i, i * 1.0, "s", start + datetime.timedelta(seconds=i)) for i in range(1, 102)],
                                 "event_id long, latency_ms double, stage string, logged_at timestamp")
-    from brokerlane.operators import experiments
 
     s = experiments.latency_stats(lat).first()
     assert (s.n, s.min_ms, s.mean_ms, s.p50_ms) == (101, 1.0, 51.0, 51.5)
@@ -167,8 +166,12 @@ def test_model_quality_law_and_reload(spark, sf_mid, tmp_path):
     assert ((pdf.conversion_probability >= fitted.threshold).astype(int) == pdf.prediction).all()
     again = tt.TwoTowerModel.load(spark, out + "/model")
     assert again.threshold == fitted.threshold
-    history = spark.read.parquet(out + "/history").toPandas()
-    assert len(history) == 6 and history.val_auc.notna().all()
+    history = spark.read.parquet(out + "/model-history").toPandas().sort_values("epoch")
+    assert list(history.epoch) == [1, 2, 3, 4, 5, 6] and history.notna().all().all()
+    assert history.is_best.sum() == 1 and history.val_auc[history.is_best].item() == history.val_auc.max()
+    validation = spark.read.parquet(out + "/feature_matrix").filter("split = 'validation'")
+    saved = tt.score(validation, again, ["converted"]).toDF("label", "score", "threshold", "prediction")
+    assert abs(metrics.roc_auc(saved).first()["auc"] - history.val_auc.max()) < 1e-9
 
 
 def test_gradients_match_finite_differences():
@@ -194,15 +197,14 @@ def test_gradients_match_finite_differences():
 
 
 def test_score_requests_batch_and_stream_agree(spark, sf_mid, tmp_path):
-    from brokerlane.operators import experiments, quality
     from brokerlane.plans import pipeline
     from brokerlane.streaming import logs
 
     t = jobs._t(spark, sf_mid)
-    _, state, fitted = pipeline.trained_model(spark, sf_mid)
-    models = {v: fitted for v in experiments.KNOWN_VERSIONS}
+    broker_features, state, models = pipeline.release_models(spark, sf_mid)
+    assert set(models) == set(experiments.KNOWN_VERSIONS)
     out = str(tmp_path / "batch")
-    batch = pipeline.score_requests(spark, t.requests, t.brokers, t.assignments, state, models, out).toPandas()
+    batch = pipeline.score_requests(spark, t.requests, t.brokers, broker_features, state, models, out).toPandas()
     accepted = quality.validate_requests(t.requests, t.brokers).filter("accepted").count()
     assert len(batch) == accepted and batch.request_id.is_unique
     assert batch.conversion_probability.between(0, 1).all()
@@ -216,7 +218,7 @@ def test_score_requests_batch_and_stream_agree(spark, sf_mid, tmp_path):
     table = pq.read_table(os.path.join(sf_mid, "requests.parquet"))
     for i, chunk in enumerate(range(0, table.num_rows, 200)):
         pq.write_table(table.slice(chunk, 200), str(src / f"part-{i}.parquet"))
-    responses = logs.stream_score(spark, str(src), str(tmp_path / "stream"), t.brokers, t.assignments, state, models,
+    responses = logs.stream_score(spark, str(src), str(tmp_path / "stream"), t.brokers, broker_features, state, models,
                                   max_files_per_trigger=1)
     streamed = spark.read.parquet(responses).drop(logs.BATCH_COL).toPandas()
     merged = batch.merge(streamed, on="request_id", suffixes=("", "_s"))
@@ -224,6 +226,35 @@ def test_score_requests_batch_and_stream_agree(spark, sf_mid, tmp_path):
     assert (merged.served_version == merged.served_version_s).all()
     assert ((merged.conversion_probability - merged.conversion_probability_s).abs() < 1e-9).all()
 
+    shadow = jobs.shadow_score_requests(spark, sf_mid).toPandas()
+    assert len(shadow) == 3 * len(batch) and not shadow.duplicated(["request_id", "model_version"]).any()
+    served = shadow[shadow.served].merge(batch, on="request_id", suffixes=("", "_b"))
+    assert len(served) == len(batch) and (served.model_version == served.served_version).all()
+    assert ((served.conversion_probability - served.conversion_probability_b).abs() < 1e-9).all()
+    wide = shadow.pivot(index="request_id", columns="model_version", values="conversion_probability")
+    assert all((wide[a] != wide[b]).any() for a, b in (("v1.0.9", "v1.0.10"), ("v1.0.10", "v1.1.0"), ("v1.0.9", "v1.1.0")))
+
+
+def test_every_lead_and_broker_is_embedded(spark, sf_mid):
+    import numpy as np
+
+    got = jobs.tower_embeddings(spark, sf_mid).toPandas()
+    assert not got.duplicated(["side", "id"]).any()
+    t = jobs._t(spark, sf_mid)
+    leads = repair.recover_reentry_leads(t.leads, t.assignments).select("lead_id").distinct().count()
+    brokers = repair.recover_orphan_brokers(t.brokers, t.assignments).select("broker_id").distinct().count()
+    assert got.side.value_counts().to_dict() == {"lead": leads, "broker": brokers}
+    assert np.allclose(np.linalg.norm(np.stack(got.embedding), axis=1), 1, atol=1e-3)
+
+
+def test_feature_gaps_count_missing_attributes(spark, sf_mid, training):
+    gaps = jobs.model_feature_gaps(spark, sf_mid).toPandas().set_index("feature")
+    assigned = training.filter("is_assigned = 1")
+    for name in ("skill_level", "csat_score", "quote_value", "month"):
+        assert gaps.zero_filled[name] == assigned.filter(F.col(name).isNull()).count()
+    assert len(gaps) == 51 and not gaps.absent.any()
+    assert (gaps.zero_filled[["tenure_years", "patience_hours"]] == 0).all()
+
 
 def test_exact_quantiles_match_numpy_under_heavy_ties(spark):
     import numpy as np
@@ -307,3 +338,21 @@ def test_streams_read_tables_of_part_files(spark, sf_small, tmp_path):
     exposures = spark.read.parquet(os.path.join(sf_small, "exposures.parquet"))
     exposures.repartition(3).write.parquet(str(tmp_path / "exposures.parquet"))
     assert jobs.stream_exposure_log_append(spark, str(tmp_path)).count() == exposures.count()
+
+
+def test_significance_of_an_ab_difference(spark):
+    # Made-up trials: 200 pairs a version, 20 and 40 of them converted.
+    versions = [("v1.0.10", 20), ("v1.1.0", 40)]
+    exposures = spark.createDataFrame(
+        [(f"{v}-{i}", "B", v, datetime.datetime(2024, 1, 1), i) for v, _ in versions for i in range(200)],
+        "lead_id string, broker_id string, model_version string, assigned_at timestamp, event_id long")
+    conversions = spark.createDataFrame([(f"{v}-{i}", "B", True) for v, won in versions for i in range(won)],
+                                        "lead_id string, broker_id string, converted boolean")
+    row = experiments.ab_significance(exposures, conversions).first()
+    z = 0.1 / math.sqrt(0.15 * 0.85 * 2 / 200)
+    assert (row.champion_n, row.candidate_n, row.significant) == (200, 200, True)
+    assert row.z == pytest.approx(z) and row.p_value == round(math.erfc(z / math.sqrt(2)), 4)
+    margin = 1.96 * math.sqrt((0.09 + 0.16) / 200)
+    assert (row.ci_low, row.ci_high) == pytest.approx((0.1 - margin, 0.1 + margin))
+    empty = experiments.ab_significance(exposures.limit(0), conversions).first()
+    assert (empty.champion_n, empty.champion_rate, empty.z, empty.p_value, empty.significant) == (0, None, None, None, None)

@@ -60,7 +60,7 @@ def test_conversion_dedup_matches_batch(spark, root):
     def run(src, out):
         return logs.dedup_conversions(spark, os.path.join(src, "conversions"), out, max_files_per_trigger=1)
 
-    got = logs.current_conversions(spark, _two_runs(root, ["conversions"], run)).toPandas()
+    got = spark.read.parquet(_two_runs(root, ["conversions"], run)).toPandas()
     expected = duck_views(root).execute(
         """SELECT lead_id, broker_id, arg_max(converted, (converted_at, event_id)) AS converted,
                   max(converted_at) AS converted_at, arg_max(event_id, (converted_at, event_id)) AS event_id,
