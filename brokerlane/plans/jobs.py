@@ -533,8 +533,8 @@ def training_history(spark: SparkSession, root: str) -> DataFrame:
     """Loss, ROC area and average precision of each training epoch on both splits, and the epoch that was kept."""
     from brokerlane.plans import pipeline
 
-    _, _, fitted = pipeline.trained_model(spark, root)
-    return spark.createDataFrame(fitted.history, pipeline.HISTORY)
+    out, _, _ = pipeline.trained_model(spark, root)
+    return spark.read.parquet(out + "/model-history")
 
 
 def tower_embeddings(spark: SparkSession, root: str) -> DataFrame:

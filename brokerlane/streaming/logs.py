@@ -35,7 +35,10 @@ def read_stream(spark: SparkSession, source: str, name: str, max_files_per_trigg
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source if posixpath.basename(source.rstrip("/")) == name else table_path(source, name))
+    if posixpath.basename(source.rstrip("/")) == name:
+        return reader.parquet(source)
+    # As a pattern: Spark refuses to stream from a plain path that is a single file.
+    return reader.parquet(posixpath.join(source, "{" + table_path("", name) + "}"))
 
 
 def run_available(query_builder, checkpoint: str, trigger_once: bool = True):

@@ -356,3 +356,16 @@ def test_significance_of_an_ab_difference(spark):
     assert (row.ci_low, row.ci_high) == pytest.approx((0.1 - margin, 0.1 + margin))
     empty = experiments.ab_significance(exposures.limit(0), conversions).first()
     assert (empty.champion_n, empty.champion_rate, empty.z, empty.p_value, empty.significant) == (0, None, None, None, None)
+
+
+def test_streams_read_tables_of_one_file(spark, sf_small):
+    t = jobs._t(spark, sf_small)
+    assert jobs.stream_exposure_log_append(spark, sf_small).count() == t.exposures.count()
+    assert jobs.stream_conversion_dedup(spark, sf_small).count() == t.conversions.select("lead_id", "broker_id").distinct().count()
+    assert jobs.stream_latency_stats(spark, sf_small).count() == t.latency.select("stage").distinct().count()
+    assert jobs.stream_ab_results(spark, sf_small).count() == t.exposures.select("model_version").distinct().count()
+
+
+def test_training_history_covers_every_epoch(spark, sf_small):
+    history = jobs.training_history(spark, sf_small).toPandas()
+    assert sorted(history.epoch) == list(range(1, 31)) and history.is_best.sum() == 1
