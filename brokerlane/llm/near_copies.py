@@ -27,6 +27,8 @@ BANDS, ROWS = 44, 5
 BITMAP_WORDS = 32
 #: Shingles per block of a tile, 16 MB of hashes.
 BLOCK_SHINGLES = 2_000_000
+#: Bits that ``bitmap_construct_agg`` gathers in one value.
+SEGMENT_BITS = 1 << 15
 
 _ODD = np.random.default_rng(5).integers(0, 1 << 31, (2, BANDS * ROWS), np.uint32) * np.uint32(2) + np.uint32(1)
 
@@ -91,11 +93,11 @@ def sets_of(docs: DataFrame, groups: DataFrame, text_col: str) -> DataFrame:
     """(node, shingles) of the nodes in ``groups``: a bit filter picks them during the scan, each once per task."""
     n = groups.count()
     bits = 1 << min(max(16 * n, 1024).bit_length(), 29)
-    marks = np.zeros(bits // 8, np.uint8)
-    # One number per filter byte, whatever the number of nodes.
+    marks = np.zeros(max(bits, SEGMENT_BITS) // 8, np.uint8)
     at = F.col("node").bitwiseAND(bits - 1)
-    for byte, value in groups.groupBy(F.shiftright(at, 3).alias("byte")).agg(F.bit_or(F.expr("shiftleft(1, cast(node & 7 as int))")).alias("value")).toLocalIterator():
-        marks[byte] = value
+    segments = groups.groupBy(F.shiftright(at, 15).alias("segment")).agg(F.bitmap_construct_agg(at.bitwiseAND(SEGMENT_BITS - 1)).alias("bits"))
+    for segment, filled in segments.toLocalIterator():  # 4 KB each, 64 MB in all at most
+        marks[segment * SEGMENT_BITS // 8 :][: SEGMENT_BITS // 8] = np.frombuffer(bytes(filled), np.uint8)
     shared = docs.sparkSession.sparkContext.broadcast(marks)
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
