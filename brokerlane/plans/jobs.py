@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brokerlane.operators import experiments, features, matching, metrics, quality, repair, reports, sampling
+from brokerlane.operators import drift, experiments, features, matching, metrics, quality, repair, reports, sampling
 from brokerlane.sources.tables import TableSet
 
 RAW_TABLES = ["leads", "brokers", "assignments", "counterfactual"]
@@ -490,6 +490,12 @@ def ab_significance(spark: SparkSession, root: str) -> DataFrame:
     return experiments.ab_significance(t.exposures, t.conversions)
 
 
+def serving_drift(spark: SparkSession, root: str) -> DataFrame:
+    """How far the attributes of scoring requests are from those of known leads."""
+    t = _t(spark, root)
+    return drift.serving_drift(t.leads, t.requests)
+
+
 def region_indicators(spark: SparkSession, root: str) -> DataFrame:
     return features.region_indicators(_training(_t(spark, root)))
 

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from brokerlane.functions.ordering import global_positions
-from brokerlane.operators import experiments, matching, quality, repair, sampling
+from brokerlane.operators import drift, experiments, matching, quality, repair, sampling
 from brokerlane.plans import jobs, pipeline
 
 from .conftest import duck_views
@@ -369,3 +369,17 @@ def test_streams_read_tables_of_one_file(spark, sf_small):
 def test_training_history_covers_every_epoch(spark, sf_small):
     history = jobs.training_history(spark, sf_small).toPandas()
     assert sorted(history.epoch) == list(range(1, 31)) and history.is_best.sum() == 1
+
+
+def test_drift_is_zero_for_equal_tables_and_major_for_missing_values(spark, sf_small):
+    leads = jobs._t(spark, sf_small).leads
+    same = leads.dropDuplicates(["lead_id"]).withColumnRenamed("claims_severity", "claims_risk")
+    rows = drift.serving_drift(leads, same.withColumn("quote_value", F.lit(None).cast("double"))).collect()
+    assert len(rows) == len(drift.NUMBERS) + len(drift.CATEGORIES)
+    for row in rows:
+        if row.attribute == "quote_value":
+            assert row.request_missing_rate == 1 and row.level == "major"
+        else:
+            assert row.psi == pytest.approx(0, abs=1e-12) and row.level == "stable"
+    empty = drift.serving_drift(leads, same.limit(0)).collect()
+    assert len(empty) == len(rows) and all(math.isfinite(r.psi) and r.request_missing_rate == 0 for r in empty)
