@@ -78,7 +78,8 @@ def global_positions(
     offsets = offsets.drop("_range_rows")
     w_in = Window.partitionBy(*parts, "_range").orderBy(*order)
     numbered = bucketed.withColumn("_rn", F.row_number().over(w_in))
-    out = numbered.join(F.broadcast(offsets), on=[*parts, "_range"], how="inner")
+    # The window has already shuffled the rows by these keys, so the join moves only the offsets.
+    out = numbered.join(offsets, on=[*parts, "_range"], how="inner")
     return out.withColumn(position_col, (F.col("_offset") + F.col("_rn")).cast("long")).drop("_offset", "_rn", "_range")
 
 
@@ -108,7 +109,8 @@ def exclusive_running_sums(
     )
     w_in = Window.partitionBy(*parts, "_range").orderBy(sort_key).rowsBetween(Window.unboundedPreceding, -1)
     within = bucketed.withColumns({f"_w_{v}": F.coalesce(F.sum(v).over(w_in), F.lit(0)) for v in value_cols})
-    out = within.join(F.broadcast(offsets), on=[*parts, "_range"], how="inner")
+    # The window has already shuffled the rows by these keys, so the join moves only the offsets.
+    out = within.join(offsets, on=[*parts, "_range"], how="inner")
     return out.withColumns({f"{v}_before": F.col(f"_o_{v}") + F.col(f"_w_{v}") for v in value_cols}).drop(
         "_range", *[f"_o_{v}" for v in value_cols], *[f"_w_{v}" for v in value_cols]
     )
