@@ -1,9 +1,11 @@
 """Scores of texts by a probabilistic suffix tree.
 
 The tree predicts the next byte of a text from the longest suffix of what stands
-before it that is one of its contexts. A context is kept if it is frequent and its
-next bytes diverge from what its own suffix predicts. The counts behind it come from
-the whole corpus; only frequent windows enter the tree, which bounds its size.
+before it that is one of its contexts. A context is kept if its next
+bytes diverge from what its own suffix predicts, however rare it is, so the tree grows
+with the corpus. It is fitted in parts: contexts with the same last bytes are in one part, and
+every part has the short contexts. Each task holds the predictions of frequent windows
+of bytes; those of all others stay in a table and meet the texts in a join.
 """
 
 from __future__ import annotations
@@ -21,15 +23,38 @@ from brokerlane.llm.common import WORD_HASHES, map_batches, stored, text_chunks,
 
 #: Bytes of the longest context.
 DEPTH = 6
-#: A window of bytes enters the tree, and a word the table that every task holds, with this share of all bytes or words: there are fewer than 1/MIN_SHARE for each length.
+#: Contexts of up to so many bytes are in every part of the tree; longer ones with these last bytes are in one part.
+SHORT = 2
+#: Every task holds the windows and the words with this share of all bytes or words: there are fewer than 1/MIN_SHARE of each. The others are joined.
 MIN_SHARE = 2e-7
 #: Nats per kind of next byte that a context must gain over its suffix.
 GAIN = 2.0
 #: Counts are handed on when a task holds so many.
 HELD = 3_000_000
+#: Windows in a part of the tree, on average.
+PART = 250_000
+#: Windows that a task holds before it hands them on to be joined.
+ASKED = 500_000
 
 WORD, WINDOW, TEXT = 0, 1, 2
 
+#: Scored texts, and between them rows with the windows that are still to be joined: their slot, keys, and the places of their texts after ``row``.
+SCORED = pa.schema(
+    {
+        "doc_id": pa.int64(),
+        "held_out": pa.bool_(),
+        "row": pa.int64(),
+        "n_tokens": pa.int64(),
+        "n_known": pa.int64(),
+        "base": pa.float64(),
+        "score": pa.float64(),
+        "rare": pa.list_(pa.int64()),
+        "slot": pa.int32(),
+        "keys": pa.binary(),
+        "places": pa.binary(),
+    }
+)
+
 def windows(texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
     """For every byte of the texts, its window of DEPTH + 1 bytes, and where each text begins.
 
@@ -56,7 +81,10 @@ def _merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.
 
 
 def corpus_counts(texts: DataFrame) -> DataFrame:
-    """(kind, key, n): how often each word, each window of bytes and the end of a text occur in ``texts`` (text)."""
+    """(kind, key, n): how often each word, each window of bytes and the end of a text occur in ``texts`` (learnt, text).
+
+    Only texts with ``learnt`` count; windows that only others have are there with n = 0.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[int, list] = {WORD: [], WINDOW: []}
@@ -67,17 +95,24 @@ def corpus_counts(texts: DataFrame) -> DataFrame:
             held[kind] = []
             return pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), kind, np.int32)), pa.array(keys.view(np.int64)), pa.array(n)], ["kind", "key", "n"])
 
-        for _, chunk in text_chunks(batches, "text", 2 << 20):
-            tokens = [words(t) for t in chunk]
-            ends += len(chunk)
-            for kind, keys in ((WORD, np.concatenate([WORD_HASHES.of(t) for t in tokens])), (WINDOW, windows(tokens)[0])):
-                held[kind].append(np.unique(keys, return_counts=True))
+        for batch, chunk in text_chunks(batches, "text", 2 << 20):
+            learnt, others = [], []
+            for own, text in zip(batch.column("learnt").to_pylist(), chunk, strict=True):
+                (learnt if own else others).append(words(text))
+            ends += len(learnt)
+            if others:
+                keys = np.unique(windows(others)[0])
+                held[WINDOW].append((keys, np.zeros(len(keys), np.int64)))
+            if learnt:
+                held[WORD].append(np.unique(np.concatenate([WORD_HASHES.of(t) for t in learnt]), return_counts=True))
+                held[WINDOW].append(np.unique(windows(learnt)[0], return_counts=True))
+            for kind in held:
                 if sum(len(k) for k, _ in held[kind]) > HELD:
                     held[kind] = [_merged(held[kind])]
                     if len(held[kind][0][0]) > HELD // 2:
                         yield rows(kind)
+        yield from (rows(kind) for kind in held if held[kind])
         if ends:
-            yield from (rows(kind) for kind in held if held[kind])
             yield pa.RecordBatch.from_arrays([pa.array([TEXT], pa.int32()), pa.array([0]), pa.array([ends])], ["kind", "key", "n"])
 
     return map_batches(texts, count, "kind int, key long, n long").groupBy("kind", "key").agg(F.sum("n").alias("n"))
@@ -105,7 +140,7 @@ class SuffixTree:
 
     @staticmethod
     def fit(size: np.ndarray, key: np.ndarray, n: np.ndarray) -> SuffixTree:
-        """From the counts of frequent windows of 1 to DEPTH + 1 bytes."""
+        """From the counts of windows of 1 to DEPTH + 1 bytes."""
         levels = []
         for length in range(1, DEPTH + 2):
             own = size == length
@@ -147,10 +182,88 @@ class SuffixTree:
         return out
 
 
+def _sized(key: np.ndarray, n: np.ndarray, sizes: range) -> list[np.ndarray]:
+    """Sizes, keys and counts of the windows of these sizes that end the given ones."""
+    levels = []
+    for size in sizes:
+        keys, place = np.unique(_low(key, size), return_inverse=True)
+        levels.append((np.full(len(keys), size), keys, np.bincount(place, n, len(keys))))
+    return [np.concatenate(c) for c in zip(*levels, strict=True)]
+
+
+def window_chances(counts: DataFrame, kinds: int) -> DataFrame:
+    """(key, n, chance): the tree's log10 probability of the last byte of each of the ``kinds`` windows in ``counts`` (key, n)."""
+    # There are at most 256 ** (SHORT + 1) short windows, and far fewer in UTF-8.
+    short = counts.groupBy(F.col("key").bitwiseAND((1 << 8 * (SHORT + 1)) - 1).alias("key")).agg(F.sum("n").alias("n")).where("n > 0").toArrow()
+    shared = counts.sparkSession.sparkContext.broadcast(_sized(short["key"].to_numpy().view(np.uint64), short["n"].to_numpy(), range(1, SHORT + 2)))
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if own := list(batches):
+            key, n = (np.concatenate([b.column(c).to_numpy() for b in own]) for c in ("key", "n"))
+            windows = key.view(np.uint64)
+            long = _sized(windows[n > 0], n[n > 0], range(SHORT + 2, DEPTH + 2))
+            tree = SuffixTree.fit(*map(np.concatenate, zip(shared.value, long, strict=True)))
+            yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(n), pa.array(tree.log10(windows))], ["key", "n", "chance"])
+
+    last = F.shiftright("key", 8).bitwiseAND((1 << 8 * (SHORT + 1)) - 1)
+    return map_batches(counts.select("key", "n").repartition(kinds // PART + 1, last), fit, "key long, n long, chance double")
+
+
+@dataclass
+class Frequent:
+    """log10 probabilities of frequent windows, by ordered keys."""
+
+    keys: np.ndarray
+    chance: np.ndarray
+
+    def log10(self, key: np.ndarray) -> np.ndarray:
+        """NaN for windows that are not frequent."""
+        at, there = _find(self.keys, key)
+        return np.where(there, self.chance[at], np.nan) if len(self.keys) else np.full(len(key), np.nan)
+
+
+def _slot(key, slots: int):
+    """The slot in which a window that is not frequent meets its probability; for columns and arrays."""
+    return key % 1_000_003 % slots
+
+
+def asked_windows(asked: list[tuple[np.ndarray, np.ndarray]], slots: int) -> tuple[list[int], list[bytes], list[bytes]]:
+    """Slots, and for each the windows in it and the places of their texts, in the order of the texts."""
+    key, text = (np.concatenate(c) for c in zip(*asked, strict=True))
+    slot = _slot(key, slots).astype(np.int32)
+    order = np.argsort(slot, kind="stable")
+    used, first = np.unique(slot[order], return_index=True)
+    return used.tolist(), *([p.tobytes() for p in np.split(c[order], first[1:])] for c in (key, text.astype(np.int32)))
+
+
+def joined_chances(asked: DataFrame, chances: DataFrame) -> DataFrame:
+    """(row, chance): summed log10 probabilities of the windows in ``asked`` (slot, row, keys, places) by ``chances`` (slot, key, chance)."""
+
+    def look_up(left: pa.Table, right: pa.Table) -> pa.Table:
+        key = right["key"].to_numpy().view(np.uint64)
+        order = np.argsort(key)
+        key, chance = key[order], right["chance"].to_numpy()[order]
+        places, sums = [], []
+        for keys, texts in zip(left["keys"].to_pylist(), left["places"].to_pylist(), strict=True):
+            text = np.frombuffer(texts, np.int32)
+            first = np.flatnonzero(np.diff(text, prepend=-1))
+            places.append(text[first].tobytes())
+            sums.append(np.add.reduceat(chance[np.searchsorted(key, np.frombuffer(keys, np.uint64))], first).tobytes())
+        return pa.table({"row": left["row"], "places": pa.array(places, pa.binary()), "sums": pa.array(sums, pa.binary())})
+
+    def add(parts: pa.Table) -> pa.Table:
+        place, total = (np.frombuffer(b"".join(parts[c].to_pylist()), t) for c, t in (("places", np.int32), ("sums", float)))
+        own, at = np.unique(place, return_inverse=True)
+        return pa.table({"row": parts["row"][0].as_py() + own.astype(np.int64), "chance": np.bincount(at, total)})
+
+    found = asked.groupBy("slot").cogroup(chances.groupBy("slot")).applyInArrow(look_up, "row long, places binary, sums binary")
+    return found.groupBy("row").applyInArrow(add, "row long, chance double")
+
+
 class Remembered:
-    """The tree's answers for windows seen lately, in a table of fixed size."""
+    """Answers for windows seen lately, in a table of fixed size."""
 
-    def __init__(self, tree: SuffixTree, bits: int = 20):
+    def __init__(self, tree: SuffixTree | Frequent, bits: int = 20):
         self.tree, self.bits = tree, bits
         self.keys, self.values = np.full(1 << bits, (1 << 64) - 1, np.uint64), np.zeros(1 << bits)
 
@@ -177,7 +290,7 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     alone is scored. Without rows to learn from all bytes are equally likely.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).withColumn("held_out", held_out)
-    counts = stored(corpus_counts(rows.where(~F.col("held_out")).select("text")), "counts")
+    counts = stored(corpus_counts(rows.select(F.coalesce(~F.col("held_out"), F.lit(False)).alias("learnt"), "text")), "counts")
     totals = {r["kind"]: r for r in counts.groupBy("kind").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("kinds")).toLocalIterator()}
     ends = totals[TEXT]["n"] if TEXT in totals else 0
     n_words, kinds = (totals[WORD]["n"], totals[WORD]["kinds"]) if WORD in totals else (0, 0)
@@ -188,15 +301,23 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     order = np.argsort(known := table["key"].to_numpy().view(np.uint64))
     frequent = known[order], np.log10((table["n"].to_numpy()[order] + 0.1) / per_token)
 
-    sized = counts.where(F.col("kind") == WINDOW).select(F.explode(F.array(*[F.struct(F.lit(s).alias("size"), F.col("key").bitwiseAND((1 << (8 * s)) - 1).alias("key")) for s in range(1, DEPTH + 2)])).alias("w"), "n")
-    common = sized.groupBy("w.size", "w.key").agg(F.sum("n").alias("n")).where(F.col("n") > n_bytes * MIN_SHARE).toArrow()
-    tree = SuffixTree.fit(common["size"].to_numpy(), common["key"].to_numpy().view(np.uint64), common["n"].to_numpy())
-    shared = docs.sparkSession.sparkContext.broadcast((tree, frequent))
+    chances = stored(window_chances(counts.where(F.col("kind") == WINDOW), totals[WINDOW]["kinds"] if WINDOW in totals else 0), "chances")
+    common = chances.where(F.col("n") > n_bytes * MIN_SHARE).select("key", "chance").toArrow()
+    order = np.argsort(key := common["key"].to_numpy().view(np.uint64))
+    shared = docs.sparkSession.sparkContext.broadcast((Frequent(key[order], common["chance"].to_numpy()[order]), frequent))
+    slots = 64 + (n_bytes >> 28)
     end_score = float(np.log10((ends + 0.1) / per_token))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree, (known, chance) = shared.value
-        memory, row = Remembered(tree), TaskContext.get().partitionId() << 33
+        common, (known, chance) = shared.value
+        memory, row = Remembered(common), TaskContext.get().partitionId() << 33
+        asked, first = [], row
+
+        def handed_on() -> pa.RecordBatch:
+            slot, keys, places = asked_windows(asked, slots)
+            own = {"row": pa.array([first] * len(slot)), "slot": pa.array(slot, pa.int32()), "keys": pa.array(keys, pa.binary()), "places": pa.array(places, pa.binary())}
+            return pa.RecordBatch.from_arrays([own.get(f.name, pa.nulls(len(slot), f.type)) for f in SCORED], schema=SCORED)
+
         for batch, chunk in text_chunks(batches, "text", 2 << 20):
             tokens = [words(t) for t in chunk]
             key, starts = windows(tokens)
@@ -206,14 +327,28 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
             text = np.repeat(np.arange(len(chunk)), sizes)
             base = np.bincount(text[there], chance[at[there]], len(chunk)) + end_score
             rare = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(np.bincount(text[~there], minlength=len(chunk)))]).astype(np.int32)), pa.array(hashes[~there].view(np.int64)))
-            columns = [np.arange(row, row + len(chunk)), sizes + 1, np.bincount(text[there], minlength=len(chunk)) + bool(ends), base, np.add.reduceat(memory.log10(key), starts)]
+            value = memory.log10(key)
+            missed = np.flatnonzero(np.isnan(value))
+            value[missed] = 0
+            asked.append((key[missed], np.searchsorted(starts, missed, "right") - 1 + row - first))
+            columns = [np.arange(row, row + len(chunk)), sizes + 1, np.bincount(text[there], minlength=len(chunk)) + bool(ends), base, np.add.reduceat(value, starts)]
             row += len(chunk)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("held_out"), *map(pa.array, columns), rare], ["doc_id", "held_out", "row", "n_tokens", "n_known", "base", "score", "rare"])
-
-    scored = stored(map_batches(rows, score, "doc_id long, held_out boolean, row long, n_tokens long, n_known long, base double, score double, rare array<long>"), "scores")
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("held_out"), *map(pa.array, columns), rare, *(pa.nulls(len(chunk), f.type) for f in list(SCORED)[-3:])], schema=SCORED)
+            if sum(len(k) for k, _ in asked) > ASKED:
+                yield handed_on()
+                asked, first = [], row
+        if any(len(k) for k, _ in asked):
+            yield handed_on()
+
+    both = stored(map_batches(rows, score, "doc_id long, held_out boolean, row long, n_tokens long, n_known long, base double, score double, rare array<long>, slot int, keys binary, places binary"), "scores")
+    scored = both.where("slot is null").drop("slot", "keys", "places")
+    others = chances.where(F.col("n") <= n_bytes * MIN_SHARE).select(_slot(F.col("key"), slots).cast("int").alias("slot"), "key", "chance")
+    joined = joined_chances(both.where("slot is not null").select("slot", "row", "keys", "places"), others)
     # Words that are not frequent meet their counts in a join; those without a count were never seen.
     rare = scored.select("row", F.explode("rare").alias("key")).join(counts.where(F.col("kind") == WORD).select("key", "n"), "key")
-    rest = rare.groupBy("row").agg(F.count(F.lit(1)).alias("rare_known"), F.sum(F.log10((F.col("n") + 0.1) / per_token)).alias("rare_base"))
+    parts = rare.select("row", F.lit(1).alias("known"), F.log10((F.col("n") + 0.1) / per_token).alias("base"), F.lit(0.0).alias("chance"))
+    parts = parts.unionByName(joined.select("row", F.lit(0).alias("known"), F.lit(0.0).alias("base"), "chance"))
+    rest = parts.groupBy("row").agg(F.sum("known").alias("rare_known"), F.sum("base").alias("rare_base"), F.sum("chance").alias("rare_score"))
     found = F.coalesce("rare_known", F.lit(0))
     unseen = (F.size("rare") - found) * float(np.log10(0.1 / per_token))
     return scored.join(rest, "row", "left").select(
@@ -223,5 +358,5 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
         (F.col("n_known") + found).alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"),
         (F.col("base") + F.coalesce("rare_base", F.lit(0.0)) + unseen).alias("base_score"),
-        "score",
+        (F.col("score") + F.coalesce("rare_score", F.lit(0.0))).alias("score"),
     )
