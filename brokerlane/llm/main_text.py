@@ -1,9 +1,9 @@
 """Main text of web pages by the distribution of text over lines.
 
 Markup is stripped so that each block element is a line; what menus, notices and
-the like hold becomes blank lines. Text lengths are summed over a sliding window:
-where the sum surges the main text begins, where it dives to nothing it ends, and
-the text between the two is kept.
+the like hold is left out. Text lengths are summed over a sliding window: where the
+sum first surges the main text begins, where it dives for good it ends, and all text
+between the two is kept.
 """
 
 from __future__ import annotations
@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from brokerlane.llm.common import map_batches
 
 WINDOW = 3
-#: A region belongs to the main text if its densest window has this share of the page's densest.
-SURGE = 0.1
+#: Characters in a window of the main text; on pages with little text, a share of the densest window is enough.
+SURGE, SURGE_SHARE = 50, 0.1
 
 BLOCKS = frozenset(
     "address article blockquote body caption center dd details dir div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 head header hgroup "
@@ -36,7 +36,7 @@ NOTICE = re.compile(
 
 
 class Lines(HTMLParser):
-    """Collects the lines of a page: white space is one space, dropped elements leave blank lines."""
+    """Collects the lines of a page: white space is one space, a dropped element leaves a blank line."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
@@ -51,10 +51,10 @@ class Lines(HTMLParser):
             self.inside.append(self.content > 0)
         self.parts = []
 
-    def blank(self, n: int) -> None:
+    def blank(self) -> None:
         self.end_line()
-        self.lines += [""] * n
-        self.inside += [self.content > 0] * n
+        self.lines.append("")
+        self.inside.append(self.content > 0)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self.dropping:
@@ -67,7 +67,7 @@ class Lines(HTMLParser):
         # A heading's own header inside an article belongs to the article.
         drop = (tag in DROPPED and not (tag == "header" and self.content)) or (tag not in CONTENT and tag not in ("html", "body") and bool(marks) and NOTICE.search(marks)) or any(k == "hidden" for k, _ in attrs)
         if drop and tag not in VOID:
-            self.blank(1 if self.content else WINDOW)
+            self.blank()
             self.dropping, self.depth = tag, 1
         elif tag == "br":
             self.parts.append(" ")
@@ -98,22 +98,27 @@ class Lines(HTMLParser):
 def main_text(html: str) -> str:
     """The main text of a page, its blocks joined by line feeds; empty if there is none.
 
-    If the page marks its content as an article or main element, lines outside count as blank.
+    If the page marks its content as article or main elements, that is all they hold.
+    Otherwise it begins and ends at dropped elements, so that short lines next to it stay.
     """
     page = Lines()
     page.feed(html)
     page.close()
     page.end_line()
-    lines = [t if inside else "" for t, inside in zip(page.lines, page.inside, strict=True)] if any(map(bool.__and__, page.inside, map(bool, page.lines))) else page.lines
-    sizes = [len(t) for t in lines] + [0] * (WINDOW - 1)
-    sums = [sum(sizes[i : i + WINDOW]) for i in range(len(lines))]
-    surge, kept, start = SURGE * max(sums, default=0), [], 0
-    for i in range(len(lines) + 1):
-        if i == len(lines) or not sums[i]:  # a dive, which ends the region since the last one
-            if max(sums[start:i], default=0) > surge:
-                kept += [t for t in lines[start:i] if t]
-            start = i + 1
-    return "\n".join(kept)
+    if marked := [t for t, inside in zip(page.lines, page.inside, strict=True) if inside and t]:
+        return "\n".join(marked)
+    filled = [i for i, t in enumerate(page.lines) if t]
+    sizes = [len(page.lines[i]) for i in filled]
+    sums = [sum(sizes[i : i + WINDOW]) for i in range(max(1, len(sizes) - WINDOW + 1))]
+    dense = [i for i, n in enumerate(sums) if n > min(SURGE, SURGE_SHARE * max(sums))]
+    if not dense:
+        return ""
+    start, end = filled[dense[0]], filled[min(dense[-1] + WINDOW, len(filled)) - 1]
+    while start and page.lines[start - 1]:
+        start -= 1
+    while end + 1 < len(page.lines) and page.lines[end + 1]:
+        end += 1
+    return "\n".join(t for t in page.lines[start : end + 1] if t)
 
 
 def extract(pages: DataFrame) -> DataFrame:

@@ -124,6 +124,16 @@ def test_main_text():
     assert main_text.main_text("just words") == "just words"
 
 
+def test_short_parts_between_dropped_elements_stay():
+    advert, long = "<form>Search</form>", "<p>" + "word " * 2000 + "</p>"
+    body = f"<h1>A heading</h1>{advert}{long}{advert}<p>A short part.</p>{advert * 3}<p>Another.</p>{advert}{long}{advert}<p>The end.</p>"
+    text = main_text.main_text(body)
+    assert [line for line in text.split("\n") if len(line) < 100] == ["A heading", "A short part.", "Another.", "The end."]
+    assert main_text.main_text(f"<article>{body}</article>") == text
+    # Lines far from any text do not belong to it.
+    assert main_text.main_text(f"<p>Home<p>News<p>Help{advert}<p>In<p>Out{body}") == "In\nOut\n" + text
+
+
 def test_pages(spark):
     pages = spark.createDataFrame([(1, "u", PAGE), (2, None, None), (2, "v", "<p>x</p>"), (None, "w", "")], "page_id long, url string, html string")
     got = {(r.page_id, r.url, r.text, r.n_chars) for r in main_text.extract(pages).collect()}
