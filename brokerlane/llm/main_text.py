@@ -29,10 +29,17 @@ BLOCKS = frozenset(
 DROPPED = frozenset("script style noscript template head nav header footer aside form button select textarea iframe object svg canvas dialog menu".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 CONTENT = frozenset(("article", "main"))
-NOTICE = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|menu|modal|nav\w*|newsletter|notice|popup|promo\w*|related|share|sharing|sidebar|signup|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])",
-    re.I,
-)
+NOTICES = r"ads?|advert[a-z]*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|menu|modal|nav[a-z]*|newsletter|notice|popup|promo[a-z]*|related|share|sharing|sidebar|signup|social|sponsor[a-z]*|subscribe|toolbar|widget"
+#: What may stand beside a notice's word in a class name; others, as in has-sidebar or entry-header, say something about content.
+BESIDE = r"site|global|area|articles|bar|block|box|buttons?|container|form|icons|items?|links|list|posts|section|slot|unit|wrapper|wrap|\d+"
+
+
+def notice_names(notices: str) -> re.Pattern[str]:
+    return re.compile(rf"(?:^|\s)(?:(?:{BESIDE})[_-]+)*(?:{notices})(?:[_-]+(?:{notices}|{BESIDE}))*(?:$|\s)", re.I)
+
+
+#: Whole names of classes that are dropped outside and inside of content, where a header has the heading.
+NOTICE = notice_names(NOTICES + "|header"), notice_names(NOTICES)
 
 
 class Lines(HTMLParser):
@@ -64,8 +71,9 @@ class Lines(HTMLParser):
                 self.depth += tag == self.dropping
                 return
         marks = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
-        # A heading's own header inside an article belongs to the article.
-        drop = (tag in DROPPED and not (tag == "header" and self.content)) or (tag not in CONTENT and tag not in ("html", "body") and bool(marks) and NOTICE.search(marks)) or any(k == "hidden" for k, _ in attrs)
+        # A heading's own header inside an article belongs to the article, whatever its class.
+        kept = tag in CONTENT or tag in ("html", "body") or (tag == "header" and self.content)
+        drop = (not kept and (tag in DROPPED or NOTICE[self.content > 0].search(marks))) or any(k == "hidden" for k, _ in attrs)
         if drop and tag not in VOID:
             self.blank()
             self.dropping, self.depth = tag, 1

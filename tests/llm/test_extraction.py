@@ -134,6 +134,14 @@ def test_short_parts_between_dropped_elements_stay():
     assert main_text.main_text(f"<p>Home<p>News<p>Help{advert}<p>In<p>Out{body}") == "In\nOut\n" + text
 
 
+def test_class_names_of_content():
+    body = '<h1>A heading</h1></header><p>Some text.</p><div class="cookie-banner">Accept</div><div class="site-footer">Imprint</div>'
+    for name in ("entry-header", "header", "banner"):
+        assert main_text.main_text(f'<article><header class="{name}">{body}</article>') == "A heading\nSome text."
+    assert main_text.main_text('<article><div class="header"><h1>A heading</h1></div>Text</article>') == "A heading\nText"
+    assert main_text.main_text('<div class="content has-sidebar"><p>Some text.</p><div class="sidebar">Links</div></div>') == "Some text."
+
+
 def test_pages(spark):
     pages = spark.createDataFrame([(1, "u", PAGE), (2, None, None), (2, "v", "<p>x</p>"), (None, "w", "")], "page_id long, url string, html string")
     got = {(r.page_id, r.url, r.text, r.n_chars) for r in main_text.extract(pages).collect()}
