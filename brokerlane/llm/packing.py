@@ -28,13 +28,16 @@ class WordIds(dict):
     """Token ids of words as little-endian unsigned 32-bit bytes, by a lower-casing BPE file that drops white space.
 
     Such a tokenizer treats the words between white space independently, so each
-    is encoded once and remembered for a while.
+    is encoded once and remembered for a while. Texts with one of its added tokens,
+    which stand for themselves wherever they are, are encoded as a whole.
     """
 
     def __init__(self, path: str, limit: int = 700_000):
         from tokenizers import Tokenizer
 
-        tokenizer = Tokenizer.from_file(path)
+        self.tokenizer = tokenizer = Tokenizer.from_file(path)
+        # Some tokens are looked for in lower-cased text.
+        self.added = [t.content.lower().encode() for t in tokenizer.get_added_tokens_decoder().values()]
         self.model, self.normalizer, self.pre_tokenizer, self.limit = tokenizer.model, tokenizer.normalizer, tokenizer.pre_tokenizer, limit
         self.short: dict[str, bytes] = {}  # parts of one or two characters, mostly marks after words
 
@@ -58,6 +61,13 @@ class WordIds(dict):
         return value
 
 
+    def of(self, text: bytes) -> bytes:
+        lower = text.lower()
+        if any(token in lower for token in self.added):
+            return np.array(self.tokenizer.encode(text.decode(), add_special_tokens=False).ids, "<u4").tobytes()
+        return b"".join(map(self.__getitem__, text.split()))
+
+
 _WORD_IDS: dict[str, WordIds] = {}
 
 
@@ -72,11 +82,11 @@ def pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int, id_
     """Each document's token ids, closed by ``end_id``, cut every ``capacity`` ids: where each piece starts, its length and CRC-32."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = word_ids(tokenizer_path).__getitem__, np.array([end_id], "<u4").tobytes()
+        encode, end = word_ids(tokenizer_path).of, np.array([end_id], "<u4").tobytes()
         for batch in batches:
             rows = []
             for doc, text in zip(batch.column("doc_id").to_pylist(), byte_texts(batch.column("text")), strict=True):
-                ids = b"".join(map(encode, text.split())) + end
+                ids = encode(text) + end
                 rows += [(doc, at // 4, len(part) // 4, zlib.crc32(part), len(ids) // 4) for at in range(0, len(ids), 4 * capacity) if (part := ids[at : at + 4 * capacity])]
             columns = [pa.array(c, pa.int64()) for c in zip(*rows, strict=True)] or [pa.array([], pa.int64())] * 5
             yield pa.RecordBatch.from_arrays(columns, PIECE_SCHEMA.replace(" long", "").split(", "))
