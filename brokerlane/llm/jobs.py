@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brokerlane.llm import contamination, exact_copies, language_model, main_text, near_copies, packing, personal_data, piece_counts, quality, sharding
+from brokerlane.llm import contamination, exact_copies, language_model, main_text, near_copies, packing, personal_data, piece_counts, quality, repeated_lines, sharding, spelling, whitening
 from brokerlane.llm.common import doc_bucket, read
 
 
@@ -65,3 +65,13 @@ def language_scores(spark: SparkSession, root: str) -> DataFrame:
 def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
     """Personal data in every document, as counts and spans."""
     return personal_data.find_personal_data(read(spark, root, "documents"))
+
+
+def repeated_line_report(spark: SparkSession, root: str) -> DataFrame:
+    """How many lines each document loses because other documents hold them too, and the digest of what is left."""
+    return repeated_lines.line_report(read(spark, root, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Embeddings along their four main directions, each with unit variance."""
+    return whitening.whiten(read(spark, root, "embeddings"))
