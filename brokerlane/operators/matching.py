@@ -77,13 +77,13 @@ def region_eligibility(leads: DataFrame, brokers: DataFrame, adjacency: DataFram
         .withColumn("elig_region", F.when(F.col("fallback"), F.lit(None).cast("string")).otherwise(F.col("lead_region")))
         .drop("has_kept")
     )
-    regions = _null_safe_join(regions, sizes, ["elig_fallback", "elig_region"], "left").withColumn(
+    regions = null_safe_join(regions, sizes, ["elig_fallback", "elig_region"], "left").withColumn(
         "eligible_count", F.coalesce(F.col("eligible_count"), F.lit(0)).cast("long")
     )
     return regions, eligible
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
     r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
     cond = [left[k].eqNullSafe(r[f"_r_{k}"]) for k in keys]
     return left.join(r, cond, how).drop(*[f"_r_{k}" for k in keys])
@@ -93,7 +93,7 @@ def eligible_brokers(leads: DataFrame, brokers: DataFrame, adjacency: DataFrame)
     """Per distinct lead: local_count, eligible_count and whether it fell back to all active brokers."""
     regions, _ = region_eligibility(leads, brokers, adjacency)
     lead_regions = leads.select("lead_id", F.col("region").alias("lead_region")).dropDuplicates(["lead_id"])
-    out = _null_safe_join(lead_regions, small_side(regions), ["lead_region"])
+    out = null_safe_join(lead_regions, small_side(regions), ["lead_region"])
     return out.select("lead_id", "local_count", "eligible_count", "fallback")
 
 
@@ -109,9 +109,9 @@ def ranked_profiles(leads: DataFrame, brokers: DataFrame, adjacency: DataFrame,
     regions, eligible = region_eligibility(leads, brokers, adjacency)
     lead_rows = distinct_leads(leads).withColumnRenamed("region", "lead_region")
     keys = small_side(regions.select("lead_region", "elig_fallback", "elig_region"))
-    lead_profiles = _null_safe_join(lead_rows, keys, ["lead_region"])
+    lead_profiles = null_safe_join(lead_rows, keys, ["lead_region"])
     profiles = lead_profiles.select(*PROFILE).distinct()
-    pairs = _null_safe_join(profiles, eligible, ["elig_fallback", "elig_region"]).join(
+    pairs = null_safe_join(profiles, eligible, ["elig_fallback", "elig_region"]).join(
         brokers.select(*BROKER_SCORE_COLS), "broker_id"
     )
     scored = scoring.with_match_score(pairs)
@@ -123,7 +123,7 @@ def ranked_profiles(leads: DataFrame, brokers: DataFrame, adjacency: DataFrame,
 def recommend_brokers(leads: DataFrame, brokers: DataFrame, adjacency: DataFrame, k: int = 3) -> DataFrame:
     """The ``k`` best eligible brokers of every lead, with conversion probability and expected profit."""
     lead_profiles, ranked = ranked_profiles(leads, brokers, adjacency, k)
-    pairs = _null_safe_join(lead_profiles, ranked, PROFILE)
+    pairs = null_safe_join(lead_profiles, ranked, PROFILE)
     broker_cols = [c for c in brokers.columns if c not in ("region", "broker_id")]
     pairs = pairs.join(small_side(brokers.select("broker_id", *broker_cols), derived=False), "broker_id")
     p = scoring.conversion_probability(scoring.adjusted_score())
@@ -163,7 +163,7 @@ def top_brokers(leads: DataFrame, brokers: DataFrame, adjacency: DataFrame, assi
         .withColumn("rank", F.explode(F.sequence(F.lit(1), F.lit(k) + F.coalesce(F.col("tried"), F.lit(0)).cast("int"))))
         .drop("tried")
     )
-    cand = _null_safe_join(need, ranked, [*PROFILE, "rank"]).join(tried, ["lead_id", "broker_id"], "left_anti")
+    cand = null_safe_join(need, ranked, [*PROFILE, "rank"]).join(tried, ["lead_id", "broker_id"], "left_anti")
     w = Window.partitionBy("lead_id").orderBy("rank")
     out = cand.withColumn("new_rank", F.row_number().over(w)).filter(F.col("new_rank") <= k)
     return out.select("lead_id", F.col("new_rank").cast("int").alias("rank"), "broker_id", "match_score")

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brokerlane.operators import drift, experiments, features, matching, metrics, quality, repair, reports, sampling
+from brokerlane.operators import allocation, drift, experiments, features, matching, metrics, quality, repair, reports, sampling
 from brokerlane.sources.tables import TableSet
 
 RAW_TABLES = ["leads", "brokers", "assignments", "counterfactual"]
@@ -57,6 +57,12 @@ def eligible_brokers(spark: SparkSession, root: str) -> DataFrame:
     return matching.eligible_brokers(t.leads, t.brokers, t.region_adjacency)
 
 
+def allocate_leads(spark: SparkSession, root: str) -> DataFrame:
+    """One broker for each lead where the brokers' free capacity allows it, best matches first."""
+    t = _t(spark, root)
+    return allocation.allocate_leads(t.leads, t.brokers, t.region_adjacency)
+
+
 def top_brokers(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     return matching.top_brokers(t.leads, t.brokers, t.region_adjacency, t.assignments, k=10)
@@ -206,6 +212,9 @@ def validate_raw_tables(spark: SparkSession, root: str) -> DataFrame:
 
 
 def table_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Row count, column count and column types of each raw table."""
+    from brokerlane.plans import pipeline
+
     return quality.table_profile(spark, {n: t for n, t in pipeline.read_raw_or_none(spark, root).items() if t is not None})
 
 
