@@ -548,8 +548,15 @@ def training_history(spark: SparkSession, root: str) -> DataFrame:
     """Loss, ROC area and average precision of each training epoch on both splits, and the epoch that was kept."""
     from brokerlane.plans import pipeline
 
-    out, _, _ = pipeline.trained_model(spark, root)
-    return spark.read.parquet(out + "/model-history")
+    return pipeline.training_history(spark, root)
+
+
+def retrain_and_promote(spark: SparkSession, root: str) -> DataFrame:
+    """Publish a champion, train a challenger on newer attempts, and publish it too if it predicts the newest ones better."""
+    from brokerlane.plans import releases
+    from brokerlane.session import work_path
+
+    return releases.retrain_and_promote(_training(_t(spark, root)), releases.ModelStore(spark, work_path(spark, "model-store")))
 
 
 def tower_embeddings(spark: SparkSession, root: str) -> DataFrame:

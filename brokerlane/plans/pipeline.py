@@ -138,7 +138,7 @@ def train_and_score(spark: SparkSession, root: str, out_dir: str, params=None):
     return train_on_features(spark, out_dir, params)
 
 
-def train_on_features(spark: SparkSession, out_dir: str, params=None, name: str = "model"):
+def train_on_features(spark: SparkSession, out_dir: str, params=None, name: str = "model", measure_train: bool = True):
     """Train on the feature table under ``out_dir``; returns ``(scored_test, model)``.
 
     The model is saved as ``name`` and its history as ``name-history``.
@@ -146,7 +146,7 @@ def train_on_features(spark: SparkSession, out_dir: str, params=None, name: str
     feats = spark.read.parquet(posixpath.join(out_dir, "feature_matrix"))
     train = feats.filter(F.col("split") == "train")
     validation = feats.filter(F.col("split") == "validation")
-    fitted = tt.train_two_tower(train, validation, "converted", params)
+    fitted = tt.train_two_tower(train, validation, "converted", params, measure_train)
     model_path = posixpath.join(out_dir, name)
     fitted.save(spark, model_path)
     spark.createDataFrame(fitted.history, HISTORY).coalesce(1).write.mode("overwrite").parquet(f"{model_path}-history")
@@ -223,7 +223,7 @@ def shadow_scores(requests: DataFrame, brokers: DataFrame, broker_features: Data
 
 
 _PREPARED: dict[tuple, tuple[str, object]] = {}
-_TRAINED: dict[tuple, object] = {}
+_TRAINED: dict[tuple, tuple[object, str]] = {}
 
 
 def prepared_features(spark: SparkSession, root: str):
@@ -241,19 +241,31 @@ def prepared_features(spark: SparkSession, root: str):
     return _PREPARED[key]
 
 
-def trained_model(spark: SparkSession, root: str, params=None, name: str = "model"):
+def trained_model(spark: SparkSession, root: str, params=None):
     """``(out_dir, feature_state, model)`` for ``root``, trained once per prepared features and parameters."""
-    out, state = prepared_features(spark, root)
-    key = (out, params or tt.TrainParams())
+    return (*prepared_features(spark, root), _trained(spark, root, params)[0])
+
+
+def _trained(spark: SparkSession, root: str, params=None) -> tuple[object, str]:
+    """The model and the path it is saved under. Only the one with default parameters is measured on its own training rows."""
+    out, _ = prepared_features(spark, root)
+    plain = tt.TrainParams()
+    key = (out, params or plain)
     if key not in _TRAINED:
-        _TRAINED[key] = train_on_features(spark, out, params, name)[1]
-    return out, state, _TRAINED[key]
+        name = "model" if key[1] == plain else f"model-{len(_TRAINED)}"
+        _TRAINED[key] = train_on_features(spark, out, key[1], name, key[1] == plain)[1], posixpath.join(out, name)
+    return _TRAINED[key]
+
+
+def training_history(spark: SparkSession, root: str) -> DataFrame:
+    """The history saved beside the model with default parameters."""
+    return spark.read.parquet(f"{_trained(spark, root)[1]}-history")
 
 
 def release_models(spark: SparkSession, root: str):
     """``(broker_features, feature_state, models)``: one separately trained model per served version."""
     out, state = prepared_features(spark, root)
-    models = {v: trained_model(spark, root, p, f"model-{v}")[2] for v, p in RELEASES.items()}
+    models = {v: _trained(spark, root, p)[0] for v, p in RELEASES.items()}
     return spark.read.parquet(posixpath.join(out, "broker_features")), state, models
 
 
