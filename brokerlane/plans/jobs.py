@@ -566,6 +566,14 @@ def tower_embeddings(spark: SparkSession, root: str) -> DataFrame:
     return pipeline.tower_embeddings(spark, root)
 
 
+def nearest_brokers(spark: SparkSession, root: str) -> DataFrame:
+    """The ten brokers whose embeddings are most similar to each lead's."""
+    from brokerlane.plans import pipeline
+    from brokerlane.session import work_path
+
+    return pipeline.nearest_brokers(spark, root, work_path(spark, "nearest-brokers"))
+
+
 def model_feature_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Model features that the input lacks, and rows that enter the model with 0 for want of a value."""
     from brokerlane.plans import pipeline

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brokerlane.functions.joins import small_side
-from brokerlane.operators import experiments, features, quality, repair
+from brokerlane.operators import experiments, features, quality, repair, search
 from brokerlane.operators import model as tt
 from brokerlane.session import work_path
 from brokerlane.sources.tables import SCHEMAS, TableSet, read_table, table_path, write_tables
@@ -283,6 +283,21 @@ def tower_embeddings(spark: SparkSession, root: str) -> DataFrame:
     return lead_side.unionByName(broker_side)
 
 
+def nearest_brokers(spark: SparkSession, root: str, out_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` brokers most similar to each lead by the trained model's embeddings.
+
+    Writes the embeddings and the brokers' search index under ``out_dir``, and searches
+    with the index as saved.
+    """
+    path = posixpath.join(out_dir, "embeddings")
+    tower_embeddings(spark, root).write.partitionBy("side").parquet(path)
+    embeddings = spark.read.parquet(path)
+    index_path = posixpath.join(out_dir, "broker_index")
+    search.SimilarityIndex.build(embeddings.filter("side = 'broker'").select("id", "embedding"), index_path)
+    found = search.SimilarityIndex(spark, index_path).search(embeddings.filter("side = 'lead'"), k)
+    return found.select(F.col("query").alias("lead_id"), "rank", F.col("id").alias("broker_id"), "similarity")
+
+
 def feature_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Model features that the stored tables lack, and rows that enter the model with 0 for want of a value."""
     t = TableSet(spark, root)
