@@ -3,7 +3,8 @@
 Markup is stripped so that each block element is a line; what menus, notices and
 the like hold is left out. Text lengths are summed over a sliding window: where the
 sum first surges the main text begins, where it dives for good it ends, and all text
-between the two is kept.
+between the two is kept. Article and main elements give the exact bounds, unless the
+windows find far more text outside of them.
 """
 
 from __future__ import annotations
@@ -21,14 +22,18 @@ from brokerlane.llm.common import map_batches
 WINDOW = 3
 #: Characters in a window of the main text; on pages with little text, a share of the densest window is enough.
 SURGE, SURGE_SHARE = 50, 0.1
+#: Article elements with a smaller share of what lies outside are teasers of other pages.
+TEASER_SHARE = 0.25
 
 BLOCKS = frozenset(
     "address article blockquote body caption center dd details dir div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 head header hgroup "
     "hr html li main menu ol p pre section summary table tbody td tfoot th thead title tr ul".split()
 )
-DROPPED = frozenset("script style noscript template head nav header footer aside form button select textarea iframe object svg canvas dialog menu".split())
+DROPPED = frozenset("script style noscript template head nav header footer aside button select textarea iframe object svg canvas dialog menu".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 CONTENT = frozenset(("article", "main"))
+#: Elements that are often left unclosed before the content; comments and related stories can be articles themselves.
+LEFT_OPEN = frozenset(("nav", "menu", "header"))
 NOTICES = r"ads?|advert[a-z]*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|menu|modal|nav[a-z]*|newsletter|notice|popup|promo[a-z]*|related|share|sharing|sidebar|signup|social|sponsor[a-z]*|subscribe|toolbar|widget"
 #: What may stand beside a notice's word in a class name; others, as in has-sidebar or entry-header, say something about content.
 BESIDE = r"site|global|area|articles|bar|block|box|buttons?|container|form|icons|items?|links|list|posts|section|slot|unit|wrapper|wrap|\d+"
@@ -51,6 +56,8 @@ class Lines(HTMLParser):
         self.inside: list[bool] = []
         self.parts: list[str] = []
         self.dropping, self.depth, self.content = "", 0, 0
+        self.forms: list[tuple[int, int]] = []
+        self.form: int | None = None
 
     def end_line(self) -> None:
         if text := " ".join("".join(self.parts).split()):
@@ -65,11 +72,15 @@ class Lines(HTMLParser):
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self.dropping:
-            if tag in CONTENT and self.dropping != "template":  # an unclosed menu ends where the content begins
+            if tag == "main" and self.dropping != "template" or tag == "article" and self.dropping in LEFT_OPEN:  # an unclosed menu ends where the content begins
                 self.dropping = ""
             else:
                 self.depth += tag == self.dropping
                 return
+        if tag == "form":
+            self.blank()
+            self.form = len(self.lines)
+            return
         marks = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
         # A heading's own header inside an article belongs to the article, whatever its class.
         kept = tag in CONTENT or tag in ("html", "body") or (tag == "header" and self.content)
@@ -93,40 +104,60 @@ class Lines(HTMLParser):
             self.depth -= tag == self.dropping
             if not self.depth:
                 self.dropping = ""
+        elif tag == "form":
+            self.end_form()
         elif tag in BLOCKS:
             self.end_line()
             if tag in CONTENT:
                 self.content = max(0, self.content - 1)
 
+    def end_form(self) -> None:
+        self.end_line()
+        if self.form is not None:
+            self.forms.append((self.form, len(self.lines)))
+            self.form = None
+
+    def drop_forms(self) -> None:
+        """Blank the lines of forms. A form with most of the page's text in it is the page itself."""
+        self.end_form()
+        total = sum(map(len, self.lines))
+        for start, end in self.forms:
+            if 2 * sum(map(len, self.lines[start:end])) <= total or not any(len(t) > SURGE for t in self.lines[start:end]):
+                self.lines[start:end] = [""] * (end - start)
+
     def handle_data(self, data: str) -> None:
         if not self.dropping:
             self.parts.append(data)
 
 
-def main_text(html: str) -> str:
-    """The main text of a page, its blocks joined by line feeds; empty if there is none.
+def dense_part(lines: list[str]) -> list[str]:
+    """The lines from the first surge of text to its last dive; empty ones mark dropped elements.
 
-    If the page marks its content as article or main elements, that is all they hold.
-    Otherwise it begins and ends at dropped elements, so that short lines next to it stay.
+    The part begins and ends at dropped elements, so that short lines next to it stay.
     """
-    page = Lines()
-    page.feed(html)
-    page.close()
-    page.end_line()
-    if marked := [t for t, inside in zip(page.lines, page.inside, strict=True) if inside and t]:
-        return "\n".join(marked)
-    filled = [i for i, t in enumerate(page.lines) if t]
-    sizes = [len(page.lines[i]) for i in filled]
+    filled = [i for i, t in enumerate(lines) if t]
+    sizes = [len(lines[i]) for i in filled]
     sums = [sum(sizes[i : i + WINDOW]) for i in range(max(1, len(sizes) - WINDOW + 1))]
     dense = [i for i, n in enumerate(sums) if n > min(SURGE, SURGE_SHARE * max(sums))]
     if not dense:
-        return ""
+        return []
     start, end = filled[dense[0]], filled[min(dense[-1] + WINDOW, len(filled)) - 1]
-    while start and page.lines[start - 1]:
+    while start and lines[start - 1]:
         start -= 1
-    while end + 1 < len(page.lines) and page.lines[end + 1]:
+    while end + 1 < len(lines) and lines[end + 1]:
         end += 1
-    return "\n".join(t for t in page.lines[start : end + 1] if t)
+    return [t for t in lines[start : end + 1] if t]
+
+
+def main_text(html: str) -> str:
+    """The main text of a page, its blocks joined by line feeds; empty if there is none."""
+    page = Lines()
+    page.feed(html)
+    page.close()
+    page.drop_forms()
+    marked = [t for t, inside in zip(page.lines, page.inside, strict=True) if inside and t]
+    around = dense_part(["" if inside else t for t, inside in zip(page.lines, page.inside, strict=True)])
+    return "\n".join(marked if sum(map(len, marked)) > TEASER_SHARE * sum(map(len, around)) else around)
 
 
 def extract(pages: DataFrame) -> DataFrame:

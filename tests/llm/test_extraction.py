@@ -142,6 +142,25 @@ def test_class_names_of_content():
     assert main_text.main_text('<div class="content has-sidebar"><p>Some text.</p><div class="sidebar">Links</div></div>') == "Some text."
 
 
+def test_articles_that_are_not_the_article():
+    body = "<h1>A heading</h1>" + "<p>Some words of the text itself.</p>" * 5
+    text = "\n".join(["A heading"] + ["Some words of the text itself."] * 5)
+    comments = '<section class="comments"><article><p>A reader wrote this.</p></article><article><p>And this.</p></article></section>'
+    cards = '<div class="related-posts"><article><h2>Another story</h2></article></div><aside><article>One more</article></aside>'
+    assert main_text.main_text(f"<article>{body}{comments}</article>{comments}{cards}") == text
+    assert main_text.main_text(f"<main>{body}{cards}</main>") == text
+    assert main_text.main_text(f"<div>{body}</div><article><h2>Teaser</h2></article>") == text
+
+
+def test_a_page_inside_a_form():
+    body = "<h1>A heading</h1>" + "<p>Some words of the text itself, which is the longest line of this page.</p>" * 3
+    sign_up = "<form><p>Get our letter</p><input name=mail><button>Go</button></form>"
+    for page in (body, f"<article>{body}</article>"):
+        assert main_text.main_text(f"<form action=x><nav>Home</nav>{page}<footer>Imprint</footer></form>") == main_text.main_text(page)
+        assert main_text.main_text(sign_up + page + sign_up) == main_text.main_text(page)
+    assert main_text.main_text(sign_up) == ""
+
+
 def test_pages(spark):
     pages = spark.createDataFrame([(1, "u", PAGE), (2, None, None), (2, "v", "<p>x</p>"), (None, "w", "")], "page_id long, url string, html string")
     got = {(r.page_id, r.url, r.text, r.n_chars) for r in main_text.extract(pages).collect()}
