@@ -30,7 +30,9 @@ MIN_SHARE = 2e-7
 #: Nats per kind of next byte that a context must gain over its suffix.
 GAIN = 2.0
 #: Counts are handed on when a task holds so many.
-HELD = 3_000_000
+HELD = 2_000_000
+#: Counts that are merged at once.
+MERGED = 200_000
 #: Windows in a part of the tree, on average.
 PART = 250_000
 #: Windows that a task holds before it hands them on to be joined.
@@ -76,8 +78,17 @@ def windows(texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    keys, place = np.unique(np.concatenate([k for k, _ in parts]), return_inverse=True)
-    return keys, np.bincount(place, np.concatenate([n for _, n in parts])).astype(np.int64)
+    """Add up counts by key. Keys are in order, so they are merged range by range, with little memory beside the result."""
+    longest = max((k for k, _ in parts), key=len)
+    ranges = sum(len(k) for k, _ in parts) // MERGED + 1
+    cuts = longest[np.arange(1, ranges) * len(longest) // ranges]
+    edges = [[0, *np.searchsorted(k, cuts).tolist(), len(k)] for k, _ in parts]
+    merged = []
+    for i in range(ranges):
+        own = [(k[e[i] : e[i + 1]], n[e[i] : e[i + 1]]) for (k, n), e in zip(parts, edges, strict=True)]
+        keys, place = np.unique(np.concatenate([k for k, _ in own]), return_inverse=True)
+        merged.append((keys, np.bincount(place, np.concatenate([n for _, n in own]), len(keys)).astype(np.int64)))
+    return np.concatenate([k for k, _ in merged]), np.concatenate([n for _, n in merged])
 
 
 def corpus_counts(texts: DataFrame) -> DataFrame:
