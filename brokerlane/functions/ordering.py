@@ -22,18 +22,13 @@ def range_count(n_rows: int) -> int:
 
 
 def range_bucket(c: Column, bounds: list) -> Column:
-    """Number of ``bounds`` (sorted ascending) that are <= c, as a balanced ``when`` tree."""
-
-    def tree(lo: int, hi: int) -> Column:
-        if lo > hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(c >= F.lit(bounds[mid]), tree(mid + 1, hi)).otherwise(tree(lo, mid - 1))
-
+    """Number of ``bounds`` (sorted ascending) that are <= c, by binary search in a constant array; 0 for NULL."""
     # Without bounds every row is in range 0; the expression stays a column so joins on it remain equi-joins.
-    if bounds:
-        return tree(0, len(bounds) - 1)
-    return F.coalesce(F.length(c.cast("string")) * F.lit(0), F.lit(0))
+    if not bounds:
+        return F.coalesce(F.length(c.cast("string")) * F.lit(0), F.lit(0))
+    ordered = F.array(*map(F.lit, bounds))
+    steps = F.array(*(F.lit(1 << i) for i in reversed(range(len(bounds).bit_length()))))
+    return F.aggregate(steps, F.lit(0), lambda passed, step: F.when(F.get(ordered, passed + step - 1) <= c, passed + step).otherwise(passed))
 
 
 def sample_bounds(df: DataFrame, key: Column, n_rows: int, n_buckets: int, seed: int = 17) -> list:
