@@ -109,7 +109,7 @@ def prepare_features(spark: SparkSession, root: str, out_dir: str, assigned_only
     repair.broker_utilization(known, t.assignments).write.mode("overwrite").parquet(posixpath.join(out_dir, "broker_features"))
     rows = repair.training_table(t.assignments, t.leads, t.brokers)
     if assigned_only:
-        rows = rows.filter(F.col("is_assigned") == 1)
+        rows, _ = repair.split_assigned(rows)
     rows = rows.filter(F.col("converted").isNotNull())
     # The split counts, samples and numbers its input: give it the star join written once, not three times.
     rows_path = posixpath.join(out_dir, "training_rows.parquet")

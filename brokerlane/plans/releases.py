@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brokerlane.functions.ordering import fixed_width_int, global_positions, sortable_text, timestamp_text
-from brokerlane.operators import features, metrics
+from brokerlane.operators import features, metrics, repair
 from brokerlane.operators import model as tt
 from brokerlane.session import written
 
@@ -129,7 +129,8 @@ def retrain_and_promote(training: DataFrame, store: ModelStore, params: tt.Train
     model may learn from.
     """
     params = params or tt.TrainParams(epochs=12)
-    attempts = written(in_order_of_time(training.filter("is_assigned = 1 and converted is not null")), "attempts")
+    real, _ = repair.split_assigned(training)
+    attempts = written(in_order_of_time(real.filter("converted is not null")), "attempts")
     n = attempts.count()
     if n * CHAMPION_PERCENT < 100:
         raise ValueError(f"{n} attempts are too few to learn from")
