@@ -23,9 +23,18 @@ MASKS = ("11010111", "1100101011", "10110010011")
 #: A passage of so many equal words, with at most one in five replaced, is an overlap; of shorter items, four in five words.
 MIN_WORDS = 12
 MIN_SHARE = 0.8
+#: Items shorter than the shortest mask have to occur word for word, and those of fewer than this many words as a whole text.
+MIN_PASSAGE = 5
 #: Words of the benchmark that are held in memory at once; a larger benchmark is searched for in several blocks.
 BLOCK_WORDS = 2_000_000
 TABLE_BITS = 22
+#: Shared seeds that are held at once; a word repeated in both texts matches itself everywhere.
+MAX_PAIRS = 1_000_000
+
+
+def masks_for(n: int) -> tuple[str, ...]:
+    """The masks that find an item of ``n`` words: an item shorter than all of ``MASKS`` is one seed."""
+    return MASKS if n >= len(MASKS[0]) else ("1" * n,) * (n > 0)
 
 
 def seeds(h: np.ndarray, mask: str) -> np.ndarray:
@@ -49,31 +58,35 @@ class Benchmark:
     seeds: np.ndarray
     at: np.ndarray  # the word where a seed begins
     known: np.ndarray  # by the leading bits of a seed
+    masks: list[str]
 
     @staticmethod
     def of(items: list[int], texts: list[bytes]) -> Benchmark:
         rows = [WORD_HASHES.of(words(t)) for t in texts]
         starts = np.cumsum([0, *map(len, rows)])
-        found = [(seeds(r, m), s) for r, s in zip(rows, starts, strict=False) for m in MASKS]
+        found = [(seeds(r, m), s) for r, s in zip(rows, starts, strict=False) for m in masks_for(len(r))]
         every = np.concatenate([np.zeros(0, np.uint64), *(f for f, _ in found)])
         at = np.concatenate([np.zeros(0, np.int64), *(s + np.arange(len(f)) for f, s in found)])
         order = np.argsort(every, kind="stable")
         known = np.zeros(1 << TABLE_BITS, bool)
         known[every >> np.uint64(64 - TABLE_BITS)] = True
-        return Benchmark(np.array(items, np.int64), starts, np.concatenate([np.zeros(0, np.uint64), *rows]), every[order], at[order], known)
+        return Benchmark(np.array(items, np.int64), starts, np.concatenate([np.zeros(0, np.uint64), *rows]), every[order], at[order], known, sorted({m for r in rows for m in masks_for(len(r))}))
 
     def alignments(self, h: np.ndarray) -> np.ndarray:
         """Distinct (word of ``h`` less word of the benchmark, item) of all shared seeds."""
-        pairs = []
-        for mask in MASKS:
+        found = [np.zeros(0, np.int64)]
+        for mask in self.masks:
             own = seeds(h, mask)
             where = np.flatnonzero(self.known[own >> np.uint64(64 - TABLE_BITS)])
             low, high = np.searchsorted(self.seeds, own[where]), np.searchsorted(self.seeds, own[where], "right")
-            times = high - low
-            place = np.repeat(where, times)
-            at = self.at[np.repeat(low - np.cumsum(times) + times, times) + np.arange(times.sum())]
-            pairs.append(np.stack([place - at, np.searchsorted(self.starts, at, "right") - 1], axis=1))
-        return np.unique(np.concatenate(pairs), axis=0)
+            ends = np.cumsum(high - low)
+            cuts = np.searchsorted(ends, np.arange(MAX_PAIRS, ends[-1] if len(ends) else 0, MAX_PAIRS))
+            for part in np.split(np.arange(len(where)), cuts):
+                times = (high - low)[part]
+                at = self.at[np.repeat(low[part] - np.cumsum(times) + times, times) + np.arange(times.sum())]
+                item = np.searchsorted(self.starts, at, "right") - 1
+                found.append(np.unique((np.repeat(where[part], times) - at) * len(self.items) + item))
+        return np.stack(np.divmod(np.unique(np.concatenate(found)), max(len(self.items), 1)), axis=1)
 
     def overlap(self, h: np.ndarray, low: int, high: int, shift: int, item: int) -> tuple[int, int, int] | None:
         """Start in ``h``, length and equal words of the best passage within [low, high) on one alignment, if it is an overlap."""
@@ -82,6 +95,9 @@ class Benchmark:
         if not len(same):
             return None
         size = self.starts[item + 1] - self.starts[item]
+        if size < len(MASKS[0]):
+            whole = len(same) == size and same.all() and (size >= MIN_PASSAGE or high - low == size)
+            return (int(first - low), int(size), int(size)) if whole else None
         for loss in (1, 2, 4):  # a replaced word costs so many equal ones: the longer passage first, then the purer
             total = np.concatenate([[0], np.cumsum(np.where(same, 1, -loss))])
             end = int((total - np.minimum.accumulate(total)).argmax())
@@ -125,8 +141,9 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     """One row per document and benchmark item that share a passage: doc_id, item_id, start and length in words, equal_words.
 
     Words stand between ASCII white space, with A-Z in lower case. Null and empty
-    texts share nothing; neither do items of fewer words than the shortest mask.
-    Repeated rows are reported as often as they occur.
+    texts share nothing. Items of fewer than eight words are found word for word, and
+    those of fewer than five only where they are the whole text, since so few words
+    occur by chance. Repeated rows are reported as often as they occur.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     names = ["doc_id", "item_id", "start", "length", "equal_words"]

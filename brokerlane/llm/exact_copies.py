@@ -53,8 +53,8 @@ def _all_marked(filled: np.ndarray, shas: pa.Array) -> np.ndarray:
 def repeated_bits(hashed: DataFrame, rows: int, max_bits: int = MAX_BITS) -> np.ndarray:
     """First pass: the packed bits that more than one row marked, ``BITS_PER_ROW`` per row, ``max_bits`` at most.
 
-    Every task marks its rows in segments of its own; the segments of all tasks are
-    then merged, one group per segment, so no task holds more than its share.
+    Every task marks its rows in packed segments of its own, twice the filter's size at
+    most; the segments of all tasks are then merged, one group per segment.
     """
     bits = 1 << min(max(rows * BITS_PER_ROW, 1024).bit_length(), max_bits.bit_length() - 1)
     segment = min(bits, SEGMENT_BITS)
@@ -68,11 +68,14 @@ def repeated_bits(hashed: DataFrame, rows: int, max_bits: int = MAX_BITS) -> np.
                 for s in np.unique(where // segment):
                     own = where // segment == s
                     at = (where[own] % segment).astype(np.int64)
-                    seen, again = once.setdefault(int(s), np.zeros(segment, bool)), twice.setdefault(int(s), np.zeros(segment, bool))
-                    again[at] |= seen[at] | (count[own] > 1)
-                    seen[at] = True
+                    byte, bit = at >> 3, (128 >> (at & 7)).astype(np.uint8)
+                    if s not in once:
+                        once[s], twice[s] = np.zeros((2, segment // 8), np.uint8)
+                    before = (once[s][byte] & bit > 0) | (count[own] > 1)
+                    np.bitwise_or.at(twice[s], byte[before], bit[before])
+                    np.bitwise_or.at(once[s], byte, bit)
         for s in once:
-            pack = [[zlib.compress(np.packbits(x[s]).tobytes(), 1)] for x in (once, twice)]
+            pack = [[zlib.compress(x[s].tobytes(), 1)] for x in (once, twice)]
             yield pa.RecordBatch.from_arrays([pa.array([s], pa.int64()), *(pa.array(x, pa.binary()) for x in pack)], ["segment", "once", "twice"])
 
     def merge(parts: pa.Table) -> pa.Table:

@@ -13,7 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brokerlane.llm.common import WORD_HASHES, join_groups, map_batches, mix, stored, text_chunks, words
@@ -27,6 +27,8 @@ BANDS, ROWS = 44, 5
 BITMAP_WORDS = 32
 #: Shingles per block of a tile, 16 MB of hashes.
 BLOCK_SHINGLES = 2_000_000
+#: What a set weighs in a block at least, so that a block holds 8,000 sets at most and a tile's pairs are bounded too.
+LEAST_WEIGHT = 250
 #: Bits that ``bitmap_construct_agg`` gathers in one value.
 SEGMENT_BITS = 1 << 15
 
@@ -65,7 +67,7 @@ def band_keys(sets: list[np.ndarray]) -> np.ndarray:
 
 
 def signatures(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Per row: doc_id, n_shingles, node and the keys of its bands, of which texts without words have none."""
+    """Per row: doc_id, text_hash, n_shingles, node and the keys of its bands, of which texts without words have none."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in text_chunks(batches, "text"):
@@ -75,10 +77,10 @@ def signatures(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
             keys = band_keys(filled).view(np.int64).ravel() if filled else np.zeros(0, np.int64)
             ends = np.concatenate([[0], np.cumsum(BANDS * (sizes > 0))]).astype(np.int32)
             lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(keys))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array([node_of(s) for s in sets], pa.int64()), lists], ["doc_id", "n_shingles", "node", "bands"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text_hash"), pa.array(sizes, pa.int64()), pa.array([node_of(s) for s in sets], pa.int64()), lists], ["doc_id", "text_hash", "n_shingles", "node", "bands"])
 
-    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    return map_batches(rows, sign, "doc_id long, n_shingles long, node long, bands array<long>")
+    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.xxhash64(text_col).alias("text_hash"), F.col(text_col).alias("text"))
+    return map_batches(rows, sign, "doc_id long, text_hash long, n_shingles long, node long, bands array<long>")
 
 
 def candidate_groups(nodes: DataFrame) -> DataFrame:
@@ -120,11 +122,11 @@ def sets_of(docs: DataFrame, groups: DataFrame, text_col: str) -> DataFrame:
 def tiles(members: DataFrame) -> DataFrame:
     """(node, tile) for ``members`` (node, component, n_shingles): all similar pairs of a component meet in a tile.
 
-    A component within ``BLOCK_SHINGLES`` is one tile. A larger one is cut into bands
+    A component that weighs ``BLOCK_SHINGLES`` at most is one tile. A larger one is cut into bands
     whose set sizes span a factor of 100/``PERCENT``, and these into blocks; similar
     sets lie in the same band or in neighbours, so tiles are pairs of such blocks.
     """
-    total = F.sum("n_shingles")
+    total = F.sum(F.greatest("n_shingles", F.lit(LEAST_WEIGHT)))
     whole = members.groupBy("component").agg(total.alias("weight"), F.count(F.lit(1)).alias("members"))
     count = members.count()
     sized = join_groups(members, whole, ["component"], "members", count)
@@ -171,16 +173,12 @@ def _tile_links(tile: pa.Table) -> pa.Table:
     return pa.table({"a": pa.array([nodes[i] for i, _ in found], pa.int64()), "b": pa.array([nodes[j] for _, j in found], pa.int64())})
 
 
-def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per row of ``docs``: doc_id, n_shingles and component_id, the least id that links lead to.
-
-    Two texts link when their shingle sets have ``PERCENT`` of their union in common.
-    A null text, or one without words, has no shingles and no links; its component is
-    its own id. Null ids name a component only if it has no other.
-    """
+def classes(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """Per row: doc_id, text_hash, n_shingles, component_id, and ``kept`` for the row of the least id and hash in its component."""
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
     signed = stored(signatures(docs, id_col, text_col), "signatures")
     filled = signed.where("n_shingles > 0")
-    nodes = stored(filled.groupBy("node").agg(F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands"), F.min("doc_id").alias("least"), F.count(F.lit(1)).alias("copies")), "nodes")
+    nodes = stored(filled.groupBy("node").agg(F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands"), F.min(row).alias("least"), F.count(F.lit(1)).alias("copies")), "nodes")
     groups = stored(candidate_groups(nodes), "groups")
     placed = tiles(groups.join(nodes.select("node", "n_shingles"), "node"))
     sets = sets_of(docs, groups, text_col).groupBy("node").agg(F.first("shingles").alias("shingles"))
@@ -188,14 +186,36 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     found = ship.groupBy("tile").applyInArrow(_tile_links, "a long, b long")
     linked = nodes.select("node", "least", "copies").join(connected_components(found), "node", "left").withColumn("component", F.coalesce("component", "node"))
     linked = stored(linked, "components")
-    named = linked.groupBy("component").agg(F.min("least").alias("component_id"), F.count(F.lit(1)).alias("n"))
-    classes = join_groups(linked, named, ["component"], "n", nodes.count()).select("node", "copies", "component_id")
-    known = join_groups(filled.select("node", "doc_id", "n_shingles"), classes, ["node"], "copies", signed.count())
-    alone = signed.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
-    return known.select("doc_id", "n_shingles", "component_id").unionByName(alone)
+    named = linked.groupBy("component").agg(F.min("least").alias("first"), F.count(F.lit(1)).alias("n"))
+    firsts = join_groups(linked, named, ["component"], "n", nodes.count()).select("node", "copies", "first")
+    known = join_groups(filled.select("node", "doc_id", "text_hash", "n_shingles"), firsts, ["node"], "copies", signed.count())
+    known = known.select("doc_id", "text_hash", "n_shingles", F.col("first.doc_id").alias("component_id"), (row == F.col("first")).alias("kept"))
+    alone = signed.where("n_shingles = 0").select("doc_id", "text_hash", "n_shingles", F.col("doc_id").alias("component_id"), F.lit(True).alias("kept"))
+    return known.unionByName(alone)
+
+
+def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One row per row of ``docs``: doc_id, n_shingles and component_id, the least id that links lead to.
+
+    Two texts link when their shingle sets have ``PERCENT`` of their union in common.
+    A null text, or one without words, has no shingles and no links; its component is
+    its own id. Null ids name a component only if it has no other.
+    """
+    return classes(docs, id_col, text_col).select("doc_id", "n_shingles", "component_id")
 
 
 def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with the row of the least id from each group of linked texts; texts without words stay. All columns as they were."""
-    gone = near_copies(docs, id_col, text_col).where("doc_id != component_id").select(F.col("doc_id").alias("_gone"))
-    return docs.join(gone, docs[id_col].cast("long") == F.col("_gone"), "left_anti")
+    """``docs`` with one row from each group of linked texts, that of the least id; texts without words stay. All columns as they were.
+
+    Rows are told apart by id and text, so an id that stands for several texts loses
+    only the copies among them. Of rows that repeat both, one stays.
+    """
+    rows = stored(classes(docs, id_col, text_col).where("n_shingles > 0").select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), "kept"), "rows")
+    gone = stored(rows.where(~F.col("kept")).drop("kept").distinct(), "gone")
+    repeated = stored(rows.where("kept").groupBy("_id", "_hash").count().where("count > 1").drop("count"), "repeated")
+
+    def same(keys: DataFrame) -> Column:
+        return docs[id_col].cast("long").eqNullSafe(keys["_id"]) & (F.xxhash64(docs[text_col]) == keys["_hash"])
+
+    once = docs.join(repeated, same(repeated), "left_semi").groupBy(F.col(id_col), F.xxhash64(text_col)).agg(F.first(F.struct(*docs.columns)).alias("_row"))
+    return docs.join(gone, same(gone), "left_anti").join(repeated, same(repeated), "left_anti").unionByName(once.select("_row.*"))

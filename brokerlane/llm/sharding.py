@@ -58,19 +58,32 @@ def hilbert_index(cells: list[Column], bits: int = BITS) -> Column:
     return F.aggregate(levels, start, descend, lambda at: at["index"])
 
 
-def leading_number(text: Column) -> Column:
-    """The first seven bytes of a string as a number, which keeps the order of strings; null is 0."""
-    return F.coalesce(F.conv(F.rpad(F.hex(F.substring(text.cast("binary"), 1, 7)), 14, "0"), 16, 10).cast("long"), F.lit(0).cast("long"))
+def numeric_cuts(rows: DataFrame, dims: list[str], bits: int) -> dict[str, list]:
+    """Approximate quantiles of each column, so that cells hold about equally many rows."""
+    steps = [i / (1 << bits) for i in range(1, 1 << bits)]
+    cuts = rows.agg(*[F.percentile_approx(d, steps, 1000).alias(d) for d in dims]).first()
+    return {d: sorted(set(cuts[d] or [])) for d in dims}
+
+
+def string_cuts(rows: DataFrame, dim: str, bits: int) -> list[str]:
+    """The last value of each of 2**bits ranges of distinct strings, whole strings in byte order."""
+    ranges = rows.select(dim).where(F.col(dim).isNotNull()).distinct().repartitionByRange(1 << bits, dim)
+    last = ranges.select(F.spark_partition_id().alias("_range"), dim).groupBy("_range").agg(F.max(dim).alias("last"))
+    return sorted((r["last"] for r in last.collect()), key=str.encode)[:-1]
 
 
 def quantised(rows: DataFrame, dims: list[str], bits: int = BITS) -> list[Column]:
-    """Each numeric column as the number of its quantiles below the value, so that cells hold about equally many rows."""
-    steps = [i / (1 << bits) for i in range(1, 1 << bits)]
-    cuts = rows.agg(*[F.percentile_approx(d, steps, 1000).alias(d) for d in dims]).first()
+    """Each column, numeric or string, as the number of its cut points below the value, spread over 2**bits cells; null is 0."""
+    strings = [d for d, kind in rows.select(*dims).dtypes if kind == "string"]
+    cuts = {d: string_cuts(rows, d, bits) for d in strings}
+    if numbers := [d for d in dims if d not in strings]:
+        cuts |= numeric_cuts(rows, numbers, bits)
 
     def cell(dim: str) -> Column:
-        bounds = F.array(*[F.lit(float(c)) for c in sorted(set(cuts[dim] or [0]))])
-        return F.size(F.filter(bounds, lambda cut: cut < F.col(dim)))
+        if not cuts[dim]:
+            return F.lit(0)
+        below = F.size(F.filter(F.array(*map(F.lit, cuts[dim])), lambda cut: cut < F.col(dim)))
+        return F.floor(below * (1 << bits) / (len(cuts[dim]) + 1)).cast("int")
 
     return [cell(d) for d in dims]
 
@@ -107,8 +120,8 @@ def shard(docs: DataFrame, shards: int = 24, id_col: str = "doc_id", text_col: s
         F.col(id_col).cast("long").alias("doc_id"),
         (F.octet_length(text) + 8).cast("long").alias("size"),
         F.crc32(text.cast("binary")).alias("text_crc32"),
-        leading_number(F.col("source")).alias("_source"),
-        leading_number(F.col("lang")).alias("_lang"),
+        F.col("source").alias("_source"),
+        F.col("lang").alias("_lang"),
         *[F.col(c).alias(f"_extra_{i}") for i, c in enumerate(extra)],
     )
     placed, total = curve_positions(rows, ["_source", "_lang", "size"], ["size", "doc_id", "text_crc32"])
@@ -121,6 +134,13 @@ def shard(docs: DataFrame, shards: int = 24, id_col: str = "doc_id", text_col: s
 
 
 def write_shards(docs: DataFrame, path: str, shards: int = 24) -> None:
-    """Write ``docs`` under ``path``, one folder of files in slot order per shard, with all columns."""
-    placed = shard(docs, shards, extra=tuple(c for c in docs.columns if c not in ("doc_id", "size", "text_crc32", "shard", "slot")))
-    placed.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+    """Write ``docs`` under ``path``, one folder of files in slot order per shard, with all columns as they were.
+
+    The folders are named ``shard=0`` and so on, with underscores after ``shard`` if ``docs`` has such a column itself.
+    """
+    folder = "shard"
+    while folder in map(str.lower, docs.columns):
+        folder += "_"
+    placed = shard(docs.withColumn("_document", F.struct(*docs.columns)), shards, extra=("_document",))
+    ordered = placed.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
+    ordered.select("_document.*", F.col("shard").alias(folder)).write.partitionBy(folder).parquet(path)

@@ -99,6 +99,22 @@ def test_near_copies_of_given_tables(spark, sf_mid):
     assert {tuple(r) for r in near_copies.near_copies(docs).collect()} == expected_components(rows)
 
 
+def test_near_copies_are_dropped_by_row(spark):
+    text = " ".join(f"w{i}" for i in range(100))
+    near, other = text.replace("w50", "x"), " ".join(f"v{i}" for i in range(100))
+    rows = [(3, text), (5, near), (5, other), (6, other), (6, other), (7, "alone here"), (7, "alone here"), (8, None), (8, None), (None, near), (None, "no id"), (None, "no id")]
+    docs = spark.createDataFrame([(i, t, 1, "k") for i, t in rows], "doc_id long, text string, _id int, kept string")
+    kept = near_copies.drop_near_copies(docs)
+    assert kept.columns == docs.columns
+    assert sorted(map(str, ((r.doc_id, r.text) for r in kept.collect()))) == sorted(map(str, [(3, text), (5, other), (7, "alone here"), (8, None), (8, None), (None, "no id")]))
+
+
+def test_many_small_sets_are_spread_over_tiles(spark):
+    members = spark.range(20_000).selectExpr("id AS node", "1L AS component", "20L AS n_shingles")
+    sizes = near_copies.tiles(members).groupBy("tile").count().collect()
+    assert len(sizes) > 1 and max(r["count"] for r in sizes) < 2.2 * near_copies.BLOCK_SHINGLES / near_copies.LEAST_WEIGHT
+
+
 def test_empty_tables(spark):
     none = documents(spark, ["x"]).where("false")
     assert exact_copies.copy_groups(none).count() == exact_copies.drop_copies(none).count() == 0

@@ -9,6 +9,7 @@ import random
 import re
 import zlib
 
+import pyarrow.parquet as pq
 import pytest
 
 from brokerlane.llm import contamination, main_text, personal_data, sharding
@@ -54,6 +55,24 @@ def test_written_shards_hold_all_rows(spark, tmp_path):
     assert back.count() == docs.count() and back.select("shard").distinct().count() == 5
 
 
+def test_written_shards_keep_columns_with_clashing_names(spark, tmp_path):
+    docs = spark.range(40).selectExpr("id AS doc_id", "repeat('x', int(id)) AS text", "'s' AS source", "'en' AS lang", "'own' AS size", "id * 2 AS shard", "'a' AS slot", "1 AS text_crc32")
+    sharding.write_shards(docs, str(tmp_path / "out"), 3)
+    back = spark.read.parquet(str(tmp_path / "out"))
+    assert back.columns == [*docs.columns, "shard_"]
+    assert sorted(back.select(docs.columns).collect()) == sorted(docs.collect())
+    slots = {r.doc_id: (r.shard, r.slot) for r in sharding.shard(docs, 3).collect()}
+    for file in (tmp_path / "out").glob("*/*.parquet"):
+        ids = pq.read_table(file, columns=["doc_id"], partitioning=None)["doc_id"].to_pylist()
+        assert [slots[i] for i in ids] == sorted(slots[i] for i in ids)
+
+
+def test_sources_with_a_common_beginning_are_told_apart(spark):
+    docs = spark.range(400).selectExpr("id AS doc_id", "'text' AS text", "concat('https://www.example.org/', id % 4) AS source", "'en' AS lang")
+    rows = sharding.shard(docs, 4, extra=("source",)).collect()
+    assert len({(r.shard, r.source) for r in rows}) == 4
+
+
 PLAIN = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
     "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
@@ -191,4 +210,24 @@ def test_passages_survive_replaced_words(spark, monkeypatch):
         clean = contamination.drop_contaminated(docs, benchmark)
         assert clean.columns == docs.columns and {r.doc_id for r in clean.collect()} == set(range(len(values))) - set(planted)
     assert contamination.contaminated(docs, benchmark.where("false")).count() == 0
+
+
+def test_short_items_are_found_word_for_word(spark):
+    benchmark = spark.createDataFrame([(1, "What is the capital of France?"), (2, "Name it"), (3, "one two three four five")], "item_id long, text string")
+    docs = documents(spark, ["so: what IS the capital\nof France? Paris", "what is the capital of Spain?", "name  it", "please name it now", "one two three four", "five and one two three four", "five", "one two three four five"])
+    assert {(r.doc_id, r.item_id, r.start, r.length) for r in contamination.contaminated(docs, benchmark).collect()} == {(0, 1, 1, 6), (2, 2, 0, 2), (7, 3, 0, 5)}
+
+
+def test_a_word_repeated_on_both_sides(monkeypatch):
+    block = contamination.Benchmark.of([1, 2], [b"no " * 50, b" ".join(b"w%d" % i for i in range(30))])
+    text = b"no " * 3000 + b" ".join(b"w%d" % i for i in range(30))
+    hits = list(contamination.find(block, [text]))
+    assert [h[:2] + h[3:] for h in hits] == [(0, 1, 50, 50), (0, 2, 30, 30)]
+    monkeypatch.setattr(contamination, "MAX_PAIRS", 100)
+    assert list(contamination.find(block, [text])) == hits
+
+
+def test_no_benchmark_or_no_documents(spark):
+    docs, benchmark = documents(spark, texts()), spark.createDataFrame([(1, "some words")], "item_id long, text string")
+    assert contamination.contaminated(docs, benchmark.where("false")).count() == 0
     assert contamination.contaminated(docs.where("false"), benchmark).count() == 0
