@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brokerlane.operators import allocation, drift, experiments, features, matching, metrics, quality, repair, reports, sampling
+from brokerlane.operators import allocation, drift, experiments, features, labels, matching, metrics, quality, repair, reports, sampling
 from brokerlane.sources.tables import TableSet
 
 RAW_TABLES = ["leads", "brokers", "assignments", "counterfactual"]
@@ -345,6 +345,17 @@ def ab_results(spark: SparkSession, root: str) -> DataFrame:
     return experiments.ab_results(t.exposures, t.conversions)
 
 
+def label_exposures(spark: SparkSession, root: str) -> DataFrame:
+    """Labelled training rows from served predictions, written apart from those whose outcome is still open; returns both."""
+    from brokerlane.session import work_path
+
+    t = _t(spark, root)
+    labelled = labels.label_exposures(t.exposures, t.conversions, t.leads, t.brokers)
+    folder = work_path(spark, "labelled_exposures")
+    labels.write_labelled(labelled, folder)
+    return spark.read.parquet(folder).select(labelled.columns)
+
+
 def ab_lift(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     return experiments.ab_lift(experiments.ab_results(t.exposures, t.conversions))

@@ -50,16 +50,23 @@ def run_available(query_builder, checkpoint: str, trigger_once: bool = True):
     return q
 
 
-def _latest_batch(spark: SparkSession, folder: str, before: int | None = None) -> int | None:
-    """Largest batch id written under ``folder`` (optionally below ``before``), or None."""
+def _previous_batch(spark: SparkSession, folder: str, batch_id: int) -> DataFrame | None:
+    """What the batch before ``batch_id`` wrote, or None for the first.
+
+    Spark numbers batches without gaps and starts one only after the last has
+    finished, so its folder is known without looking at the others.
+    """
+    return spark.read.parquet(posixpath.join(folder, f"{BATCH_COL}={batch_id - 1}")) if batch_id else None
+
+
+def _latest_batch(spark: SparkSession, folder: str) -> int | None:
+    """Largest batch id written under ``folder``, or None."""
     try:
         df = spark.read.parquet(folder)
     except AnalysisException as e:
         if e.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             raise
         return None  # nothing written yet
-    if before is not None:
-        df = df.filter(F.col(BATCH_COL) < before)
     row = df.agg(F.max(BATCH_COL)).first()
     return row[0] if row else None
 
@@ -218,10 +225,9 @@ def stream_ab_totals_from(spark: SparkSession, events: DataFrame, out_dir: str)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         add = batch.groupBy("model_version").agg(F.sum("d_exposures").alias("e"), F.sum("d_conversions").alias("c"))
-        prev_id = _latest_batch(spark, totals_dir, before=batch_id)
-        if prev_id is not None:
-            prev = spark.read.parquet(totals_dir).filter(F.col(BATCH_COL) == prev_id).select("model_version", "e", "c")
-            add = prev.unionByName(add).groupBy("model_version").agg(F.sum("e").alias("e"), F.sum("c").alias("c"))
+        before = _previous_batch(spark, totals_dir, batch_id)
+        if before is not None:
+            add = before.unionByName(add).groupBy("model_version").agg(F.sum("e").alias("e"), F.sum("c").alias("c"))
         _write_batch(add.coalesce(1), totals_dir, batch_id)
 
     run_available(deltas.writeStream.outputMode("append").foreachBatch(merge), posixpath.join(out_dir, "checkpoint"))
@@ -265,9 +271,9 @@ def stream_latency_state(spark: SparkSession, source: str, out_dir: str, recent:
                              F.lit(None).cast("timestamp").alias("logged_at"), F.lit(None).cast("long").alias("event_id"),
                              F.lit(None).cast("double").alias("latency_ms"))
         rows = rows.unionByName(newest.withColumn("kind", F.lit("recent")), allowMissingColumns=True)
-        prev_id = _latest_batch(spark, state_dir, before=batch_id)
-        if prev_id is not None:
-            rows = spark.read.parquet(state_dir).filter(F.col(BATCH_COL) == prev_id).drop(BATCH_COL).unionByName(rows)
+        before = _previous_batch(spark, state_dir, batch_id)
+        if before is not None:
+            rows = before.unionByName(rows)
         merged_totals = rows.filter(F.col("kind") == "total").groupBy("stage").agg(
             F.sum("n").alias("n"), F.sum("total").alias("total"), F.min("min_ms").alias("min_ms"),
             F.max("max_ms").alias("max_ms"), F.max("last_at").alias("last_at"),
