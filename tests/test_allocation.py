@@ -28,8 +28,8 @@ def greedy(leads, brokers, adjacency) -> dict:
     return taken
 
 
-def check(leads, brokers, adjacency) -> dict:
-    rows = allocation.allocate_leads(leads, brokers, adjacency).collect()
+def check(leads, brokers, adjacency, **sizes) -> dict:
+    rows = allocation.allocate_leads(leads, brokers, adjacency, **sizes).collect()
     wanted = greedy(leads, brokers, adjacency)
     assert {r.lead_id: (r.broker_id, r.match_score) for r in rows} == wanted and len(rows) == len(wanted)
     return wanted
@@ -61,3 +61,17 @@ def test_no_brokers(spark, sf_small):
     rows = allocation.allocate_leads(t.leads, t.brokers.limit(0), t.region_adjacency).collect()
     assert rows and all(r.broker_id is None for r in rows)
     assert allocation.allocate_leads(t.leads.limit(0), t.brokers, t.region_adjacency).count() == 0
+
+
+def test_slices_of_offers(spark, sf_small):
+    t = TableSet(spark, sf_small)
+    check(t.leads, t.brokers, t.region_adjacency, slice_places=4000)
+
+
+def test_jobs_do_not_follow_refusals(spark, sf_mid):
+    """Brokers that many leads compete for take no further rounds over the tables."""
+    t = TableSet(spark, sf_mid)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", "allocation")
+    allocation.allocate_leads(t.leads, t.brokers, t.region_adjacency)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < len(spark.sparkContext.statusTracker().getJobIdsForGroup("allocation")) < 80
