@@ -12,15 +12,19 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brokerlane.llm.common import byte_texts, map_batches, words
+from brokerlane.session import written
 
-#: Labelled rows that the model is fitted on, at most; a larger table is sampled by a hash of the id.
-MAX_LABELLED = 20_000
-PAIRS = 200_000
+#: Labelled rows that are compared with each other in one task, about.
+GROUP_ROWS = 5000
+#: Rows of the other kind that each labelled row is compared with.
+PARTNERS = 32
+PENALTY = 1e-3
 #: The score at the threshold quantile.
 ACCEPT = 0.7
 
@@ -79,47 +83,83 @@ class Ranking:
         return 1 / (1 + np.exp(-np.clip(raw, -30, 30)) * (1 - ACCEPT) / ACCEPT)
 
 
-def fit(x: np.ndarray, good: np.ndarray, seed: int = 7) -> Ranking:
-    """Learn from ``PAIRS`` random (good, bad) pairs. Without one of the two kinds nothing is learnt and every document is accepted."""
-    size = x.shape[1] if x.ndim == 2 else len(FEATURES)
-    if not good.any() or good.all():
+def _differences(rows: pd.DataFrame, mean: np.ndarray, scale: np.ndarray) -> np.ndarray:
+    """Good less bad standardised features: every row of the group with ``PARTNERS`` of the other kind, if there are any."""
+    rows = rows.sort_values("place")
+    z = np.clip((np.array(rows["features"].to_list(), float).reshape(-1, len(mean)) - mean) / scale, -10, 10)
+    good, bad = z[rows["quality"] == 1], z[rows["quality"] != 1]
+    if not len(good) or not len(bad):
+        return np.zeros((0, len(mean)))
+    turn = np.arange(max(len(good), len(bad)))
+    return np.concatenate([good[turn % len(good)] - bad[(turn + shift) % len(bad)] for shift in range(min(PARTNERS, len(bad)))])
+
+
+def _slopes(weights: np.ndarray, mean: np.ndarray, scale: np.ndarray):
+    """Number of pairs, gradient and curvature of the logistic loss over the pairs of one group."""
+
+    def run(rows: pd.DataFrame) -> pd.DataFrame:
+        d = _differences(rows, mean, scale)
+        miss = 1 / (1 + np.exp(np.clip(d @ weights, -30, 30)))
+        sums = np.concatenate([[len(d)], -(d * miss[:, None]).sum(axis=0), ((d * (miss * (1 - miss))[:, None]).T @ d).ravel()])
+        return pd.DataFrame({"place": np.arange(len(sums)), "part": sums})
+
+    return run
+
+
+def fit(labelled: DataFrame) -> Ranking:
+    """Learn from all rows of ``labelled`` (doc_id, quality, features). Without one of the two kinds nothing is learnt and every document is accepted.
+
+    Newton's method: a step adds up one gradient and curvature over all groups of rows.
+    """
+    size = len(FEATURES)
+    each = [F.col("features")[i] for i in range(size)]
+    n, good, *moments = labelled.agg(F.count(F.lit(1)), F.count_if(F.col("quality") == 1), *map(F.avg, each), *map(F.stddev_pop, each)).first()
+    if not good or good == n:
         return Ranking(np.zeros(size), np.ones(size), np.zeros(size), 0.0)
-    mean, scale = x.mean(axis=0), x.std(axis=0) + 1e-3
-    z, rng = np.clip((x - mean) / scale, -10, 10), np.random.default_rng(seed)
-    better, worse = rng.choice(np.flatnonzero(good), PAIRS), rng.choice(np.flatnonzero(~good), PAIRS)
-    weights, speed = np.zeros(size), np.zeros(size)
-    for _ in range(300):
-        pick = rng.integers(0, PAIRS, 20_000)
-        d = z[better[pick]] - z[worse[pick]]
-        slope = -(d * (1 / (1 + np.exp(np.clip(d @ weights, -30, 30))))[:, None]).mean(axis=0) + 1e-3 * weights
-        speed = 0.9 * speed - 0.3 * slope
-        weights = weights + speed
-    return Ranking(mean, scale, weights, float(np.quantile(((x - mean) / scale) @ weights, 1 - good.mean())))
+    mean, scale = np.array(moments[:size]), np.array(moments[size:]) + 1e-3
+    place = F.xxhash64("doc_id", F.lit("compared"))
+    groups = labelled.withColumns({"place": place, "group": F.pmod(place, F.lit(-(-n // GROUP_ROWS)))}).groupBy("group")
+    weights = np.zeros(size)
+    for _ in range(25):
+        parts = groups.applyInPandas(_slopes(weights, mean, scale), "place int, part double").groupBy("place").agg(F.sum("part").alias("total"))
+        sums = np.array([r["total"] for r in parts.orderBy("place").collect()])
+        pairs = max(sums[0], 1)
+        slope, curve = sums[1 : size + 1] / pairs + PENALTY * weights, sums[size + 1 :].reshape(size, size) / pairs + PENALTY * np.eye(size)
+        step = np.linalg.solve(curve, slope)
+        weights = weights - step * min(1.0, 5 / (np.abs(step).max() + 1e-12))
+        if np.abs(step).max() < 1e-4:
+            break
+    raw = sum((c - float(m)) / float(s) * float(w) for c, m, s, w in zip(each, mean, scale, weights))
+    # Rounded, so that the exact quantile holds few distinct values.
+    threshold = labelled.agg(F.percentile(F.round(raw, 4), 1 - good / n)).first()[0]
+    return Ranking(mean, scale, weights, threshold)
 
 
 def _features_of(texts: pa.Array) -> np.ndarray:
     return np.array([features(t) for t in byte_texts(texts)], float).reshape(-1, len(FEATURES))
 
 
-def learn(docs: DataFrame, labels: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text") -> Ranking:
-    """Fit the ranking on documents with a label, ``MAX_LABELLED`` at most.
+def measured(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """(doc_id, features) of every row of ``docs``, stored: later steps move these few numbers, never the texts."""
+
+    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values = pa.array(list(_features_of(batch.column("text"))), pa.list_(pa.float64()))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), values], ["doc_id", "features"])
+
+    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+    return written(map_batches(rows, extract, "doc_id long, features array<double>"), "text-features")
+
+
+def learn(features_of: DataFrame, labels: DataFrame, held_out: Column) -> Ranking:
+    """Fit the ranking on all documents with a label; ``features_of`` comes from ``measured``.
 
     ``labels`` has doc_id and quality (1: good). Rows where ``held_out``, a condition
     on ``doc_id``, is true are never learnt from; labels that are null or contradict
     each other are left out.
     """
     known = labels.where(~held_out & F.col("quality").isNotNull()).groupBy("doc_id").agg(F.min("quality").alias("quality"), F.max("quality").alias("most")).where("quality = most")
-    share = min(1.0, 0.95 * MAX_LABELLED / max(1, known.count()))
-    sample = known.where(F.pmod(F.xxhash64(F.col("doc_id"), F.lit("labelled")), F.lit(1_000_000)) < int(share * 1_000_000)).select("doc_id", "quality")
-    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).join(F.broadcast(sample), "doc_id")
-
-    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            values = pa.array(list(_features_of(batch.column("text"))), pa.list_(pa.float64()))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("quality").cast(pa.int32()), values], ["doc_id", "quality", "features"])
-
-    fitted = map_batches(rows, extract, "doc_id long, quality int, features array<double>").dropDuplicates(["doc_id"]).orderBy("doc_id").toArrow()
-    return fit(np.array(fitted["features"].to_pylist(), float).reshape(-1, len(FEATURES)), fitted["quality"].to_numpy() == 1)
+    return fit(written(features_of.join(known.select("doc_id", "quality"), "doc_id").dropDuplicates(["doc_id"]), "labelled-features"))
 
 
 def score_quality(docs: DataFrame, labels: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -127,20 +167,21 @@ def score_quality(docs: DataFrame, labels: DataFrame, held_out: Column, id_col:
 
     All rows are scored, those without words too; see ``learn`` for ``labels`` and ``held_out``.
     """
-    ranking = learn(docs, labels, held_out, id_col, text_col)
+    rows = measured(docs, id_col, text_col)
+    ranking = learn(rows, labels, held_out)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(ranking.scores(_features_of(batch.column("text"))))], ["doc_id", "score"])
+            x = batch.column("features").flatten().to_numpy().reshape(-1, len(FEATURES))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(ranking.scores(x))], ["doc_id", "score"])
 
-    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     scored = map_batches(rows, score, "doc_id long, score double")
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= ACCEPT).cast("int").alias("predicted"))
 
 
 def keep_good(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` without the rows that a ranking learnt from all ``labels`` rejects; all columns as they were."""
-    ranking = learn(docs, labels, F.lit(False), id_col, text_col)
+    ranking = learn(measured(docs, id_col, text_col), labels, F.lit(False))
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

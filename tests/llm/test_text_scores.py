@@ -100,6 +100,15 @@ def test_quality_without_labels_accepts_all(spark):
     assert rows.where("predicted = 1").count() == docs.count()
 
 
+def test_quality_is_learnt_from_every_label(spark, monkeypatch):
+    rows = spark.range(25_000).select(F.col("id").alias("doc_id"), F.concat(F.lit("text "), "id").alias("text"), (F.col("id") % 2).cast("int").alias("quality"))
+    seen = []
+    fit = quality.fit
+    monkeypatch.setattr(quality, "fit", lambda labelled: seen.append(labelled) or fit(labelled))
+    quality.score_quality(rows, rows, F.lit(False))
+    assert seen[0].count() == 25_000
+
+
 def longest_match(word: bytes, starts: set[bytes], rest: set[bytes]) -> int:
     at = count = 0
     while at < len(word):
