@@ -152,6 +152,16 @@ def test_edge_cases_worked_by_hand(spark):
     assert (s.n, s.min_ms, s.mean_ms, s.p50_ms) == (101, 1.0, 51.0, 51.5)
 
 
+def test_ranking_measures_of_groups(spark):
+    """Both measures of each group from one pass, also with ties and with a single class."""
+    from brokerlane.operators import metrics
+
+    rows = [("a", 0.9, 1), ("a", 0.8, 0), ("a", 0.8, 1), ("a", 0.4, 0), ("a", 0.3, 1), ("a", 0.1, 0), ("b", 0.5, 0), ("c", 0.5, 1)]
+    scored = spark.createDataFrame(rows, "part string, score double, label int")
+    found = {r.part: (r.auc and round(r.auc, 4), r.average_precision and round(r.average_precision, 4)) for r in metrics.ranking_measures(scored, ["part"]).collect()}
+    assert found == {"a": (0.7222, 0.7556), "b": (None, None), "c": (None, 1.0)}
+
+
 def test_model_quality_law_and_reload(spark, sf_mid, tmp_path):
     from brokerlane.operators import metrics
     from brokerlane.operators import model as tt
