@@ -7,22 +7,20 @@ its output so that a stop and restart neither loses nor repeats rows:
 * ``foreachBatch`` sinks write each micro-batch to a folder named by its batch
   id with overwrite, so a batch replayed after a failure replaces its own output.
 
-Small merged states (per-stage latency totals and newest rows, per-version A/B
-totals) are re-written per batch; per-pair state (A/B attribution) lives in the
-state store via ``applyInPandasWithState``, touching only the pairs in a batch.
-No watermark discards data by default.
+Small merged states (per-stage latency totals and newest rows, exposures per
+version) are re-written per batch. Per-pair states (current outcomes, A/B
+attribution) are tables: each batch adds its rows reduced to one per pair, and
+these are merged once a run. No watermark discards data by default.
 """
 
 from __future__ import annotations
 
 import posixpath
-from collections.abc import Iterator
+from collections.abc import Callable
 
-import pandas as pd
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from brokerlane.functions.expr import round_even
 from brokerlane.sources.tables import SCHEMAS, table_path
@@ -75,6 +73,21 @@ def _write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(posixpath.join(folder, f"{BATCH_COL}={batch_id}"))
 
 
+def _merge_updates(spark: SparkSession, updates: str, table: str, merge: Callable[[DataFrame], DataFrame]) -> int | None:
+    """Merge the batches under ``updates`` that came since the last merge into ``table``; returns the last batch.
+
+    One rewrite a run instead of one a batch. The merged table is a new folder named by its
+    last batch; a merge repeated after a failure overwrites its own output.
+    """
+    last, merged = _latest_batch(spark, updates), _latest_batch(spark, table)
+    if last is not None and last != merged:
+        rows = spark.read.parquet(updates).filter(F.col(BATCH_COL) > (-1 if merged is None else merged)).drop(BATCH_COL)
+        if merged is not None:
+            rows = rows.unionByName(spark.read.parquet(posixpath.join(table, f"{BATCH_COL}={merged}")))
+        _write_batch(merge(rows), table, last)
+    return last
+
+
 # Exposure log append --------------------------------------------------------------------------
 
 
@@ -94,10 +107,7 @@ def dedup_conversions(spark: SparkSession, source: str, out_dir: str, max_files_
     """Stream conversion reports into a table with one current row per pair; returns the table's path.
 
     Each micro-batch writes its rows reduced to one per pair. When the available
-    input is read, the batches since the last merge are merged into the pair table
-    once, which costs one rewrite a run instead of one a batch. The merged table is
-    a new folder named by its last batch; a merge repeated after a failure
-    overwrites its own output.
+    input is read, they are merged into the pair table.
     """
     stream = read_stream(spark, source, "conversions", max_files_per_trigger)
     updates, pairs = posixpath.join(out_dir, "updates"), posixpath.join(out_dir, "pairs")
@@ -106,12 +116,7 @@ def dedup_conversions(spark: SparkSession, source: str, out_dir: str, max_files_
         _write_batch(merge_reports(batch.withColumn("reports", F.lit(1))), updates, batch_id)
 
     run_available(stream.writeStream.foreachBatch(reduce_batch), posixpath.join(out_dir, "checkpoint"))
-    last, merged = _latest_batch(spark, updates), _latest_batch(spark, pairs)
-    if last is not None and last != merged:
-        rows = spark.read.parquet(updates).filter(F.col(BATCH_COL) > (-1 if merged is None else merged)).drop(BATCH_COL)
-        if merged is not None:
-            rows = rows.unionByName(spark.read.parquet(posixpath.join(pairs, f"{BATCH_COL}={merged}")))
-        _write_batch(merge_reports(rows), pairs, last)
+    last = _merge_updates(spark, updates, pairs, merge_reports)
     return posixpath.join(pairs, f"{BATCH_COL}={last}")
 
 
@@ -124,86 +129,20 @@ def merge_reports(rows: DataFrame) -> DataFrame:
 
 # A/B results ------------------------------------------------------------------------------------
 
-_AB_DELTA = "model_version string, d_exposures long, d_conversions long"
-_AB_STATE = "has_latest boolean, ts_us long, event_id long, model_version string, conversions long"
-_NO_TIME = -(1 << 63)
-
-
-def _attribute(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Per pair: +1 exposure per exposure row; true conversions credited to the latest exposure's version.
-
-    Each event arrives as one text payload (see ``ab_events``): ``E,<micros>,<event_id>,<=version or !>``
-    for an exposure, ``C`` for a true conversion. When a later exposure changes
-    the pair's version, its earlier conversions move: -C on the old version, +C
-    on the new one.
-    """
-    if state.exists:
-        has_latest, ts, eid, version, conv = state.get
-        latest = (int(ts), int(eid), version) if has_latest else None
-        conv = int(conv)
-    else:
-        latest, conv = None, 0
-    old = latest
-    exposures: dict = {}
-    k = 0
-    for pdf in batches:
-        for payload in pdf["payload"]:
-            if payload == "C":
-                k += 1
-                continue
-            _, ts_text, eid_text, tagged = payload.split(",", 3)
-            v = tagged[1:] if tagged[0] == "=" else None
-            exposures[v] = exposures.get(v, 0) + 1
-            cand = (int(ts_text), int(eid_text), v)
-            if latest is None or cand[:2] > latest[:2]:
-                latest = cand
-    versions_out, exp_out, conv_out = list(exposures), list(exposures.values()), [0] * len(exposures)
-
-    def credit(v, n):
-        versions_out.append(v)
-        exp_out.append(0)
-        conv_out.append(n)
-
-    if conv and latest is not None and (old is None or old[2] != latest[2]):
-        if old is not None:
-            credit(old[2], -conv)
-        credit(latest[2], conv)
-    if k and latest is not None:
-        credit(latest[2], k)
-    conv += k
-    if latest is None:
-        state.update((False, None, None, None, conv))
-    else:
-        state.update((True, latest[0], latest[1], latest[2], conv))
-    if versions_out:
-        yield pd.DataFrame({"model_version": versions_out, "d_exposures": exp_out, "d_conversions": conv_out})
-
-
 def ab_events(exposures: DataFrame, conversions: DataFrame) -> DataFrame:
-    """Both logs as one event stream of (pair key, text payload).
+    """Both logs as one event stream: a pair with what it was shown, or with a conversion.
 
-    Two narrow columns keep the per-pair hand-over to Python cheap. The pair key
-    is length-prefixed so that distinct (lead_id, broker_id) pairs never share a
-    key; a row with a missing id gets a key of its own, since missing ids match
-    nothing. Conversions that are not true are dropped: they are never credited.
+    Conversions that are not true are dropped: they are never credited.
     """
-    def pair_key(prefix: str) -> Column:
-        lead, broker = F.col("lead_id"), F.col("broker_id")
-        known = F.concat(F.length(lead).cast("string"), F.lit(":"), lead, broker)
-        return F.when(lead.isNotNull() & broker.isNotNull(), known).otherwise(
-            F.concat(F.lit(prefix), F.col("event_id").cast("string"))
-        )
+    shown = F.struct("assigned_at", "event_id", "model_version").alias("shown")
+    e = exposures.select("lead_id", "broker_id", shown, F.lit(0).cast("long").alias("conversions"))
+    c = conversions.filter("converted").select("lead_id", "broker_id", F.lit(1).cast("long").alias("conversions"))
+    return e.unionByName(c, allowMissingColumns=True)
 
-    tagged_version = F.when(F.col("model_version").isNull(), F.lit("!")).otherwise(F.concat(F.lit("="), F.col("model_version")))
-    micros = F.coalesce(F.unix_micros("assigned_at"), F.lit(_NO_TIME))
-    e = exposures.select(
-        pair_key("!e").alias("pair"),
-        F.concat_ws(",", F.lit("E"), micros.cast("string"), F.col("event_id").cast("string"), tagged_version).alias("payload"),
-    )
-    c = conversions.filter(F.col("converted") & F.col("lead_id").isNotNull() & F.col("broker_id").isNotNull()).select(
-        pair_key("!c").alias("pair"), F.lit("C").alias("payload")
-    )
-    return e.unionByName(c)
+
+def merge_journeys(rows: DataFrame) -> DataFrame:
+    """One row per pair: its latest exposure and the number of its conversions."""
+    return rows.groupBy("lead_id", "broker_id").agg(F.max("shown").alias("shown"), F.sum("conversions").alias("conversions"))
 
 
 def stream_ab_totals(spark: SparkSession, source: str, out_dir: str, max_files_per_trigger: int | None = None) -> str:
@@ -214,23 +153,29 @@ def stream_ab_totals(spark: SparkSession, source: str, out_dir: str, max_files_p
 
 
 def stream_ab_totals_from(spark: SparkSession, events: DataFrame, out_dir: str) -> str:
-    """Attribute a stream of ``ab_events`` per pair and merge the signed deltas into per-version totals."""
-    from brokerlane.session import ship_package
+    """Per version: exposures of a stream of ``ab_events``, and conversions of the pairs that it was the last to be shown to.
 
-    ship_package(spark)
-    deltas = events.groupBy("pair").applyInPandasWithState(
-        _attribute, _AB_DELTA, _AB_STATE, "append", GroupStateTimeout.NoTimeout
-    )
-    totals_dir = posixpath.join(out_dir, "totals")
+    A later exposure moves a pair's earlier conversions to its own version.
+    """
+    updates, pairs, exposed, totals_dir = (posixpath.join(out_dir, n) for n in ("updates", "pairs", "exposed", "totals"))
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        add = batch.groupBy("model_version").agg(F.sum("d_exposures").alias("e"), F.sum("d_conversions").alias("c"))
-        before = _previous_batch(spark, totals_dir, batch_id)
+    def reduce_batch(batch: DataFrame, batch_id: int) -> None:
+        known = batch.filter(F.col("lead_id").isNotNull() & F.col("broker_id").isNotNull())  # missing ids match nothing
+        _write_batch(merge_journeys(known), updates, batch_id)
+        add = batch.filter("shown is not null").groupBy("shown.model_version").agg(F.count(F.lit(1)).alias("e"))
+        before = _previous_batch(spark, exposed, batch_id)
         if before is not None:
-            add = before.unionByName(add).groupBy("model_version").agg(F.sum("e").alias("e"), F.sum("c").alias("c"))
-        _write_batch(add.coalesce(1), totals_dir, batch_id)
-
-    run_available(deltas.writeStream.outputMode("append").foreachBatch(merge), posixpath.join(out_dir, "checkpoint"))
+            add = before.unionByName(add).groupBy("model_version").agg(F.sum("e").alias("e"))
+        _write_batch(add.coalesce(1), exposed, batch_id)
+
+    run_available(events.writeStream.foreachBatch(reduce_batch), posixpath.join(out_dir, "checkpoint"))
+    last = _merge_updates(spark, updates, pairs, merge_journeys)
+    if last is not None:
+        credited = spark.read.parquet(posixpath.join(pairs, f"{BATCH_COL}={last}")).filter("shown is not null")
+        credited = credited.select("shown.model_version", F.lit(0).cast("long").alias("e"), F.col("conversions").alias("c"))
+        shown = spark.read.parquet(posixpath.join(exposed, f"{BATCH_COL}={last}")).withColumn("c", F.lit(0).cast("long"))
+        totals = shown.unionByName(credited).groupBy("model_version").agg(F.sum("e").alias("e"), F.sum("c").alias("c"))
+        _write_batch(totals.coalesce(1), totals_dir, last)
     return totals_dir
 
 

@@ -87,6 +87,32 @@ def test_ab_results_stream_matches_batch(spark, root):
     assert_same_rows(got, expected)
 
 
+def test_later_exposure_moves_conversions_of_earlier_runs(spark, tmp_path):
+    """Pairs are kept as one row each, so a run needs no earlier events."""
+    from datetime import datetime
+
+    from brokerlane.sources.tables import SCHEMAS
+
+    def land(name: str, rows: list[dict]) -> None:
+        rows = [tuple(row.get(f.name) for f in SCHEMAS[name].fields) for row in rows]
+        spark.createDataFrame(rows, SCHEMAS[name]).coalesce(1).write.mode("append").parquet(str(tmp_path / name))
+
+    def run() -> dict:
+        events = logs.ab_events(*(logs.read_stream(spark, str(tmp_path / n), n) for n in ("exposures", "conversions")))
+        totals = logs.stream_ab_totals_from(spark, events, str(tmp_path / "out"))
+        return {r["model_version"]: (r["exposures_n"], r["conversions_n"]) for r in logs.ab_totals_result(spark, totals).collect()}
+
+    pair = {"lead_id": "L1", "broker_id": "B1"}
+    land("exposures", [pair | {"event_id": 1, "assigned_at": datetime(2024, 1, 1), "model_version": "a"}])
+    land("conversions", [pair | {"event_id": i, "converted": i != 3, "converted_at": datetime(2024, 1, 2)} for i in (1, 2, 3)])
+    assert run() == {"a": (1, 2)}
+    land("exposures", [pair | {"event_id": 2, "assigned_at": datetime(2024, 1, 3), "model_version": "b"}])
+    assert run() == {"a": (1, 0), "b": (1, 2)}
+    pairs = spark.read.parquet(str(tmp_path / "out" / "pairs"))
+    last = pairs.agg({"batch_id": "max"}).first()[0]
+    assert [r["conversions"] for r in pairs.filter(pairs.batch_id == last).collect()] == [2]
+
+
 def test_latency_stream_matches_batch(spark, root):
     def run(src, out):
         return logs.stream_latency_state(spark, os.path.join(src, "latency"), out, max_files_per_trigger=1)
