@@ -162,6 +162,24 @@ def test_ranking_measures_of_groups(spark):
     assert found == {"a": (0.7222, 0.7556), "b": (None, None), "c": (None, 1.0)}
 
 
+def test_measures_of_scores_ranked_in_parts(spark):
+    """Two batches of scores with ties, cut into three parts, measure like the whole list."""
+    import numpy as np
+    import pandas as pd
+
+    from brokerlane.operators import metrics
+
+    rng = np.random.default_rng(3)
+    scores, labels = rng.integers(0, 40, 600) / 40, rng.integers(0, 2, 600)
+    parts = pd.concat(metrics.score_parts(scores[i], labels[i], np.array([0.3, 0.7])) for i in (slice(0, 250), slice(250, 600)))
+    assert set(parts.part) == {0, 1, 2}
+    got = metrics.measures_of_parts(spark.createDataFrame(parts.assign(epoch=1), metrics.SCORE_PARTS + ", epoch int"), ["epoch"]).first()
+    whole = spark.createDataFrame(pd.DataFrame({"score": scores, "label": labels}))
+    assert abs(got["auc"] - metrics.roc_auc(whole).first()["auc"]) < 1e-12
+    assert abs(got["average_precision"] - metrics.average_precision(whole).first()["average_precision"]) < 1e-12
+    assert abs(got["focal_loss"] - metrics.focal_loss(whole, probability="score").first()["focal_loss"]) < 1e-9
+
+
 def test_model_quality_law_and_reload(spark, sf_mid, tmp_path):
     from brokerlane.operators import metrics
     from brokerlane.operators import model as tt
