@@ -202,6 +202,35 @@ def test_model_quality_law_and_reload(spark, sf_mid, tmp_path):
     assert abs(metrics.roc_auc(saved).first()["auc"] - history.val_auc.max()) < 1e-9
 
 
+def _counting(df, seen):
+    """``df`` with every row that is computed added to ``seen``."""
+
+    def run(batches):
+        for pdf in batches:
+            seen.add(len(pdf))
+            yield pdf
+
+    return df.mapInPandas(run, df.schema)
+
+
+def test_split_sizes_where_keys_repeat(spark):
+    """All rows of a class share one key, so one slice holds both boundaries; no row is lost, and rows are read three times at most."""
+    seen = spark.sparkContext.accumulator(0)
+    rows = spark.range(1001).selectExpr("'a' AS lead_id", "'b' AS broker_id", "id AS n", "cast(id % 2 AS int) AS converted")
+    split = sampling.stratified_split(_counting(rows, seen), seed=42).toPandas()
+    assert sorted(split.n) == list(range(1001)) and seen.value <= 3 * 1001
+    sizes = split.groupby(["converted", "split"]).size().to_dict()
+    assert sizes == {(0, "train"): 350, (0, "validation"): 75, (0, "test"): 76, (1, "train"): 350, (1, "validation"): 75, (1, "test"): 75}
+
+
+def test_quantiles_read_their_input_once(spark):
+    from brokerlane.functions.stats import exact_quantiles
+
+    seen = spark.sparkContext.accumulator(0)
+    row = exact_quantiles(_counting(spark.range(1001).selectExpr("cast(id AS double) AS v"), seen), "v", [0.25, 0.5]).first()
+    assert (row["q0"], row["q1"], seen.value) == (250.0, 500.0, 1001)
+
+
 def test_gradients_match_finite_differences():
     import numpy as np
 
