@@ -231,6 +231,26 @@ def test_quantiles_read_their_input_once(spark):
     assert (row["q0"], row["q1"], seen.value) == (250.0, 500.0, 1001)
 
 
+def test_features_need_no_other_columns_and_history_can_be_measured_later(spark, sf_mid, tmp_path):
+    from brokerlane.operators import features, repair
+    from brokerlane.operators import model as tt
+    from brokerlane.plans import pipeline
+    from brokerlane.sources.tables import TableSet
+
+    out, t = str(tmp_path / "features"), TableSet(spark, sf_mid)
+    stored, state = pipeline.prepare_features(spark, sf_mid, out, assigned_only=True)
+    whole, _ = repair.split_assigned(repair.training_table(t.assignments, t.leads, t.brokers))
+    vectors = features.assemble_vectors(features.apply_features(whole, state)).select("lead_id", "broker_id", *tt.VECTORS)
+    assert vectors.count() == stored.count() and vectors.exceptAll(stored.select(vectors.columns)).isEmpty()
+
+    _, model = pipeline.train_on_features(spark, out, tt.TrainParams(epochs=2), measure_train=False)
+    assert [h["train_loss"] for h in model.history] == [None, None]
+    later = tt.whole_history(*(stored.filter(F.col("split") == s) for s in ("train", "validation")), model)
+    for before, after in zip(model.history, later, strict=True):
+        assert all(after[k] == before[k] or abs(after[k] - before[k]) < 1e-9 for k in before if not k.startswith("train_"))
+        assert all(after[k] is not None for k in after)
+
+
 def test_gradients_match_finite_differences():
     import numpy as np
 
