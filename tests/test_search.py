@@ -41,3 +41,29 @@ def test_few_items(spark, tmp_path):
     assert [(r["rank"], r.id) for r in rows] == [(1, "i0"), (2, "i2"), (3, "i1")]
     empty = search.SimilarityIndex.build(items.limit(0), str(tmp_path / "none"))
     assert empty.search(queries).count() == 0
+
+
+def test_queries_are_moved_once_to_each_shelf(spark, tmp_path, monkeypatch):
+    """With all items on one shelf, a query is stored once, however many cells are near it."""
+    stored = []
+
+    def kept(df, name):
+        stored.append(written(df, name))
+        return stored[-1]
+
+    written = search.written
+    monkeypatch.setattr(search, "written", kept)
+    rng = np.random.default_rng(2)
+    _, items = table(spark, rng.normal(size=(900, 8)), "i")
+    _, queries = table(spark, rng.normal(size=(50, 8)), "q")
+    assert search.SimilarityIndex.build(items, str(tmp_path / "index")).search(queries).count() == 500
+    assert stored[0].count() == 50
+
+
+def test_items_of_a_large_cell_are_dealt_to_shelves(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(search, "BLOCK", 40)
+    _, items = table(spark, np.repeat([[1.0, 0.0], [0.0, 1.0]], [300, 5], axis=0), "i")
+    _, queries = table(spark, np.array([[0.1, 1.0]]), "q")
+    rows = search.SimilarityIndex.build(items, str(tmp_path / "index")).search(queries).orderBy("rank").collect()
+    assert [r.id for r in rows[:5]] == [f"i{i}" for i in range(300, 305)]
+    assert len({r.id for r in rows}) == 10
