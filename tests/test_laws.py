@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from brokerlane.functions.ordering import global_positions
 from brokerlane.operators import drift, experiments, matching, quality, repair, sampling
 from brokerlane.plans import jobs, pipeline
+from brokerlane.session import METHOD_LIMIT_KEY, compiled_projections
 
 from .conftest import duck_views
 
@@ -460,3 +461,15 @@ def test_drift_is_zero_for_equal_tables_and_major_for_missing_values(spark, sf_s
             assert row.psi == pytest.approx(0, abs=1e-12) and row.level == "stable"
     empty = drift.serving_drift(leads, same.limit(0)).collect()
     assert len(empty) == len(rows) and all(math.isfinite(r.psi) and r.request_missing_rate == 0 for r in empty)
+
+
+def test_features_are_projected_by_compiled_methods(spark, sf_small, tmp_path, monkeypatch):
+    """The limit holds while features are written, and the session's own is back afterwards, also after an error."""
+    before, seen = spark.conf.get(METHOD_LIMIT_KEY), []
+    fit = pipeline.features.fit_features
+    monkeypatch.setattr(pipeline.features, "fit_features", lambda rows: seen.append(spark.conf.get(METHOD_LIMIT_KEY)) or fit(rows))
+    pipeline.prepare_features(spark, sf_small, str(tmp_path / "features"), assigned_only=True)
+    assert seen == ["8000"] and spark.conf.get(METHOD_LIMIT_KEY) == before
+    with pytest.raises(ValueError), compiled_projections(spark):
+        raise ValueError
+    assert spark.conf.get(METHOD_LIMIT_KEY) == before
